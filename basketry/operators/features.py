@@ -55,12 +55,13 @@ def pair_activity(log: DataFrame) -> DataFrame:
     )
 
 
-def user_totals(activity: DataFrame) -> DataFrame:
-    """Per user, clicks, carts and favourites at all merchants."""
-    return activity.groupBy("user_id").agg(
-        F.sum("clicks").alias("user_clicks"),
-        F.sum("carts").alias("user_carts"),
-        F.sum("favourites").alias("user_favourites"),
+def user_totals(log: DataFrame) -> DataFrame:
+    """Per user, clicks, carts and favourites at all merchants (one partial aggregate)."""
+    a = F.col("action_type")
+    return log.groupBy("user_id").agg(
+        F.count_if(a == CLICK).alias("user_clicks"),
+        F.count_if(a == CART).alias("user_carts"),
+        F.count_if(a == FAVOURITE).alias("user_favourites"),
     )
 
 
@@ -79,20 +80,21 @@ def merchant_assortment(log: DataFrame) -> DataFrame:
     return log.select("merchant_id", "cat_id", "brand_id").distinct()
 
 
-def merchant_competitors(log: DataFrame) -> DataFrame:
-    """Per merchant, the sellers of each of its (category, non-NULL brand), summed.
+def branded_competitor_sums(log: DataFrame) -> DataFrame:
+    """Per merchant with a non-NULL brand, the sellers of each of its (category, brand), summed.
 
     The seller count is a window over the distinct assortment partitioned by
     (category, brand), so no separate count table is joined back.
     """
-    assortment = merchant_assortment(log)
-    branded = assortment.where(F.col("brand_id").isNotNull())
+    branded = merchant_assortment(log.where(F.col("brand_id").isNotNull()))
     sellers = F.count(F.lit(1)).over(Window.partitionBy("cat_id", "brand_id"))
-    per_merchant = branded.withColumn("sellers", sellers).groupBy("merchant_id").agg(
-        F.sum("sellers").alias("sum_com")
-    )
-    merchants = assortment.select("merchant_id").distinct()
-    return merchants.join(per_merchant, "merchant_id", "left").select(
+    return branded.withColumn("sellers", sellers).groupBy("merchant_id").agg(F.sum("sellers").alias("sum_com"))
+
+
+def merchant_competitors(log: DataFrame) -> DataFrame:
+    """:func:`branded_competitor_sums` for every merchant of the log, 0 where nothing is branded."""
+    merchants = log.select("merchant_id").distinct()
+    return merchants.join(branded_competitor_sums(log), "merchant_id", "left").select(
         "merchant_id", F.coalesce(F.col("sum_com"), F.lit(0)).cast("long").alias("sum_com")
     )
 
@@ -125,9 +127,8 @@ class ClickMeans:
 
 def pair_counts(pairs: DataFrame, log: DataFrame) -> DataFrame:
     """Action counts of every distinct pair of ``pairs`` and of its user at all merchants (0 if none)."""
-    activity = pair_activity(log)
     keyed = pairs.select("user_id", "merchant_id").distinct()
-    out = keyed.join(activity, ["user_id", "merchant_id"], "left").join(user_totals(activity), "user_id", "left")
+    out = keyed.join(pair_activity(log), ["user_id", "merchant_id"], "left").join(user_totals(log), "user_id", "left")
     counts = ["clicks", "carts", "pur", "favourites", "buy_cat", "user_clicks", "user_carts", "user_favourites"]
     return out.select("user_id", "merchant_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
@@ -168,7 +169,7 @@ def pair_features(pairs: DataFrame, log: DataFrame, info: DataFrame, means: Clic
     )
     merchants = (
         merchant_categories(log)
-        .join(merchant_competitors(log), "merchant_id", "full")
+        .join(branded_competitor_sums(log), "merchant_id", "full")
         .join(merchant_profile(log, info), "merchant_id", "full")
     )
     out = shares.join(merchants, "merchant_id", "left")

@@ -61,7 +61,7 @@ def ranked_popularity(
 
 def _publish(ranked: DataFrame, line, out_dir: str) -> DataFrame:
     ranked = ranked.persist()
-    write_report(ranked.withColumn("line", line), out_dir, order_by="rank")
+    write_report(ranked.withColumn("line", line), out_dir, order_by="rank", single_file=True)
     return ranked
 
 

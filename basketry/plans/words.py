@@ -42,7 +42,9 @@ def top_corpus_words(spark: SparkSession, data_dir: str, k: int = 100, out_dir:
     Report lines read ``<rank>\\tword:<word> times:<n>``.
     """
     ranked = text.top_words(_corpus(spark, data_dir), _stop(spark, data_dir), k).persist()
-    write_report(ranked.withColumn("line", formats.word_line()), out_dir or run_dir(spark, "top_corpus_words"), order_by="rank")
+    write_report(
+        ranked.withColumn("line", formats.word_line()), out_dir or run_dir(spark, "top_corpus_words"), order_by="rank", single_file=True
+    )
     return ranked
 
 

@@ -24,10 +24,19 @@ def read_written_table(spark: SparkSession, path: str, schema: T.StructType, sep
     return spark.read.schema(schema).option("header", "false").option("sep", sep).option("mode", "FAILFAST").csv(path)
 
 
-def write_report(df: DataFrame, path: str, line_col: str = "line", order_by: str | None = None, mode: str = "overwrite") -> str:
-    """Write one text line per row; ``order_by`` gives a stable line order in the files."""
+def write_report(
+    df: DataFrame, path: str, line_col: str = "line", order_by: str | None = None, single_file: bool = False, mode: str = "overwrite"
+) -> str:
+    """Write one text line per row.
+
+    ``order_by`` orders the lines: with ``single_file`` (meant for bounded
+    results such as a top-k ranking) one file in that order; otherwise the files
+    are range-partitioned so that reading them in name order gives the order.
+    """
     out = df
-    if order_by is not None:
+    if order_by is not None and single_file:
+        out = out.coalesce(1).sortWithinPartitions(order_by)
+    elif order_by is not None:
         out = out.repartitionByRange(F.col(order_by)).sortWithinPartitions(order_by)
     out.select(F.col(line_col).cast("string")).write.mode(mode).text(path)
     return path
