@@ -111,6 +111,14 @@ def seed_centroids(spark: SparkSession, data_dir: str, k: int = K_CLUSTERS, seed
     return K.seed_centroids(_points(spark, data_dir), k, seed)
 
 
+def kmeans_seeded_clusters(spark: SparkSession, data_dir: str, k: int = K_CLUSTERS, seed: int = 42) -> DataFrame:
+    """Final centres after three rounds from k seeded, uniformly chosen starting points."""
+    points = _points(spark, data_dir)
+    seeds = K.seed_centroids(points, k, seed).select("cluster_id", F.lit(0).cast("long").alias("n_points"), "center")
+    run = K.kmeans(points, K.collect_centres(seeds), ROUNDS)
+    return K.centres_frame(spark, run.centres)
+
+
 # ---- reference SQL (DuckDB dialect): three rounds unrolled ---------------------------------------
 
 _PATTERN = r"[ \t]*(-?[0-9]+(\.[0-9]+)?)( *, *| +)(-?[0-9]+(\.[0-9]+)?)[ \t]*"

@@ -89,6 +89,12 @@ def top_young_merchants(spark: SparkSession, data_dir: str, k: int = 100, out_di
     return _publish(ranked, formats.merchant_line(), out_dir or run_dir(spark, "top_young_merchants"))
 
 
+def sale_day_merchant_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The young-buyer merchant ranking as report lines: one (rank, line) row per rank."""
+    ranked = ranked_popularity(spark, data_dir, "merchant_id", ages=YOUNG_AGES, k=k)
+    return ranked.select("rank", formats.merchant_line().alias("line"))
+
+
 def top_items_by_age_band(spark: SparkSession, data_dir: str, k: int = 10, day: int = SALE_DAY) -> DataFrame:
     """Within each age band 1-8 (profiles of known gender), the k most popular sale-day items."""
     info = _info(spark, data_dir)
@@ -205,6 +211,11 @@ FROM (
 ORDER BY popularity DESC, merchant_id LIMIT 100
 """
 
+SALE_DAY_MERCHANT_REPORT_SQL = f"""
+SELECT rank, CAST(rank AS VARCHAR) || chr(9) || 'Merchant:' || CAST(merchant_id AS VARCHAR) || ' Popularity:' || CAST(popularity AS VARCHAR) AS line
+FROM ({TOP_YOUNG_MERCHANTS_SQL})
+"""
+
 TOP_ITEMS_BY_AGE_BAND_SQL = f"""
 SELECT age_range, rank, item_id, popularity FROM (
   SELECT age_range, item_id, popularity,

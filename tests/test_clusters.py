@@ -95,3 +95,11 @@ def test_seeding_is_reproducible_and_checks_size(spark, sf_mid):
     assert a == b and len({r[1] for r in a}) == 3 and [r[0] for r in a] == [0, 1, 2]
     with pytest.raises(Exception):
         K.seed_centroids(_points(spark, [(1, 1), (2, 2)]), 3, seed=1).collect()
+
+
+def test_seeded_run_partitions_every_point(spark, sf_mid):
+    centres = CL.kmeans_seeded_clusters(spark, sf_mid, seed=3).collect()
+    assert 1 <= len(centres) <= 3
+    assert sum(c.n_points for c in centres) == CL._points(spark, sf_mid).count()
+    again = CL.kmeans_seeded_clusters(spark, sf_mid, seed=3).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, centres))
