@@ -3,10 +3,11 @@
 Every count uses all days and keeps repeated rows.  Action codes: 0 click,
 1 cart, 2 purchase, 3 favourite.
 
-Plan shape.  The log is aggregated once per (user, merchant) -- action counts
-and the number of distinct categories -- with partial aggregation before the
-shuffle; Spark plans the distinct count inside the same exchange.  User totals
-roll up from that pair table, not from the raw log.  Merchant measures
+Plan shape.  The log is aggregated per (user, merchant, category) and rolled up
+per (user, merchant) -- action counts and the number of distinct categories --
+with partial aggregation before each shuffle.  User totals are one more
+partial aggregate of the log per user.  The click fill means are scalar
+subqueries of the same plan.  Merchant measures
 (categories, competitors, buyer profile) are per-merchant aggregates whose
 output has one row per merchant.  Only then are the pairs to describe joined
 to these tables, so no join ever sees raw log rows.
@@ -28,7 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import CART, CLICK, FAVOURITE, PURCHASE, known_age, known_gender
@@ -44,14 +45,21 @@ def _distinct_with_null(col: str):
 
 
 def pair_activity(log: DataFrame) -> DataFrame:
-    """Per (user, merchant): clicks, carts, purchases, favourites and distinct categories."""
+    """Per (user, merchant): clicks, carts, purchases, favourites and distinct categories.
+
+    Counted per (user, merchant, category) first, then rolled up; the number of
+    category groups is the distinct-category count (a NULL category is a group).
+    """
     a = F.col("action_type")
-    return log.groupBy("user_id", "merchant_id").agg(
+    per_category = log.groupBy("user_id", "merchant_id", "cat_id").agg(
         F.count_if(a == CLICK).alias("clicks"),
         F.count_if(a == CART).alias("carts"),
         F.count_if(a == PURCHASE).alias("pur"),
         F.count_if(a == FAVOURITE).alias("favourites"),
-        _distinct_with_null("cat_id").alias("buy_cat"),
+    )
+    return per_category.groupBy("user_id", "merchant_id").agg(
+        *[F.sum(c).alias(c) for c in ("clicks", "carts", "pur", "favourites")],
+        F.count(F.lit(1)).alias("buy_cat"),
     )
 
 
@@ -119,10 +127,10 @@ def merchant_profile(log: DataFrame, info: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClickMeans:
-    """Means of the nonzero pair clicks and user clicks over a set of pairs."""
+    """Fill values for zero click counts: pair clicks and user clicks (scalar columns)."""
 
-    pair_clicks: float
-    user_clicks: float
+    pair_clicks: Column
+    user_clicks: Column
 
 
 def pair_counts(pairs: DataFrame, log: DataFrame) -> DataFrame:
@@ -134,13 +142,19 @@ def pair_counts(pairs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def click_means(pairs: DataFrame, log: DataFrame) -> ClickMeans:
-    """Fill values for zero click counts: means of the nonzero values over the pairs."""
+    """Means of the nonzero pair clicks and user clicks over ``pairs`` (0 if none).
+
+    They are scalar subqueries of the plan that uses them: Spark computes them
+    once at execution time, with no separate driver-side job.
+    """
     counts = pair_counts(pairs, log)
-    row = counts.agg(
-        F.avg(F.nullif(F.col("clicks"), F.lit(0))).alias("c1"),
-        F.avg(F.nullif(F.col("user_clicks"), F.lit(0))).alias("c2"),
-    ).first()
-    return ClickMeans(float(row.c1 or 0.0), float(row.c2 or 0.0))
+    means = counts.select(
+        F.struct(
+            F.coalesce(F.avg(F.nullif(F.col("clicks"), F.lit(0))), F.lit(0.0)).alias("c1"),
+            F.coalesce(F.avg(F.nullif(F.col("user_clicks"), F.lit(0))), F.lit(0.0)).alias("c2"),
+        )
+    ).scalar()
+    return ClickMeans(means.getField("c1"), means.getField("c2"))
 
 
 def _share(part: str, whole: str):
@@ -156,8 +170,8 @@ def pair_features(pairs: DataFrame, log: DataFrame, info: DataFrame, means: Clic
     if means is None:
         means = click_means(pairs, log)
     counts = pair_counts(pairs, log)
-    c1 = F.when(F.col("clicks") == 0, F.lit(means.pair_clicks)).otherwise(F.col("clicks").cast("double"))
-    c2 = F.when(F.col("user_clicks") == 0, F.lit(means.user_clicks)).otherwise(F.col("user_clicks").cast("double"))
+    c1 = F.when(F.col("clicks") == 0, means.pair_clicks).otherwise(F.col("clicks").cast("double"))
+    c2 = F.when(F.col("user_clicks") == 0, means.user_clicks).otherwise(F.col("user_clicks").cast("double"))
     shares = counts.select(
         "user_id",
         "merchant_id",
