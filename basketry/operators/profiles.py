@@ -59,18 +59,12 @@ def fill_constant(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
 def fill_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace NULLs by the column mean, computing means as doubles (no truncation).
 
-    The means are one aggregate over the table; only those scalars travel to the
-    driver, and they are applied as literals.
+    The means are one scalar subquery over the table, evaluated by Spark when the
+    result runs; a column with no value at all stays NULL.
     """
     cols = list(cols)
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    out = df
-    for c in cols:
-        fill = means[c]
-        out = out.withColumn(c, F.col(c).cast("double"))
-        if fill is not None:
-            out = out.withColumn(c, F.coalesce(F.col(c), F.lit(float(fill))))
-    return out
+    means = df.select(F.struct(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols])).scalar()
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), means.getField(c)) for c in cols})
 
 
 def validity_flags(df: DataFrame) -> DataFrame:
