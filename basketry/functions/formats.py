@@ -26,6 +26,11 @@ def word_line(rank: str = "rank", word: str = "word", n: str = "n") -> Column:
     return ranked_line(rank, "word", word, "times", n)
 
 
+def tuple_line(key: str = "item_id", score: str = "popularity") -> Column:
+    """Tuple layout of a ranking: ``(<key>,<score>)``."""
+    return F.format_string("(%s,%s)", F.col(key).cast("string"), F.col(score).cast("string"))
+
+
 def pair_line(a: str = "person_a", b: str = "person_b", items: str = "friends") -> Column:
     """Common-friends report line: ``[<a>,<b>],\\t[<f1>,<f2>,...]``."""
     return F.concat(

@@ -48,6 +48,12 @@ def put_cells(stored: DataFrame, updates: DataFrame, max_versions: int = 1) -> D
     return kept.select(*CELL, "version", "value")
 
 
+def scan_cells(cells: DataFrame, all_versions: bool = False) -> DataFrame:
+    """Cells in key order (row, family, qualifier, newest version first); newest only by default."""
+    out = cells.select(*CELL_COLUMNS) if all_versions else latest_cells(cells)
+    return out.orderBy("row_key", "family", "qualifier", F.col("version").desc())
+
+
 def scan_rows(cells: DataFrame, families: Sequence[str]) -> DataFrame:
     """One row per row key, ordered by key, with a qualifier->value map per family (NULL if none)."""
     maps = []

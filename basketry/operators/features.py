@@ -73,9 +73,10 @@ def user_totals(log: DataFrame) -> DataFrame:
     )
 
 
-def pair_categories(log: DataFrame) -> DataFrame:
-    """Distinct categories each user touched at each merchant, any action."""
-    return log.groupBy("user_id", "merchant_id").agg(_distinct_with_null("cat_id").alias("buy_cat"))
+def pair_categories(log: DataFrame, actions=None) -> DataFrame:
+    """Distinct categories each user touched at each merchant (any action, or only ``actions``)."""
+    rows = log if actions is None else log.where(F.col("action_type").isin(*actions))
+    return rows.groupBy("user_id", "merchant_id").agg(_distinct_with_null("cat_id").alias("buy_cat"))
 
 
 def merchant_categories(log: DataFrame) -> DataFrame:
@@ -202,6 +203,23 @@ def pair_features(pairs: DataFrame, log: DataFrame, info: DataFrame, means: Clic
     )
 
 
+def attach_features(pairs: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Left-join feature tables to ``pairs`` on the key columns they share with it.
+
+    Each table is keyed by user, merchant or both; pairs without a value get NULL.
+    """
+    out = pairs
+    for table in tables:
+        keys = [c for c in ("user_id", "merchant_id") if c in table.columns and c in out.columns]
+        out = out.join(table, keys, "left")
+    return out
+
+
+def join_labels(train_info: DataFrame, feature_all: DataFrame) -> DataFrame:
+    """Inner join of labelled rows (with profiles) to pair features on (user, merchant)."""
+    return train_info.join(feature_all, ["user_id", "merchant_id"], "inner")
+
+
 def profile_distance(df: DataFrame, missing=None) -> DataFrame:
     """Add signed ``age_dis`` and ``gender_dis``: the user's code minus the merchant's mean.
 

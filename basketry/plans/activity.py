@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import PURCHASE
 from ..operators.approx import approx_distinct, approx_quantiles
+from ..sources.catalog import register_external_table
 from ..sources.tables import SCHEMAS, read_table, table_path
 
 LOG_TABLES = ("user_log", "user_info")
@@ -40,12 +41,8 @@ def register_log_tables(spark: SparkSession, data_dir: str, database: str = "ret
     Tables are external over the existing files (nothing is copied); running
     again re-registers them.  Returns each table's row count as seen by SQL.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in LOG_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(
-            f"{database}.{name}", path=table_path(data_dir, name), source="parquet", schema=SCHEMAS[name]
-        )
+        register_external_table(spark, database, name, table_path(data_dir, name), SCHEMAS[name])
     counts = " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {database}.{name}" for name in LOG_TABLES
     )

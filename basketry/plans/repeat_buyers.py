@@ -178,7 +178,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _pairs_with_profiles(spark, data_dir)
     feats = build_pair_features_frame(spark, data_dir)
-    joined = FT.profile_distance(rows.join(feats, ["user_id", "merchant_id"], "inner"))
+    joined = FT.profile_distance(FT.join_labels(rows, feats))
     kept = profiles.drop_incomplete(joined, ["age_dis", "gender_dis"])
     return kept.select("user_id", "merchant_id", "label", *FT.MODEL_INPUTS)
 

@@ -102,3 +102,8 @@ def rejected_lines(feed: DataFrame, records: Sequence[RecordType] = RECORD_TYPES
         bad = route(feed, record).where(~valid).select("file_name", "line_no", "line")
         out = bad if out is None else out.unionByName(bad)
     return out
+
+
+def read_checked(feed_lines: DataFrame, record: RecordType) -> tuple[DataFrame, DataFrame]:
+    """Split a record type's lines into (valid typed records, rejected lines as stored)."""
+    return parse_records(feed_lines, record), rejected_lines(feed_lines, [record])

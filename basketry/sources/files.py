@@ -30,3 +30,16 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def read_routed_files(spark: SparkSession, folder: str, suffixes: list[str]) -> dict[str, DataFrame]:
+    """Lines of the files in ``folder`` routed by name suffix: {suffix: (file_name, line)}.
+
+    Each suffix is its own scan restricted by a file-name glob, so files that
+    match no suffix are never read.
+    """
+    routed = {}
+    for suffix in suffixes:
+        lines = spark.read.option("pathGlobFilter", f"*{suffix}").text(folder)
+        routed[suffix] = lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    return routed

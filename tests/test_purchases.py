@@ -58,3 +58,10 @@ def test_rank_ties_break_by_key(spark):
     scores = spark.createDataFrame([(10, 3), (9, 3), (4, 5)], "key long, score long")
     top = ranking.rank_top(scores, "score", "key", k=2).orderBy("rank").collect()
     assert [(r.rank, r.key) for r in top] == [(1, 4), (2, 9)]
+
+
+def test_tuple_layout(spark):
+    from basketry.functions.formats import tuple_line
+
+    df = spark.createDataFrame([(123, 45)], "item_id long, popularity long")
+    assert df.select(tuple_line().alias("l")).first().l == "(123,45)"

@@ -53,3 +53,34 @@ def test_delimited_reader_reads_short_rows_as_nulls(spark, scratch_dir, sep):
         fh.write(sep.join(["1", "3", "0"]) + "\n" + sep.join(["2", "", ""]) + "\n" + "3\n")
     got = sorted(map(tuple, read_delimited(spark, f"{scratch_dir}/p.csv", USER_INFO, sep=sep).collect()))
     assert got == [(1, 3, 0), (2, None, None), (3, None, None)]
+
+
+def test_routed_files_and_checked_read(spark, scratch_dir):
+    # made-up delivery files for the test
+    import os
+
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/b1_log.csv", "w") as fh:
+        fh.write("1,2,3,4,,1111,2\n1;2;3;4;5;1111;2\n")
+    with open(f"{scratch_dir}/in/b1_info.csv", "w") as fh:
+        fh.write("1,3,0\n")
+    with open(f"{scratch_dir}/in/manifest.txt", "w") as fh:
+        fh.write("b1_log.csv\n")
+    from pyspark.sql import functions as F
+
+    from basketry.sources import feed
+    from basketry.sources.files import read_routed_files
+
+    routed = read_routed_files(spark, f"{scratch_dir}/in", ["_log.csv", "_info.csv"])
+    assert routed["_log.csv"].count() == 2 and routed["_info.csv"].count() == 1
+    lines = routed["_log.csv"].withColumn("line_no", F.lit(0).cast("long"))
+    good, bad = feed.read_checked(lines, feed.LOG_RECORD)
+    assert good.count() == 1 and bad.count() == 1
+
+
+def test_external_table_registration(spark, sf_small):
+    from basketry.sources.catalog import register_external_table
+
+    t = register_external_table(spark, "t_db", "t_info", f"{sf_small}/user_info.parquet", USER_INFO)
+    assert t.count() == read_table(spark, sf_small, "user_info").count()
+    assert spark.sql("SELECT count(*) FROM t_db.t_info").first()[0] == t.count()

@@ -62,3 +62,9 @@ def test_add_column_and_to_cells(spark):
     emails = spark.createDataFrame([("1", "a@example.com"), ("2", None)], "row_key string, value string")
     out = sorted(tuple(r) for r in C.add_column(stored, emails, "contact", "email", 9).collect())
     assert out == [("1", "contact", "email", "a@example.com", 9), ("1", "home", "province", "X", 1)]
+
+
+def test_scan_cells_orders_keys_and_versions(spark):
+    cells = _cells(spark, [("2", "f", "q", "a", 1), ("1", "f", "q", "b", 1), ("1", "f", "q", "c", 2)])
+    assert [tuple(r) for r in C.scan_cells(cells).collect()] == [("1", "f", "q", "c", 2), ("2", "f", "q", "a", 1)]
+    assert [r.version for r in C.scan_cells(cells, all_versions=True).collect()] == [2, 1, 1]
