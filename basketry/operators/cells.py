@@ -35,6 +35,11 @@ def latest_cells(cells: DataFrame) -> DataFrame:
     return _winner(cells.select(*CELL_COLUMNS), CELL, ["version", "value"]).select(*CELL_COLUMNS)
 
 
+def newest_writes(updates: DataFrame) -> DataFrame:
+    """The winning write per cell among ``updates`` alone: greatest version, then greatest value."""
+    return _winner(updates.select(*CELL_COLUMNS), CELL, ["version", "value"]).select(*CELL_COLUMNS)
+
+
 def put_cells(stored: DataFrame, updates: DataFrame, max_versions: int = 1) -> DataFrame:
     """Upsert ``updates`` into ``stored`` keeping the ``max_versions`` newest versions per cell."""
     candidates = stored.select(*CELL_COLUMNS, F.lit(STORED).alias("source")).unionByName(

@@ -138,8 +138,7 @@ def stream_cell_upserts(
     writes = stream_table(spark, data_dir, "cell_updates", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        winners = C.put_cells(batch.limit(0), batch)
-        batches.write_batch(winners, f"{out_dir}/updates", batch_id)
+        batches.write_batch(C.newest_writes(batch), f"{out_dir}/updates", batch_id)
 
     batches.run_to_end(writes, handle, f"{out_dir}/checkpoint", mode="append")
     applied = batches.read_batches(spark, f"{out_dir}/updates", CELLS).drop(batches.BATCH)

@@ -174,7 +174,7 @@ def test_batched_upserts_equal_one_merge(spark, stored, batches):
     base = spark.createDataFrame(stored, schema)
     everything = [c for b in batches for c in b]
     one_merge = C.put_cells(base, spark.createDataFrame(everything, schema))
-    winners = [C.put_cells(base.limit(0), spark.createDataFrame(b, schema)) for b in batches]
+    winners = [C.newest_writes(spark.createDataFrame(b, schema)) for b in batches]
     applied = spark.createDataFrame([], schema)
     for w in reversed(winners):
         applied = applied.unionByName(w)
