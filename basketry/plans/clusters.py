@@ -119,7 +119,7 @@ def kmeans_seeded_clusters(spark: SparkSession, data_dir: str, k: int = K_CLUSTE
     return K.centres_frame(spark, run.centres)
 
 
-# ---- reference SQL (DuckDB dialect): three rounds unrolled ---------------------------------------
+# ---- expected-result SQL (DuckDB dialect): three rounds unrolled ---------------------------------------
 
 _PATTERN = r"[ \t]*(-?[0-9]+(\.[0-9]+)?)( *, *| +)(-?[0-9]+(\.[0-9]+)?)[ \t]*"
 _PTS = (

@@ -51,7 +51,7 @@ def enrich_feed_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _record_sql(record: feed.RecordType) -> tuple[str, str, list[str]]:
-    """Reference SQL (DuckDB) for the valid records of one type and their validity test."""
+    """Expected-result SQL (DuckDB) for the valid records of one type and their validity test."""
     clean = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
     n = len(record.fields)
     checks = [f"len(f) = {n}"]

@@ -167,7 +167,7 @@ def merchant_scorecard(spark: SparkSession, data_dir: str, day: int = SALE_DAY)
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.
+# Expected-result SQL (DuckDB dialect) for the jobs above, over views named after the tables.
 
 SALE_DAY_ITEM_POPULARITY_SQL = """
 SELECT item_id,

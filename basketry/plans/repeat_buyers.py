@@ -209,7 +209,7 @@ def build_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring_feature_table(spark, data_dir)
 
 
-# ---- reference SQL (DuckDB dialect) over views named after the tables ---------------------------
+# ---- expected-result SQL (DuckDB dialect) over views named after the tables ---------------------------
 
 _CLEAN = "(SELECT * FROM train_pairs WHERE label IN (0, 1) AND user_id IS NOT NULL AND merchant_id IS NOT NULL)"
 _ROWS = f"(SELECT c.user_id, c.merchant_id, c.label, i.age_range, i.gender FROM {_CLEAN} c LEFT JOIN user_info i USING (user_id))"

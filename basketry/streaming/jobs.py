@@ -146,7 +146,7 @@ def stream_cell_upserts(
     return C.publish_cells(spark, merged, table, run_dir(spark, "stream_cell_upserts_table"))
 
 
-# Reference SQL (DuckDB dialect) for the final result once every row has arrived.
+# Expected-result SQL (DuckDB dialect) for the final result once every row has arrived.
 STREAM_DAILY_ACTION_COUNTS_SQL = (
     "SELECT time_stamp, action_type, CAST(count(*) AS BIGINT) AS n FROM user_log GROUP BY time_stamp, action_type"
 )

@@ -1,4 +1,4 @@
-"""K-means jobs against unrolled reference SQL, hand-worked cases and resume."""
+"""K-means jobs against unrolled expected-result SQL, hand-worked cases and resume."""
 
 from __future__ import annotations
 
@@ -20,12 +20,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, job, sql):
+def test_matches_expected_sql(spark, sf_mid, job, sql):
     assert_matches_sql(job(spark, sf_mid), sql, sf_mid, digits=6)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
-def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
+def test_odd_rows_match_expected_sql(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir, digits=6)
 
 

@@ -1,4 +1,4 @@
-"""Delivered-file validation against reference SQL and hand-made lines."""
+"""Delivered-file validation against expected-result SQL and hand-made lines."""
 
 from __future__ import annotations
 
@@ -16,12 +16,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, job, sql):
+def test_matches_expected_sql(spark, sf_mid, job, sql):
     assert_matches_sql(job(spark, sf_mid), sql, sf_mid)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
+def test_odd_rows_match_expected_sql(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
 
 

@@ -1,4 +1,4 @@
-"""Sale-day popularity and demographics against reference SQL and hand-worked cases."""
+"""Sale-day popularity and demographics against expected-result SQL and hand-worked cases."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, job, sql):
+def test_matches_expected_sql(spark, sf_mid, job, sql):
     assert_matches_sql(job(spark, sf_mid), sql, sf_mid)
 
 
@@ -41,7 +41,7 @@ def test_ranked_jobs_write_reports(spark, sf_mid, scratch_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
+def test_odd_rows_match_expected_sql(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
 
 
