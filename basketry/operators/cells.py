@@ -19,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.catalog import forget_external_table
+
 CELL = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = CELL + ["value", "version"]
 STORED, UPDATE = 0, 1
@@ -105,7 +107,7 @@ def publish_cells(spark: SparkSession, cells: DataFrame, table: str, location: s
     reads this publication's files, whatever the name points at later.
     """
     cells.select(*CELL_COLUMNS).write.mode("errorifexists").partitionBy("family").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    forget_external_table(spark, table)
     spark.catalog.createTable(table, path=location, source="parquet")
     spark.catalog.recoverPartitions(table)
     return spark.read.parquet(location).select(*CELL_COLUMNS)
@@ -113,4 +115,4 @@ def publish_cells(spark: SparkSession, cells: DataFrame, table: str, location: s
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Remove the table name; the published files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    forget_external_table(spark, table)

@@ -152,9 +152,11 @@ def kmeans(
 
 
 def save_snapshot(spark: SparkSession, snapshot_dir: str, iteration: int, centres: list[Centre]) -> None:
-    """Store one round's centres as partition ``iteration=<r>`` of the snapshot table."""
-    frame = centres_frame(spark, centres).withColumn("iteration", F.lit(iteration))
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("iteration").parquet(snapshot_dir)
+    """Store one round's centres as partition ``iteration=<r>`` of the snapshot table.
+
+    A stored round is never replaced: a run continues from the last stored round.
+    """
+    centres_frame(spark, centres).write.mode("errorifexists").parquet(f"{snapshot_dir}/iteration={iteration}")
 
 
 def load_snapshots(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def parse_points(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Valid points as (point_id, [x, y]); invalid lines are written to ``out_dir/rejected``."""
     out_dir = out_dir or run_dir(spark, "parse_points")
     points, rejected = parse_point_lines(read_table(spark, data_dir, "point_lines"))
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return points
 
 
@@ -61,7 +61,7 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or run_dir(spark, "kmeans_clusters")
     points, run = _run(spark, data_dir, f"{out_dir}/centroids")
-    K.assign_clusters(points, run.centres).select("point_id", "cluster_id", "dist_sq").write.mode("overwrite").parquet(
+    K.assign_clusters(points, run.centres).select("point_id", "cluster_id", "dist_sq").write.mode("errorifexists").parquet(
         f"{out_dir}/assignments"
     )
     return K.load_snapshots(spark, f"{out_dir}/centroids").where(F.col("iteration") == ROUNDS).select(

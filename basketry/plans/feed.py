@@ -43,7 +43,7 @@ def enrich_feed_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or run_dir(spark, "enrich_feed_log")
     raw = _feed(spark, data_dir)
-    feed.rejected_lines(raw).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    feed.rejected_lines(raw).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     log = feed.parse_records(raw, feed.LOG_RECORD, keep=())
     profiles = feed.parse_records(raw, feed.PROFILE_RECORD, keep=())
     write_table(enrich_log(log, profiles), f"{out_dir}/enriched", sep=sep)

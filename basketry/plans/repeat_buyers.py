@@ -68,7 +68,7 @@ def prepare_test_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
     pairs = profiles.attach_profile(read_table(spark, data_dir, "test_pairs"), _info(spark, data_dir))
     write_table(pairs, f"{out_dir}/pairs")
     written = read_written_table(spark, f"{out_dir}/pairs", PAIR_INFO)
-    profiles.null_profile(written).write.mode("overwrite").parquet(f"{out_dir}/null_report")
+    profiles.null_profile(written).write.mode("errorifexists").parquet(f"{out_dir}/null_report")
     return written
 
 

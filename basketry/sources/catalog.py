@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def forget_external_table(spark: SparkSession, table: str) -> None:
+    """Unregister ``table`` if it is an external table; its files are left alone.
+
+    A managed table of that name is never dropped (dropping would delete its
+    data); that is an error for the caller to resolve.
+    """
+    if not spark.catalog.tableExists(table):
+        return
+    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'").select("data_type").first()
+    if kind is None or kind[0].upper() != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table; refusing to replace it")
+    spark.sql(f"DROP TABLE {table}")
+
+
 def register_external_table(
     spark: SparkSession, database: str, name: str, path: str, schema: T.StructType | None = None, source: str = "parquet", **options: str
 ) -> DataFrame:
@@ -15,6 +29,6 @@ def register_external_table(
     leaves the files alone.  ``options`` pass to the source (e.g. ``sep`` for CSV).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    forget_external_table(spark, f"{database}.{name}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source=source, schema=schema, **options)
     return spark.table(f"{database}.{name}")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, sep: str = ",", single_file: bool = False, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, sep: str = ",", single_file: bool = False, mode: str = "errorifexists") -> str:
     """Write ``df`` as headerless delimited text; NULLs become empty fields.
 
+    The target must not exist yet (``mode`` can say otherwise).
     ``single_file`` funnels only the final write through one task
     (``repartition(1)`` keeps the upstream stages parallel); leave it off for
     large tables.
@@ -25,7 +26,7 @@ def read_written_table(spark: SparkSession, path: str, schema: T.StructType, sep
 
 
 def write_report(
-    df: DataFrame, path: str, line_col: str = "line", order_by: str | None = None, single_file: bool = False, mode: str = "overwrite"
+    df: DataFrame, path: str, line_col: str = "line", order_by: str | None = None, single_file: bool = False, mode: str = "errorifexists"
 ) -> str:
     """Write one text line per row.
 

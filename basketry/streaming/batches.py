@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -10,25 +12,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
-
-
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH}={batch_id}"
+ATTEMPT = "attempt"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Write one micro-batch's rows to a new attempt folder of that batch.
+
+    A batch replayed after a failure writes another attempt instead of
+    replacing files; readers take each batch's newest attempt, so the result is
+    as if the batch had run once.
+    """
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{root}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every row written by any batch, with its ``batch_id``."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    """Every row of every batch's newest attempt, with its ``batch_id``."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
     try:
-        return spark.read.schema(full).parquet(root)
+        rows = spark.read.schema(full).option("basePath", root).parquet(root)
     except AnalysisException:
         # no batch has produced output yet
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop(ATTEMPT)
+    newest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return rows.join(newest, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def latest_per_key(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:

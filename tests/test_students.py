@@ -68,3 +68,13 @@ def test_scan_cells_orders_keys_and_versions(spark):
     cells = _cells(spark, [("2", "f", "q", "a", 1), ("1", "f", "q", "b", 1), ("1", "f", "q", "c", 2)])
     assert [tuple(r) for r in C.scan_cells(cells).collect()] == [("1", "f", "q", "c", 2), ("2", "f", "q", "a", 1)]
     assert [r.version for r in C.scan_cells(cells, all_versions=True).collect()] == [2, 1, 1]
+
+
+def test_managed_table_is_never_replaced(spark, scratch_dir):
+    spark.sql("DROP TABLE IF EXISTS t_managed")
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("t_managed")
+    cells = _cells(spark, [("r", "f", "q", "a", 1)])
+    with pytest.raises(ValueError):
+        C.publish_cells(spark, cells, "t_managed", f"{scratch_dir}/cells")
+    assert spark.table("t_managed").count() == 1
+    spark.sql("DROP TABLE t_managed")
