@@ -95,3 +95,16 @@ def test_cell_upserts_match_batch_merge(spark, sf_small, delivery, scratch_dir):
     merged = ST.merge_cell_updates(spark, sf_small, table="t_batch_students", location=f"{scratch_dir}/batch")
     _same(got, merged)
     _same(spark.table("t_stream_students").select(*got.columns), merged)
+
+
+def test_table_stored_as_a_folder_streams_new_files(spark, sf_small, tmp_path, scratch_dir):
+    data = tmp_path / "lake"
+    log = spark.read.parquet(f"{sf_small}/user_log.parquet")
+    first, second = log.randomSplit([1.0, 1.0], seed=5)
+    first.write.parquet(str(data / "user_log.parquet"))
+    job = f"{scratch_dir}/job"
+    S.stream_daily_action_counts(spark, str(data), out_dir=job)
+    second.write.mode("append").parquet(str(data / "user_log.parquet"))
+    got = S.stream_daily_action_counts(spark, str(data), out_dir=job)
+    want = log.groupBy("time_stamp", "action_type").count().withColumnRenamed("count", "n")
+    _same(got, want)
