@@ -135,9 +135,17 @@ class ClickMeans:
 
 
 def pair_counts(pairs: DataFrame, log: DataFrame) -> DataFrame:
-    """Action counts of every distinct pair of ``pairs`` and of its user at all merchants (0 if none)."""
+    """Action counts of every distinct pair of ``pairs`` and of its user at all merchants (0 if none).
+
+    The log is first cut down to the rows of the described pairs (and of their
+    users, for the totals) with semi-joins, so the aggregates only see rows that
+    can reach the result; Spark broadcasts the key side when it measures small.
+    """
     keyed = pairs.select("user_id", "merchant_id").distinct()
-    out = keyed.join(pair_activity(log), ["user_id", "merchant_id"], "left").join(user_totals(log), "user_id", "left")
+    users = keyed.select("user_id").distinct()
+    activity = pair_activity(log.join(keyed, ["user_id", "merchant_id"], "left_semi"))
+    totals = user_totals(log.join(users, "user_id", "left_semi"))
+    out = keyed.join(activity, ["user_id", "merchant_id"], "left").join(totals, "user_id", "left")
     counts = ["clicks", "carts", "pur", "favourites", "buy_cat", "user_clicks", "user_carts", "user_favourites"]
     return out.select("user_id", "merchant_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
