@@ -134,32 +134,27 @@ def sale_day_age_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_scorecard(spark: SparkSession, data_dir: str, day: int = SALE_DAY) -> DataFrame:
     """One row per merchant: rows, sale-day popularity, distinct buyers, distinct categories.
 
-    The log is reduced once to (merchant, user, category) partial counts; every
-    measure is a further aggregate of that table, so the raw log is shuffled once.
+    Two partial aggregates of the log: one per (merchant, user) carrying the row
+    count, sale-day purchases, cart/favourite flags and a buyer flag, rolled up
+    per merchant; and one per (merchant, category) -- a small table -- counted
+    per merchant.
     """
     log = _log(spark, data_dir)
     a = F.col("action_type")
     sale = F.col("time_stamp") == day
-    base = log.groupBy("merchant_id", "user_id", "cat_id").agg(
+    per_user = log.groupBy("merchant_id", "user_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(sale & (a == 2)).alias("sale_purchases"),
         F.max((sale & (a == 1)).cast("long")).alias("sale_cart"),
         F.max((sale & (a == 3)).cast("long")).alias("sale_fav"),
         F.max((a == 2).cast("long")).alias("bought"),
     )
-    per_user = base.groupBy("merchant_id", "user_id").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("sale_purchases").alias("sale_purchases"),
-        F.max("sale_cart").alias("sale_cart"),
-        F.max("sale_fav").alias("sale_fav"),
-        F.max("bought").alias("bought"),
-    )
     per_merchant = per_user.groupBy("merchant_id").agg(
         F.sum("rows").cast("long").alias("n_rows"),
         F.sum(F.col("sale_purchases") + F.col("sale_cart") + F.col("sale_fav")).cast("long").alias("popularity"),
         F.sum("bought").cast("long").alias("n_buyers"),
     )
-    categories = base.select("merchant_id", "cat_id").distinct().groupBy("merchant_id").agg(
+    categories = log.select("merchant_id", "cat_id").distinct().groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("mer_cat")
     )
     return per_merchant.join(categories, "merchant_id", "inner").select(
