@@ -18,8 +18,10 @@ def parse_points(lines: DataFrame, id_col: str = "point_id", line_col: str = "li
     Coordinates are the exact decimals rounded to the nearest double.
     """
     line = F.col(line_col)
-    ok = F.coalesce(line.rlike(POINT_2D), F.lit(False))
-    x = F.regexp_extract(line, POINT_2D, 1).cast("double")
+    # a valid number is never empty, so an empty first group means no match
+    first = F.regexp_extract(line, POINT_2D, 1)
+    ok = F.coalesce(first != F.lit(""), F.lit(False))
+    x = first.cast("double")
     y = F.regexp_extract(line, POINT_2D, 2).cast("double")
     points = lines.where(ok).select(id_col, F.array(x, y).alias("features"))
     rejected = lines.where(~ok).select(id_col, line_col)
