@@ -3,16 +3,16 @@
 Every count uses all days and keeps repeated rows.  Action codes: 0 click,
 1 cart, 2 purchase, 3 favourite.
 
-Plan shape.  The log is aggregated per (user, merchant, category) and rolled up
-per (user, merchant) -- action counts and the number of distinct categories --
-with partial aggregation before each shuffle.  User totals are one more
-partial aggregate of the log per user.  The click fill means are scalar
-subqueries of the same plan.  Merchant measures
-(categories, competitors, buyer profile) are per-merchant aggregates whose
-output has one row per merchant.  Only then are the pairs to describe joined
-to these tables, so no join ever sees raw log rows.
-
-Some definitions fill gaps in the original description:
+Plan shape.  Semi-joins first cut the log down to the rows of the described
+pairs (and of their users).  Those rows are aggregated per (user, merchant,
+category) and rolled up per (user, merchant) -- action counts and the number of
+distinct categories -- with partial aggregation before each shuffle; user
+totals are one more partial aggregate per user.  The click fill means are
+scalar subqueries of the same plan.  Merchant measures (categories,
+competitors, buyer profile) are per-merchant aggregates with one row per
+merchant.  Only these reduced tables are joined to the pairs.
+
+Definitions where a plain reading leaves room:
 
 * ``per_cart``/``per_collect``: a user with no cart (favourite) rows gets 0.
 * ``per_click``: a pair's clicks ``c1`` and the user's clicks ``c2`` are each
