@@ -36,9 +36,9 @@ def test_published_jobs(spark, sf_mid, scratch_dir):
     top = WD.top_corpus_words(spark, sf_mid, out_dir=f"{scratch_dir}/words")
     assert_matches_sql(top, WD.TOP_CORPUS_WORDS_SQL, sf_mid)
     assert spark.read.text(f"{scratch_dir}/words").count() == top.count()
-    pairs = FR.common_friends(spark, sf_mid, out_dir=f"{scratch_dir}/pairs")
+    pairs = FR.common_friends(spark, sf_mid, out_dir=f"{scratch_dir}/friends")
     assert_matches_sql(pairs, FR.COMMON_FRIENDS_SQL, sf_mid)
-    assert spark.read.text(f"{scratch_dir}/pairs").count() == pairs.count()
+    assert spark.read.text(f"{scratch_dir}/friends/report").count() == pairs.count()
 
 
 def test_tokenizer_keeps_symbols_and_splits_on_punctuation(spark):
