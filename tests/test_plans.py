@@ -64,3 +64,44 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf_small):
 def test_every_aggregate_is_partial_before_its_shuffle(spark, sf_small):
     text = plan(purchases.merchant_scorecard(spark, sf_small))
     assert text.count("partial_") >= 3
+
+
+def test_hot_user_join_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+
+    from basketry.operators.profiles import enrich_log
+
+    # tiny thresholds stand in for a cluster where the profiles are too big to broadcast
+    confs = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        ids = spark.range(30000)
+        # user 1 holds a third of all log rows
+        log = ids.select(
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500).cast("long").alias("user_id"),
+            F.col("id").alias("item_id"),
+            F.lit(1).cast("long").alias("cat_id"),
+            F.lit(1).cast("long").alias("merchant_id"),
+            F.lit(None).cast("long").alias("brand_id"),
+            F.lit(1111).alias("time_stamp"),
+            F.lit(2).alias("action_type"),
+        )
+        info = spark.range(500).select(F.col("id").alias("user_id"), F.lit(3).alias("age_range"), F.lit(1).alias("gender"))
+        joined = enrich_log(log, info)
+        assert len(joined.collect()) == 30000
+        assert "SortMergeJoin(skew=true)" in plan(joined)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
