@@ -3,11 +3,10 @@
 Every count uses all days and keeps repeated rows.  Action codes: 0 click,
 1 cart, 2 purchase, 3 favourite.
 
-Plan shape.  Semi-joins first cut the log down to the rows of the described
-pairs (and of their users).  Those rows are aggregated per (user, merchant,
-category) and rolled up per (user, merchant) -- action counts and the number of
-distinct categories -- with partial aggregation before each shuffle; user
-totals are one more partial aggregate per user.  The click fill means are
+Plan shape.  A semi-join first cuts the log down to the rows of the described
+pairs.  Those rows are aggregated per (user, merchant, category) and rolled up
+per (user, merchant) -- action counts and the number of distinct categories;
+user totals are a partial aggregate of the whole log per user.  The click fill means are
 scalar subqueries of the same plan.  Merchant measures (categories,
 competitors, buyer profile) are per-merchant aggregates with one row per
 merchant.  Only these reduced tables are joined to the pairs.
@@ -137,14 +136,16 @@ class ClickMeans:
 def pair_counts(pairs: DataFrame, log: DataFrame) -> DataFrame:
     """Action counts of every distinct pair of ``pairs`` and of its user at all merchants (0 if none).
 
-    The log is first cut down to the rows of the described pairs (and of their
-    users, for the totals) with semi-joins, so the aggregates only see rows that
-    can reach the result; Spark broadcasts the key side when it measures small.
+    For the pair counts the log is first cut down to the rows of the described
+    pairs with a semi-join: one shuffle by (user, merchant) -- or none when
+    Spark measures the pair keys small enough to broadcast -- after which both
+    aggregation levels run on that partitioning without another exchange.
+    User totals stay a plain per-user partial aggregate, which shrinks the log
+    to one row per user and task before it shuffles.
     """
     keyed = pairs.select("user_id", "merchant_id").distinct()
-    users = keyed.select("user_id").distinct()
     activity = pair_activity(log.join(keyed, ["user_id", "merchant_id"], "left_semi"))
-    totals = user_totals(log.join(users, "user_id", "left_semi"))
+    totals = user_totals(log)
     out = keyed.join(activity, ["user_id", "merchant_id"], "left").join(totals, "user_id", "left")
     counts = ["clicks", "carts", "pur", "favourites", "buy_cat", "user_clicks", "user_carts", "user_favourites"]
     return out.select("user_id", "merchant_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
