@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -105,3 +106,20 @@ def test_hot_user_join_is_split_by_adaptive_execution(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_pair_counts_shuffle_the_log_once(spark, sf_small):
+    from basketry.operators import features as FT
+    from basketry.plans import repeat_buyers as RB
+    from basketry.sources.tables import read_table
+
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keyed = RB.labelled_pairs(spark, sf_small).select("user_id", "merchant_id").distinct()
+        log = read_table(spark, sf_small, "user_log")
+        text = plan(FT.pair_activity(log.join(keyed, ["user_id", "merchant_id"], "left_semi")))
+        # one exchange for the log rows, one for the pair keys; both aggregates reuse the join's partitioning
+        assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
