@@ -184,9 +184,13 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The final training table written as one headerless CSV file, returned as written."""
+    """The final training table written as one headerless CSV dataset, returned as written.
+
+    The dataset is one folder of part files written in parallel; the table
+    grows with the data, so it is never funnelled through a single writer.
+    """
     out_dir = out_dir or run_dir(spark, "build_feature_table")
-    write_table(feature_table(spark, data_dir), out_dir, single_file=True)
+    write_table(feature_table(spark, data_dir), out_dir)
     return read_written_table(spark, out_dir, FEATURE_TABLE)
 
 

@@ -48,7 +48,7 @@ def test_written_tables_round_trip(spark, sf_mid, scratch_dir):
     assert_matches_sql(RB.build_pair_features(spark, sf_mid, f"{scratch_dir}/pf"), RB.BUILD_PAIR_FEATURES_SQL, sf_mid)
     table = RB.build_feature_table(spark, sf_mid, f"{scratch_dir}/ft")
     assert_matches_sql(table, RB.FEATURE_TABLE_SQL, sf_mid)
-    assert len([f for f in spark.read.text(f"{scratch_dir}/ft").inputFiles()]) == 1
+    assert spark.read.text(f"{scratch_dir}/ft").count() == table.count()
 
 
 def _log(spark, rows):
