@@ -97,6 +97,18 @@ def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return centres.select("cluster_id", formats.centre_line().alias("line")).orderBy("cluster_id")
 
 
+def kmeans_assignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines of the final assignment, one per point: ``<cluster_id>\t<x>,<y>``.
+
+    Rows carry the cluster id and point id so the lines can be written grouped
+    by cluster in a stable order (a range-partitioned sort, no single task).
+    """
+    points, run = _run(spark, data_dir)
+    assigned = K.assign_clusters(points, run.centres)
+    line = formats.centre_line("cluster_id", "features")
+    return assigned.select("cluster_id", "point_id", line.alias("line"))
+
+
 def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rand index between runs started from the three smallest and the three largest ids."""
     points, run_a = _run(spark, data_dir)

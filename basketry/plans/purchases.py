@@ -95,6 +95,12 @@ def sale_day_merchant_report(spark: SparkSession, data_dir: str, k: int = 100) -
     return ranked.select("rank", formats.merchant_line().alias("line"))
 
 
+def sale_day_item_tuples(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The item ranking in tuple layout: one (rank, line) row per rank, line ``(<item_id>,<popularity>)``."""
+    ranked = ranked_popularity(spark, data_dir, "item_id", k=k)
+    return ranked.select("rank", formats.tuple_line().alias("line"))
+
+
 def top_items_by_age_band(spark: SparkSession, data_dir: str, k: int = 10, day: int = SALE_DAY) -> DataFrame:
     """Within each age band 1-8 (profiles of known gender), the k most popular sale-day items."""
     info = _info(spark, data_dir)
@@ -211,6 +217,11 @@ SELECT rank, CAST(rank AS VARCHAR) || chr(9) || 'Merchant:' || CAST(merchant_id
 FROM ({TOP_YOUNG_MERCHANTS_SQL})
 """
 
+SALE_DAY_ITEM_TUPLES_SQL = f"""
+SELECT rank, '(' || CAST(item_id AS VARCHAR) || ',' || CAST(popularity AS VARCHAR) || ')' AS line
+FROM ({TOP_SALE_DAY_ITEMS_SQL})
+"""
+
 TOP_ITEMS_BY_AGE_BAND_SQL = f"""
 SELECT age_range, rank, item_id, popularity FROM (
   SELECT age_range, item_id, popularity,

@@ -103,3 +103,13 @@ def test_seeded_run_partitions_every_point(spark, sf_mid):
     assert sum(c.n_points for c in centres) == CL._points(spark, sf_mid).count()
     again = CL.kmeans_seeded_clusters(spark, sf_mid, seed=3).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, centres))
+
+
+def test_assignment_report_lines(spark, sf_mid):
+    rows = CL.kmeans_assignment_report(spark, sf_mid).collect()
+    assigned = {r.point_id: r.cluster_id for r in CL.kmeans_assignments(spark, sf_mid).collect()}
+    assert len(rows) == len(assigned)
+    for r in rows:
+        cluster, coords = r.line.split("\t")
+        assert int(cluster) == r.cluster_id == assigned[r.point_id]
+        assert len(coords.split(",")) == 2

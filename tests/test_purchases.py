@@ -14,6 +14,7 @@ CASES = [
     (P.sale_day_merchant_popularity, P.SALE_DAY_MERCHANT_POPULARITY_SQL),
     (P.sale_day_item_report, P.SALE_DAY_ITEM_REPORT_SQL),
     (P.sale_day_merchant_report, P.SALE_DAY_MERCHANT_REPORT_SQL),
+    (P.sale_day_item_tuples, P.SALE_DAY_ITEM_TUPLES_SQL),
     (P.top_items_by_age_band, P.TOP_ITEMS_BY_AGE_BAND_SQL),
     (P.join_log_profiles, P.JOIN_LOG_PROFILES_SQL),
     (P.sale_day_purchases_by_gender, P.SALE_DAY_PURCHASES_BY_GENDER_SQL),
