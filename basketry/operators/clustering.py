@@ -54,19 +54,26 @@ def squared_distance(features: Column, center: tuple[float, ...]) -> Column:
     return total
 
 
-def assign_clusters(points: DataFrame, centres: list[Centre], features: str = "features") -> DataFrame:
-    """Add ``cluster_id`` of the nearest centre (ties to the smaller id) and ``dist_sq``."""
+def nearest(features: Column, centres: list[Centre]) -> Column:
+    """Struct (d, c): squared distance to and id of the nearest centre, ties to the smaller id.
+
+    Fails the job on a point whose dimension differs from the centres'.
+    """
     dims = _dims(centres)
     candidates = F.array(
         *[
-            F.struct(squared_distance(F.col(features), c.center).alias("d"), F.lit(c.cluster_id).alias("c"))
+            F.struct(squared_distance(features, c.center).alias("d"), F.lit(c.cluster_id).alias("c"))
             for c in sorted(centres, key=lambda c: c.cluster_id)
         ]
     )
-    best = F.array_min(candidates)
-    checked = F.when(F.size(F.col(features)) == dims, best).otherwise(
+    return F.when(F.size(features) == dims, F.array_min(candidates)).otherwise(
         F.raise_error(F.lit(f"point dimension differs from the centres' ({dims})"))
     )
+
+
+def assign_clusters(points: DataFrame, centres: list[Centre], features: str = "features") -> DataFrame:
+    """Add ``cluster_id`` of the nearest centre (ties to the smaller id) and ``dist_sq``."""
+    checked = nearest(F.col(features), centres)
     return points.withColumn("__best", checked).select(
         *points.columns, F.col("__best.c").cast("int").alias("cluster_id"), F.col("__best.d").alias("dist_sq")
     )
@@ -135,10 +142,12 @@ def kmeans(
     """Run ``iterations`` Lloyd rounds from ``init``; store each round under ``snapshot_dir``.
 
     ``start_iteration`` numbers the rounds when resuming from a stored round.
+    Points are persisted for the rounds unless the caller already persisted them.
     """
     spark = points.sparkSession
     dims = _dims(init)
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not points.storageLevel.useMemory and not points.storageLevel.useDisk
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK) if owned else points
     centres, history = list(init), []
     try:
         for r in range(start_iteration + 1, start_iteration + iterations + 1):
@@ -147,7 +156,8 @@ def kmeans(
             if snapshot_dir is not None:
                 save_snapshot(spark, snapshot_dir, r, centres)
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
     return KMeansRun(centres, history)
 
 
@@ -185,26 +195,75 @@ def cluster_summary(assigned: DataFrame, dims: int, features: str = "features")
     )
 
 
-def rand_index(assign_a: DataFrame, assign_b: DataFrame, id_col: str = "point_id") -> DataFrame:
-    """Share of unordered point pairs on which two clusterings agree, from contingency counts.
+def kmeans_many(points: DataFrame, inits: dict, iterations: int, features: str = "features") -> dict:
+    """Run several independent k-means runs (``{run: init}``) side by side.
 
-    No pairs are materialised: with n_ij points in cluster i of A and j of B,
-    agreements = C(n,2) + 2*sum C(n_ij,2) - sum C(a_i,2) - sum C(b_j,2).
+    Each round is one pass over the points for all runs together: every point
+    gets its nearest centre under each run in one projection, the (run,
+    cluster) rows are exploded and averaged in one partial aggregate, and the
+    driver receives the sum of the runs' k centres.  Returns ``{run: centres}``.
     """
-    joined = assign_a.select(id_col, F.col("cluster_id").alias("ca")).join(
-        assign_b.select(id_col, F.col("cluster_id").alias("cb")), id_col
+    runs = sorted(inits)
+    dims = _dims([c for r in runs for c in inits[r]])
+    owned = not points.storageLevel.useMemory and not points.storageLevel.useDisk
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK) if owned else points
+    centres = {r: list(inits[r]) for r in runs}
+    try:
+        for _ in range(iterations):
+            labels = F.array(
+                *[F.struct(F.lit(r).alias("run"), nearest(F.col(features), centres[r]).c.alias("cluster_id")) for r in runs]
+            )
+            exploded = cached.select(features, F.explode(labels).alias("a"))
+            stats = exploded.groupBy(F.col("a.run").alias("run"), F.col("a.cluster_id").alias("cluster_id")).agg(
+                F.count(F.lit(1)).alias("n_points"),
+                F.array(*[F.avg(F.get(F.col(features), i)) for i in range(dims)]).alias("center"),
+            )
+            fresh = {r: [] for r in runs}
+            for row in stats.orderBy("run", "cluster_id").collect():
+                fresh[row.run].append(Centre(int(row.cluster_id), tuple(float(v) for v in row.center), int(row.n_points)))
+            centres = fresh
+    finally:
+        if owned:
+            cached.unpersist()
+    return centres
+
+
+def rand_indices(points: DataFrame, finals: dict, pairs: list[tuple], features: str = "features") -> DataFrame:
+    """Rand index of every (run_a, run_b) in ``pairs`` from one contingency aggregate.
+
+    Each point contributes one (run_a, run_b, cluster under a, cluster under b)
+    row per pair; counts per cell then give every index without materialising
+    point pairs.
+    """
+    cells_per_point = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("run_a"),
+                F.lit(b).alias("run_b"),
+                nearest(F.col(features), finals[a]).c.alias("ca"),
+                nearest(F.col(features), finals[b]).c.alias("cb"),
+            )
+            for a, b in pairs
+        ]
     )
-    cells = joined.groupBy("ca", "cb").agg(F.count(F.lit(1)).cast("double").alias("nij"))
+    cells = (
+        points.select(F.explode(cells_per_point).alias("x"))
+        .groupBy("x.run_a", "x.run_b", "x.ca", "x.cb")
+        .agg(F.count(F.lit(1)).cast("double").alias("nij"))
+    )
+    return _rand_from_cells(cells, ["run_a", "run_b"])
 
+
+def _rand_from_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
     def pairs(c: Column) -> Column:
         return c * (c - 1) / 2
 
     terms = (
-        cells.select(F.lit("ij").alias("kind"), F.col("nij").alias("m"))
-        .unionByName(cells.groupBy("ca").agg(F.sum("nij").alias("m")).select(F.lit("a").alias("kind"), "m"))
-        .unionByName(cells.groupBy("cb").agg(F.sum("nij").alias("m")).select(F.lit("b").alias("kind"), "m"))
+        cells.select(*keys, F.lit("ij").alias("kind"), F.col("nij").alias("m"))
+        .unionByName(cells.groupBy(*keys, "ca").agg(F.sum("nij").alias("m")).select(*keys, F.lit("a").alias("kind"), "m"))
+        .unionByName(cells.groupBy(*keys, "cb").agg(F.sum("nij").alias("m")).select(*keys, F.lit("b").alias("kind"), "m"))
     )
-    sums = terms.agg(
+    sums = terms.groupBy(*keys).agg(
         F.sum(F.when(F.col("kind") == "ij", F.col("m"))).alias("n"),
         F.sum(F.when(F.col("kind") == "ij", pairs(F.col("m")))).alias("sij"),
         F.sum(F.when(F.col("kind") == "a", pairs(F.col("m")))).alias("sa"),
@@ -212,4 +271,17 @@ def rand_index(assign_a: DataFrame, assign_b: DataFrame, id_col: str = "point_id
     )
     total = pairs(F.col("n"))
     agree = total + 2 * F.col("sij") - F.col("sa") - F.col("sb")
-    return sums.select(F.when(total > 0, agree / total).alias("rand_index"))
+    return sums.select(*keys, F.when(total > 0, agree / total).alias("rand_index"))
+
+
+def rand_index(assign_a: DataFrame, assign_b: DataFrame, id_col: str = "point_id") -> DataFrame:
+    """Share of unordered point pairs on which two clusterings agree, from contingency counts.
+
+    No pairs are materialised: with n_ij points in cluster i of A and j of B,
+    agreements = C(n,2) + 2*sum C(n_ij,2) - sum C(a_i,2) - sum C(b_j,2).
+    """
+    joined = assign_a.select(id_col, F.col("cluster_id").alias("ca")).join(
+        assign_b.select(id_col, F.col("cluster_id").alias("cb")), id_col
+    )
+    cells = joined.groupBy("ca", "cb").agg(F.count(F.lit(1)).cast("double").alias("nij"))
+    return _rand_from_cells(cells.withColumn("__all", F.lit(0)), ["__all"]).select("rand_index")

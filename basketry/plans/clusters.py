@@ -118,6 +118,36 @@ def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.rand_index(a, b).select(F.lit(K_CLUSTERS).alias("k"), "rand_index")
 
 
+def kmeans_stability(
+    spark: SparkSession, data_dir: str, ks=(2, 3, 4), seeds=(1, 2, 3), rounds: int = ROUNDS
+) -> DataFrame:
+    """Rand index between k-means runs from different seeded starts, for each k.
+
+    For every k, each seed gives a run of ``rounds`` rounds from k seeded,
+    uniformly chosen points; every pair of runs of the same k is compared on
+    the final assignment.  All runs advance together, one pass per round, and
+    all indices come from one contingency aggregate.  One row per
+    (k, seed_a, seed_b) with seed_a < seed_b.
+    """
+    points = _points(spark, data_dir).persist()
+    try:
+        inits = {}
+        for k in ks:
+            for seed in seeds:
+                chosen = K.seed_centroids(points, k, seed).select(
+                    "cluster_id", F.lit(0).cast("long").alias("n_points"), "center"
+                )
+                inits[(k, seed)] = K.collect_centres(chosen)
+        runs = {i: key for i, key in enumerate(sorted(inits))}
+        finals = K.kmeans_many(points, {i: inits[key] for i, key in runs.items()}, rounds)
+        pairs = [(a, b) for a in runs for b in runs if a < b and runs[a][0] == runs[b][0]]
+        indices = K.rand_indices(points, finals, pairs).collect()
+    finally:
+        points.unpersist()
+    rows = [(runs[r.run_a][0], runs[r.run_a][1], runs[r.run_b][1], r.rand_index) for r in indices]
+    return spark.createDataFrame(rows, "k int, seed_a int, seed_b int, rand_index double")
+
+
 def seed_centroids(spark: SparkSession, data_dir: str, k: int = K_CLUSTERS, seed: int = 42) -> DataFrame:
     """k distinct points chosen uniformly and reproducibly for ``seed``, as clusters 0..k-1."""
     return K.seed_centroids(_points(spark, data_dir), k, seed)

@@ -113,3 +113,23 @@ def test_assignment_report_lines(spark, sf_mid):
         cluster, coords = r.line.split("\t")
         assert int(cluster) == r.cluster_id == assigned[r.point_id]
         assert len(coords.split(",")) == 2
+
+
+def test_stability_grid(spark, sf_small):
+    rows = CL.kmeans_stability(spark, sf_small, ks=(2, 3), seeds=(1, 2, 3)).collect()
+    assert {(r.k, r.seed_a, r.seed_b) for r in rows} == {(k, a, b) for k in (2, 3) for a, b in ((1, 2), (1, 3), (2, 3))}
+    assert all(0.0 <= r.rand_index <= 1.0 for r in rows)
+
+
+def test_runs_side_by_side_equal_separate_runs(spark, sf_small):
+    points = CL._points(spark, sf_small)
+    inits = {0: K.first_points(points, 3), 1: K.first_points(points, 2, largest=True)}
+    together = K.kmeans_many(points, inits, 3)
+    for run, init in inits.items():
+        alone = K.kmeans(points, init, 3).centres
+        assert [(c.cluster_id, c.n_points) for c in together[run]] == [(c.cluster_id, c.n_points) for c in alone]
+        for a, b in zip(together[run], alone):
+            assert a.center == pytest.approx(b.center, rel=1e-12)
+    batched = {r.run_a: r.rand_index for r in K.rand_indices(points, together, [(0, 1)]).collect()}
+    single = K.rand_index(K.assign_clusters(points, together[0]), K.assign_clusters(points, together[1])).first().rand_index
+    assert batched[0] == pytest.approx(single)
