@@ -117,6 +117,31 @@ def seed_centroids(points: DataFrame, k: int, seed: int, id_col: str = "point_id
     return out.select(guarded.cast("int").alias("cluster_id"), id_col, "center")
 
 
+def seed_many(points: DataFrame, k: int, seeds, id_col: str = "point_id", features: str = "features") -> dict:
+    """:func:`seed_centroids` for several seeds in one pass: ``{seed: k centres}``.
+
+    Each point is ranked under every seed's hash order and a per-seed top-k
+    keeps the k first; the first j of them are also the seeds for any j < k.
+    """
+    seeds = list(seeds)
+    keyed = points.select(
+        id_col,
+        features,
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("seed"), F.xxhash64(F.col(id_col), F.lit(s)).alias("h")) for s in seeds])
+        ).alias("x"),
+    )
+    order = Window.partitionBy("x.seed").orderBy(F.col("x.h"), F.col(id_col))
+    top = keyed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    chosen = {s: [] for s in seeds}
+    for row in top.select(F.col("x.seed").alias("seed"), "rank", features).orderBy("seed", "rank").collect():
+        chosen[row.seed].append(Centre(int(row["rank"]) - 1, tuple(float(v) for v in row[features])))
+    short = [s for s in seeds if len(chosen[s]) < k]
+    if short:
+        raise ValueError(f"fewer than {k} points to seed from")
+    return chosen
+
+
 def first_points(points: DataFrame, k: int, id_col: str = "point_id", largest: bool = False) -> list[Centre]:
     """The points with the k smallest (or largest) ids as clusters 0..k-1, in ascending id."""
     order = F.col(id_col).desc() if largest else F.col(id_col).asc()

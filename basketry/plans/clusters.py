@@ -110,12 +110,14 @@ def kmeans_assignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rand index between runs started from the three smallest and the three largest ids."""
-    points, run_a = _run(spark, data_dir)
-    _, run_b = _run(spark, data_dir, largest=True)
-    a = K.assign_clusters(points, run_a.centres)
-    b = K.assign_clusters(points, run_b.centres)
-    return K.rand_index(a, b).select(F.lit(K_CLUSTERS).alias("k"), "rand_index")
+    """Rand index between runs started from the three smallest and the three largest ids.
+
+    Both runs advance together, one pass over the points per round.
+    """
+    points = _points(spark, data_dir)
+    inits = {0: K.first_points(points, K_CLUSTERS), 1: K.first_points(points, K_CLUSTERS, largest=True)}
+    finals = K.kmeans_many(points, inits, ROUNDS)
+    return K.rand_indices(points, finals, [(0, 1)]).select(F.lit(K_CLUSTERS).alias("k"), "rand_index")
 
 
 def kmeans_stability(
@@ -131,13 +133,8 @@ def kmeans_stability(
     """
     points = _points(spark, data_dir).persist()
     try:
-        inits = {}
-        for k in ks:
-            for seed in seeds:
-                chosen = K.seed_centroids(points, k, seed).select(
-                    "cluster_id", F.lit(0).cast("long").alias("n_points"), "center"
-                )
-                inits[(k, seed)] = K.collect_centres(chosen)
+        seeded = K.seed_many(points, max(ks), seeds)
+        inits = {(k, seed): seeded[seed][:k] for k in ks for seed in seeds}
         runs = {i: key for i, key in enumerate(sorted(inits))}
         finals = K.kmeans_many(points, {i: inits[key] for i, key in runs.items()}, rounds)
         pairs = [(a, b) for a in runs for b in runs if a < b and runs[a][0] == runs[b][0]]

@@ -133,3 +133,12 @@ def test_runs_side_by_side_equal_separate_runs(spark, sf_small):
     batched = {r.run_a: r.rand_index for r in K.rand_indices(points, together, [(0, 1)]).collect()}
     single = K.rand_index(K.assign_clusters(points, together[0]), K.assign_clusters(points, together[1])).first().rand_index
     assert batched[0] == pytest.approx(single)
+
+
+def test_seeding_many_matches_one_at_a_time(spark, sf_small):
+    points = CL._points(spark, sf_small)
+    many = K.seed_many(points, 3, [5, 6])
+    for seed in (5, 6):
+        one = [tuple(r.center) for r in K.seed_centroids(points, 3, seed).orderBy("cluster_id").collect()]
+        assert [c.center for c in many[seed]] == one
+        assert [c.cluster_id for c in many[seed]] == [0, 1, 2]
