@@ -98,7 +98,7 @@ def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_assignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines of the final assignment, one per point: ``<cluster_id>\t<x>,<y>``.
+    """Report lines of the final assignment, one per point: ``<cluster_id>\\t<x>,<y>``.
 
     Rows carry the cluster id and point id so the lines can be written grouped
     by cluster in a stable order (a range-partitioned sort, no single task).
