@@ -91,7 +91,6 @@ LOG_RECORDS = _schema(
     ("file_name", _S), ("line_no", _L), ("user_id", _L), ("item_id", _L), ("cat_id", _L), ("merchant_id", _L),
     ("brand_id", _L), ("time_stamp", _I), ("action_type", _I),
 )
-REJECTED = _schema(("file_name", _S), ("line_no", _L), ("line", _S))
 
 
 def stream_feed_ingest(
@@ -99,23 +98,30 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Append valid log lines of the delivered ``_log.csv`` files; quarantine the rest.
 
-    Each micro-batch writes its valid records to ``out_dir/log`` and its invalid
-    lines (with file name and line number) to ``out_dir/rejected``, both in the
-    batch's own folder, so a replayed batch neither loses nor repeats a line.
+    Two stateless queries over the same stream write with Spark's Parquet file
+    sink: typed records to ``out_dir/log`` and invalid lines (file name, line
+    number, line as stored) to ``out_dir/rejected``.  The sink's commit log makes
+    every append exactly-once, so any reader of those folders sees each line
+    once, across stops and restarts.
     """
     out_dir = out_dir or run_dir(spark, "stream_feed_ingest")
     lines = stream_table(spark, data_dir, "raw_feed", max_files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batches.write_batch(feed.parse_records(batch, feed.LOG_RECORD), f"{out_dir}/log", batch_id)
-            batches.write_batch(feed.rejected_lines(batch, [feed.LOG_RECORD]), f"{out_dir}/rejected", batch_id)
-        finally:
-            batch.unpersist()
-
-    batches.run_to_end(lines, handle, f"{out_dir}/checkpoint", mode="append")
-    return batches.read_batches(spark, f"{out_dir}/log", LOG_RECORDS).drop(batches.BATCH)
+    outputs = {
+        "log": feed.parse_records(lines, feed.LOG_RECORD),
+        "rejected": feed.rejected_lines(lines, [feed.LOG_RECORD]),
+    }
+    queries = [
+        frame.writeStream.format("parquet")
+        .option("path", f"{out_dir}/{name}")
+        .option("checkpointLocation", f"{out_dir}/checkpoint/{name}")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+        for name, frame in outputs.items()
+    ]
+    for query in queries:
+        query.awaitTermination()
+    return spark.read.schema(LOG_RECORDS).parquet(f"{out_dir}/log")
 
 
 CELLS = _schema(("row_key", _S), ("family", _S), ("qualifier", _S), ("value", _S), ("version", _L))

@@ -108,3 +108,18 @@ def test_table_stored_as_a_folder_streams_new_files(spark, sf_small, tmp_path, s
     got = S.stream_daily_action_counts(spark, str(data), out_dir=job)
     want = log.groupBy("time_stamp", "action_type").count().withColumnRenamed("count", "n")
     _same(got, want)
+
+
+def test_feed_ingest_replay_adds_nothing(spark, sf_small, delivery, scratch_dir):
+    _deliver(spark, sf_small, "raw_feed", delivery, 2)
+    job = f"{scratch_dir}/job"
+    first = _rows(S.stream_feed_ingest(spark, delivery, out_dir=job, max_files_per_trigger=1))
+    # forget the last committed batch of the record query, as if the job died before recording it
+    commits = sorted(glob.glob(f"{job}/checkpoint/log/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    again = _rows(S.stream_feed_ingest(spark, delivery, out_dir=job, max_files_per_trigger=1))
+    assert again == first
