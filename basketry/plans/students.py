@@ -37,6 +37,18 @@ def student_cell_versions(spark: SparkSession, data_dir: str, max_versions: int
     return C.put_cells(_stored(spark, data_dir), _updates(spark, data_dir), max_versions=max_versions)
 
 
+def student_contact_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored cells with the ``contact:email`` column added from the later writes.
+
+    Only the email writes are applied (a bulk put of one new column, versions
+    kept); every other cell stays as stored.
+    """
+    emails = _updates(spark, data_dir).where("family = 'contact' AND qualifier = 'email'")
+    return C.add_column(
+        C.latest_cells(_stored(spark, data_dir)), emails, "contact", "email", version="version"
+    )
+
+
 def scan_student_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student in row-key order with a qualifier->value map per family."""
     return C.scan_rows(_stored(spark, data_dir), FAMILIES)
@@ -68,6 +80,16 @@ SELECT row_key, family, qualifier, version, value FROM (
 WHERE vn <= 2
 """
 
+STUDENT_CONTACT_EMAILS_SQL = f"""
+SELECT row_key, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, source DESC, value DESC) AS rn
+  FROM (SELECT row_key, family, qualifier, value, version, 0 AS source FROM {_LATEST}
+        UNION ALL
+        SELECT row_key, family, qualifier, value, version, 1 AS source FROM cell_updates
+        WHERE family = 'contact' AND qualifier = 'email'))
+WHERE rn = 1
+"""
+
 SCAN_STUDENT_TABLE_SQL = f"""
 SELECT row_key,
        CASE WHEN count(*) FILTER (WHERE family = 'description') > 0

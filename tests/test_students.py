@@ -12,6 +12,7 @@ CASES = [
     (ST.student_cell_versions, ST.STUDENT_CELL_VERSIONS_SQL),
     (ST.scan_student_table, ST.SCAN_STUDENT_TABLE_SQL),
     (ST.select_cell_column, ST.SELECT_CELL_COLUMN_SQL),
+    (ST.student_contact_emails, ST.STUDENT_CONTACT_EMAILS_SQL),
 ]
 
 
