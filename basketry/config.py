@@ -2,8 +2,9 @@
 
 Jobs never write to machine-local scratch space.  Outputs, published tables and
 streaming checkpoints live under the shared folder the cluster names in
-``spark.checkpoint.dir``; when a deployment leaves that unset, the SQL warehouse
-folder (also shared storage on a cluster) is used instead.
+``spark.checkpoint.dir`` (or the checkpoint folder set on the SparkContext);
+when a deployment leaves both unset, the SQL warehouse folder (also shared
+storage on a cluster) is used instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,13 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    try:
+        context_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # sessions without a local SparkContext (e.g. remote clients)
+        context_dir = None
+    if context_dir:
+        return context_dir.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

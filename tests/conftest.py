@@ -30,9 +30,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="basketry-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-tests-"))
     yield session
 
 

@@ -6,17 +6,32 @@ from basketry.config import run_dir, shared_root
 
 
 def test_outputs_go_under_the_shared_folder(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    assert shared_root(spark) == root.rstrip("/")
+    root = shared_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == configured.rstrip("/")
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
-    assert a != b and a.startswith(f"{root.rstrip('/')}/basketry/job/")
+    assert a != b and a.startswith(f"{root}/basketry/job/")
 
 
-def test_warehouse_folder_when_no_checkpoint_folder_is_set(spark):
-    saved = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.unset("spark.checkpoint.dir")
-    try:
-        if spark.conf.get("spark.checkpoint.dir", None) is None:
-            assert shared_root(spark) == spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    finally:
-        spark.conf.set("spark.checkpoint.dir", saved)
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def getCheckpointDir(self):
+        return None
+
+
+class _Session:
+    """A stand-in session with no checkpoint folder configured."""
+
+    conf = _Conf({"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
+    sparkContext = _Context()
+
+
+def test_warehouse_folder_when_no_checkpoint_folder_is_set():
+    assert shared_root(_Session()) == "hdfs:///warehouse"
