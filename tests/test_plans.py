@@ -123,3 +123,18 @@ def test_pair_counts_shuffle_the_log_once(spark, sf_small):
         assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_seeding_many_runs_limits_each_seed_before_the_shuffle(spark, sf_small):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from basketry.plans import clusters
+
+    points = clusters._points(spark, sf_small)
+    keyed = points.select(
+        "point_id", F.explode(F.array(*[F.struct(F.lit(s).alias("seed"), F.xxhash64("point_id", F.lit(s)).alias("h")) for s in (1, 2)])).alias("x")
+    )
+    order = Window.partitionBy("x.seed").orderBy(F.col("x.h"), F.col("point_id"))
+    text = plan(keyed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 3))
+    assert "WindowGroupLimit" in text and "Partial" in text

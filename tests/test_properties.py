@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter, defaultdict
 
+import pytest
 import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -180,3 +181,34 @@ def test_batched_upserts_equal_one_merge(spark, stored, batches):
         applied = applied.unionByName(w)
     batched = C.put_cells(base, applied)
     assert sorted(map(tuple, batched.collect())) == sorted(map(tuple, one_merge.collect()))
+
+
+coords = st.integers(-3, 3)
+
+
+@SETTINGS
+@given(
+    pts=st.lists(st.tuples(coords, coords), min_size=1, max_size=30),
+    centres=st.lists(st.tuples(coords, coords), min_size=1, max_size=4),
+)
+def test_kmeans_round_equals_brute_force(spark, pts, centres):
+    from basketry.operators import clustering as K
+
+    def nearest(p):
+        dists = [((p[0] - c[0]) ** 2 + (p[1] - c[1]) ** 2, i) for i, c in enumerate(centres)]
+        return min(dists)
+
+    want_assign = {i: nearest(p) for i, p in enumerate(pts)}
+    groups = defaultdict(list)
+    for i, p in enumerate(pts):
+        groups[want_assign[i][1]].append(p)
+    want_centres = {c: (len(g), (sum(x for x, _ in g) / len(g), sum(y for _, y in g) / len(g))) for c, g in groups.items()}
+
+    df = spark.createDataFrame([(i, [float(x), float(y)]) for i, (x, y) in enumerate(pts)], "point_id long, features array<double>")
+    init = [K.Centre(i, (float(x), float(y))) for i, (x, y) in enumerate(centres)]
+    got = {r.point_id: (r.dist_sq, r.cluster_id) for r in K.assign_clusters(df, init).collect()}
+    assert got == {i: (float(d), c) for i, (d, c) in want_assign.items()}
+    run = K.kmeans(df, init, 1)
+    assert {c.cluster_id: (c.n_points, c.center) for c in run.centres} == {
+        c: (n, pytest.approx(xy)) for c, (n, xy) in want_centres.items()
+    }
