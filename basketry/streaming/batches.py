@@ -38,14 +38,56 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return rows.join(newest, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
+UPTO = "upto"
+
+
+def _snapshots(root: str) -> str:
+    return f"{root}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
+    """The newest compacted snapshot (its rows and the last batch it covers), if any."""
+    full = T.StructType(schema.fields + [T.StructField(UPTO, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
+    try:
+        snaps = spark.read.schema(full).option("basePath", _snapshots(root)).parquet(_snapshots(root))
+    except AnalysisException:
+        return None, None
+    newest = snaps.groupBy(UPTO).agg(F.max(ATTEMPT).alias(ATTEMPT)).orderBy(F.col(UPTO).desc()).first()
+    if newest is None:
+        return None, None
+    rows = snaps.where((F.col(UPTO) == newest[UPTO]) & (F.col(ATTEMPT) == newest[ATTEMPT]))
+    return rows.drop(ATTEMPT).withColumnRenamed(UPTO, BATCH), int(newest[UPTO])
+
+
 def latest_per_key(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """For update-mode outputs: the row of each key from the newest batch that emitted it."""
+    """For update-mode outputs: the row of each key from the newest batch that emitted it.
+
+    Reads the newest compacted snapshot plus only the batches written after it.
+    """
     values = [f.name for f in schema.fields if f.name not in keys]
     rows = read_batches(spark, root, schema)
+    snapshot, upto = _newest_snapshot(spark, root, schema)
+    if snapshot is not None:
+        rows = rows.where(F.col(BATCH) > upto).unionByName(snapshot)
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
     return newest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> None:
+    """Write the current result once as a snapshot covering every batch so far.
+
+    Later reads start from it, so reading stays proportional to the result plus
+    the batches since, however long the stream runs.  Nothing is removed.
+    """
+    last = read_batches(spark, root, schema).agg(F.max(BATCH)).first()[0]
+    _, upto = _newest_snapshot(spark, root, schema)
+    if last is None or (upto is not None and last <= upto):
+        return
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    current = latest_per_key(spark, root, schema, keys)
+    current.write.mode("errorifexists").parquet(f"{_snapshots(root)}/{UPTO}={last}/{ATTEMPT}={attempt}")
+
+
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update") -> None:
     """Process everything available now in micro-batches, then stop.
 

@@ -43,8 +43,10 @@ def stream_daily_action_counts(
     """Running row counts per (day, action type) of the streamed action log."""
     out_dir = out_dir or run_dir(spark, "stream_daily_action_counts")
     schema = _schema(("time_stamp", _I), ("action_type", _I), ("n", _L))
-    _running_counts(stream_table(spark, data_dir, "user_log", max_files_per_trigger), ["time_stamp", "action_type"], out_dir, schema)
-    return batches.latest_per_key(spark, f"{out_dir}/results", schema, ["time_stamp", "action_type"])
+    keys = ["time_stamp", "action_type"]
+    _running_counts(stream_table(spark, data_dir, "user_log", max_files_per_trigger), keys, out_dir, schema)
+    batches.compact(spark, f"{out_dir}/results", schema, keys)
+    return batches.latest_per_key(spark, f"{out_dir}/results", schema, keys)
 
 
 def stream_word_counts(
@@ -55,6 +57,7 @@ def stream_word_counts(
     schema = _schema(("word", _S), ("n", _L))
     tokens = text.words(stream_table(spark, data_dir, "corpus_lines", max_files_per_trigger))
     _running_counts(tokens, ["word"], out_dir, schema)
+    batches.compact(spark, f"{out_dir}/results", schema, ["word"])
     return batches.latest_per_key(spark, f"{out_dir}/results", schema, ["word"])
 
 
@@ -84,6 +87,7 @@ def stream_sale_day_item_popularity(
         batches.write_batch(batch, f"{out_dir}/results", batch_id)
 
     batches.run_to_end(scored, handle, f"{out_dir}/checkpoint")
+    batches.compact(spark, f"{out_dir}/results", schema, ["item_id"])
     return batches.latest_per_key(spark, f"{out_dir}/results", schema, ["item_id"])
 
 

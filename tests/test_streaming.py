@@ -123,3 +123,20 @@ def test_feed_ingest_replay_adds_nothing(spark, sf_small, delivery, scratch_dir)
         os.remove(crc)
     again = _rows(S.stream_feed_ingest(spark, delivery, out_dir=job, max_files_per_trigger=1))
     assert again == first
+
+
+def test_compacted_snapshot_keeps_the_result(spark, sf_small, delivery, scratch_dir):
+    from basketry.streaming import batches
+
+    _deliver(spark, sf_small, "user_log", delivery, 3, 0, 1)
+    job = f"{scratch_dir}/job"
+    S.stream_daily_action_counts(spark, delivery, out_dir=job, max_files_per_trigger=1)
+    _deliver(spark, sf_small, "user_log", delivery, 3, 1, 3)
+    got = S.stream_daily_action_counts(spark, delivery, out_dir=job, max_files_per_trigger=1)
+    snapshots = spark.read.parquet(f"{job}/results_snapshots").select("upto").distinct().count()
+    assert snapshots == 2
+    want = spark.read.parquet(f"{sf_small}/user_log.parquet").groupBy("time_stamp", "action_type").count()
+    _same(got, want.withColumnRenamed("count", "n"))
+    # reading without any new batch gives the same rows
+    schema = got.schema
+    _same(batches.latest_per_key(spark, f"{job}/results", schema, ["time_stamp", "action_type"]), got)
