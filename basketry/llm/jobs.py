@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact_dedup, language, mixing, near_dedup, nearest, packing, personal_data, secret_scan
+from . import chat, exact_dedup, language, mixing, near_dedup, nearest, packing, personal_data, repeats, secret_scan
 from .tables import read_corpus_table
 
 
@@ -25,6 +25,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(read_corpus_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 100 or more bytes that stand earlier in the corpus."""
+    left = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), length=100)
+    n_removed = F.col("n_bytes") - F.octet_length("content")
+    return left.select("doc_id", "n_bytes", n_removed.cast("long").alias("n_removed"), "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the documents with the same text stays."""
     return exact_dedup.mark_copies(read_corpus_table(spark, data_dir, "documents"))
