@@ -25,8 +25,3 @@ def known_gender(col: str | Column = "gender") -> Column:
     """True when the gender is one of the valid codes 0 and 1 (NULL never matches)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c.isin(*VALID_GENDERS), F.lit(False))
-
-
-def valid_or_null(col: str, valid: Column) -> Column:
-    """The code when it is valid, NULL otherwise."""
-    return F.when(valid, F.col(col))

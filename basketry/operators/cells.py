@@ -19,10 +19,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.catalog import forget_external_table
+from ..sources.catalog import retire_table
 
 CELL = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = CELL + ["value", "version"]
+CELL_SCHEMA = "row_key string, qualifier string, value string, version bigint, family string"
 STORED, UPDATE = 0, 1
 
 
@@ -103,16 +104,35 @@ def publish_cells(spark: SparkSession, cells: DataFrame, table: str, location: s
     """Write cells partitioned by family to ``location`` and (re)point ``table`` at it.
 
     The table is external: replacing it re-points the name at the new files and
-    never deletes the files of an earlier publication.  The returned DataFrame
-    reads this publication's files, whatever the name points at later.
+    never deletes the files of an earlier publication.  A managed table of that
+    name is renamed first.  The returned DataFrame reads this publication's files,
+    whatever the name points at later.
     """
     cells.select(*CELL_COLUMNS).write.mode("errorifexists").partitionBy("family").parquet(location)
-    forget_external_table(spark, table)
-    spark.catalog.createTable(table, path=location, source="parquet")
+    retire_table(spark, table)
+    spark.sql(f"CREATE TABLE {table} ({CELL_SCHEMA}) USING parquet PARTITIONED BY (family) LOCATION '{location}'")
     spark.catalog.recoverPartitions(table)
-    return spark.read.parquet(location).select(*CELL_COLUMNS)
+    return spark.read.schema(CELL_SCHEMA).parquet(location).select(*CELL_COLUMNS)
 
 
-def drop_table(spark: SparkSession, table: str) -> None:
-    """Remove the table name; the published files stay where they are."""
-    forget_external_table(spark, table)
+def publish_live_view(spark: SparkSession, table: str, base: str, updates: str, after: int) -> None:
+    """Point the view ``table`` at the cells of ``base`` merged with every write under ``updates``.
+
+    Both hold cells with their ``source``; ``updates`` has a folder per batch, of
+    which those after number ``after`` are read.  Whoever reads the view sees the
+    batches written until then.
+    """
+    retire_table(spark, table)
+    columns = "row_key, family, qualifier, value, version, source"
+    spark.sql(f"""
+        CREATE VIEW {table} AS
+        SELECT row_key, family, qualifier, w.value, w.version
+        FROM (SELECT row_key, family, qualifier, max(struct(version, source, value)) AS w
+              FROM (SELECT {columns} FROM parquet.`{base}`
+                    UNION ALL SELECT {columns} FROM parquet.`{updates}` WHERE batch_id > {after})
+              GROUP BY row_key, family, qualifier)""")
+
+
+def merge_sources(candidates: DataFrame) -> DataFrame:
+    """The winning candidate per cell with its ``source``, so that later writes can still be weighed against it."""
+    return _winner(candidates, CELL, ["version", "source", "value"])

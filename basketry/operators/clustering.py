@@ -102,19 +102,15 @@ def seed_centroids(points: DataFrame, k: int, seed: int, id_col: str = "point_id
     """k distinct points chosen uniformly by a seeded hash of their id, as clusters 0..k-1.
 
     The choice depends only on the seed and the ids, not on partitioning or row
-    order; evaluating the result fails when there are fewer than k points.
+    order.  Fewer than k points are an error.
     """
     order = [F.xxhash64(F.col(id_col), F.lit(seed)), F.col(id_col)]
-    chosen = points.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.orderBy(*order)) - 1
-    enough = F.count(F.lit(1)).over(Window.partitionBy())
-    out = chosen.select(
-        rank.cast("int").alias("cluster_id"), F.col(id_col), F.col(features).alias("center"), enough.alias("__n")
-    )
-    guarded = F.when(F.col("__n") >= k, F.col("cluster_id")).otherwise(
-        F.raise_error(F.lit(f"fewer than {k} points to seed from"))
-    )
-    return out.select(guarded.cast("int").alias("cluster_id"), id_col, "center")
+    chosen = points.orderBy(*order).limit(k).select(id_col, F.col(features).alias("center"))
+    rows = chosen.collect()
+    if len(rows) < k:
+        raise ValueError(f"fewer than {k} points to seed from")
+    schema = T.StructType([T.StructField("cluster_id", T.IntegerType()), *chosen.schema.fields])
+    return points.sparkSession.createDataFrame([(i, *row) for i, row in enumerate(rows)], schema)
 
 
 def seed_many(points: DataFrame, k: int, seeds, id_col: str = "point_id", features: str = "features") -> dict:

@@ -3,13 +3,10 @@
 Every count uses all days and keeps repeated rows.  Action codes: 0 click,
 1 cart, 2 purchase, 3 favourite.
 
-Plan shape.  A semi-join first cuts the log down to the rows of the described
-pairs.  Those rows are aggregated per (user, merchant, category) and rolled up
-per (user, merchant) -- action counts and the number of distinct categories;
-user totals are a partial aggregate of the whole log per user.  The click fill means are
-scalar subqueries of the same plan.  Merchant measures (categories,
-competitors, buyer profile) are per-merchant aggregates with one row per
-merchant.  Only these reduced tables are joined to the pairs.
+Plan shape.  The log is read twice: once for the action counts per (user,
+merchant, category), once for the distinct (merchant, category, brand) rows.
+Pair counts, user totals, category counts and buyers are all derived from the
+first table, and raw log rows never meet the pairs.
 
 Definitions where a plain reading leaves room:
 
@@ -28,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import CART, CLICK, FAVOURITE, PURCHASE, known_age, known_gender
@@ -43,33 +40,43 @@ def _distinct_with_null(col: str):
     return F.count_distinct(F.col(col)) + F.max(F.col(col).isNull().cast("long"))
 
 
-def pair_activity(log: DataFrame) -> DataFrame:
-    """Per (user, merchant): clicks, carts, purchases, favourites and distinct categories.
+def log_activity(log: DataFrame) -> DataFrame:
+    """Per (user, merchant, category) of the log: clicks, carts, purchases and favourites.
 
-    Counted per (user, merchant, category) first, then rolled up; the number of
-    category groups is the distinct-category count (a NULL category is a group).
+    The one table from which pair, user, category and buyer measures are derived.
     """
     a = F.col("action_type")
-    per_category = log.groupBy("user_id", "merchant_id", "cat_id").agg(
+    return log.groupBy("user_id", "merchant_id", "cat_id").agg(
         F.count_if(a == CLICK).alias("clicks"),
         F.count_if(a == CART).alias("carts"),
         F.count_if(a == PURCHASE).alias("pur"),
         F.count_if(a == FAVOURITE).alias("favourites"),
     )
-    return per_category.groupBy("user_id", "merchant_id").agg(
+
+
+def pair_activity(activity: DataFrame) -> DataFrame:
+    """Per (user, merchant) of :func:`log_activity`: its four counts and the number of categories, NULL being one."""
+    return activity.groupBy("user_id", "merchant_id").agg(
         *[F.sum(c).alias(c) for c in ("clicks", "carts", "pur", "favourites")],
         F.count(F.lit(1)).alias("buy_cat"),
     )
 
 
-def user_totals(log: DataFrame) -> DataFrame:
-    """Per user, clicks, carts and favourites at all merchants (one partial aggregate)."""
-    a = F.col("action_type")
-    return log.groupBy("user_id").agg(
-        F.count_if(a == CLICK).alias("user_clicks"),
-        F.count_if(a == CART).alias("user_carts"),
-        F.count_if(a == FAVOURITE).alias("user_favourites"),
-    )
+def user_totals(activity: DataFrame) -> DataFrame:
+    """Per user, clicks, carts and favourites at all merchants."""
+    return activity.groupBy("user_id").agg(*[F.sum(c).alias(f"user_{c}") for c in ("clicks", "carts", "favourites")])
+
+
+def pair_action_counts(pairs: DataFrame, log: DataFrame, action: int) -> DataFrame:
+    """For every distinct pair, the log rows of one ``action``: ``n`` of the pair, ``n_user`` of its user anywhere.
+
+    Only that action is read, and it is counted per (user, merchant) before it meets the pairs.
+    """
+    keyed = pairs.select("user_id", "merchant_id").distinct()
+    counts = log.where(F.col("action_type") == action).groupBy("user_id", "merchant_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("user_id").agg(F.sum("n").alias("n_user"))
+    found = keyed.join(counts, ["user_id", "merchant_id"], "left").join(totals, "user_id", "left")
+    return found.select("user_id", "merchant_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n", "n_user")])
 
 
 def pair_categories(log: DataFrame, actions=None) -> DataFrame:
@@ -88,21 +95,17 @@ def merchant_assortment(log: DataFrame) -> DataFrame:
     return log.select("merchant_id", "cat_id", "brand_id").distinct()
 
 
-def branded_competitor_sums(log: DataFrame) -> DataFrame:
-    """Per merchant with a non-NULL brand, the sellers of each of its (category, brand), summed.
-
-    The seller count is a window over the distinct assortment partitioned by
-    (category, brand), so no separate count table is joined back.
-    """
-    branded = merchant_assortment(log.where(F.col("brand_id").isNotNull()))
-    sellers = F.count(F.lit(1)).over(Window.partitionBy("cat_id", "brand_id"))
-    return branded.withColumn("sellers", sellers).groupBy("merchant_id").agg(F.sum("sellers").alias("sum_com"))
+def branded_competitor_sums(assortment: DataFrame) -> DataFrame:
+    """Per merchant of :func:`merchant_assortment` with a brand, the sellers of each of its (category, brand), summed."""
+    branded = assortment.where(F.col("brand_id").isNotNull())
+    sellers = branded.groupBy("cat_id", "brand_id").agg(F.count(F.lit(1)).alias("sellers"))
+    return branded.join(sellers, ["cat_id", "brand_id"]).groupBy("merchant_id").agg(F.sum("sellers").alias("sum_com"))
 
 
 def merchant_competitors(log: DataFrame) -> DataFrame:
     """:func:`branded_competitor_sums` for every merchant of the log, 0 where nothing is branded."""
     merchants = log.select("merchant_id").distinct()
-    return merchants.join(branded_competitor_sums(log), "merchant_id", "left").select(
+    return merchants.join(branded_competitor_sums(merchant_assortment(log)), "merchant_id", "left").select(
         "merchant_id", F.coalesce(F.col("sum_com"), F.lit(0)).cast("long").alias("sum_com")
     )
 
@@ -112,14 +115,14 @@ def merchant_buyers(log: DataFrame) -> DataFrame:
     return log.where(F.col("action_type") == PURCHASE).select("merchant_id", "user_id").distinct()
 
 
-def merchant_profile(log: DataFrame, info: DataFrame) -> DataFrame:
-    """Mean valid age band and gender over the profile rows of each merchant's buyers."""
+def merchant_profile(buyers: DataFrame, info: DataFrame) -> DataFrame:
+    """Mean valid age band and gender over the profile rows of each merchant's distinct ``buyers``."""
     profiles = info.select(
         "user_id",
         F.when(known_age("age_range"), F.col("age_range")).alias("age"),
         F.when(known_gender("gender"), F.col("gender")).alias("sex"),
     )
-    joined = merchant_buyers(log).join(profiles, "user_id", "left")
+    joined = buyers.join(profiles, "user_id", "left")
     return joined.groupBy("merchant_id").agg(
         F.avg("age").alias("mean_age"), F.avg("sex").alias("mean_gender")
     )
@@ -133,68 +136,67 @@ class ClickMeans:
     user_clicks: Column
 
 
-def pair_counts(pairs: DataFrame, log: DataFrame) -> DataFrame:
-    """Action counts of every distinct pair of ``pairs`` and of its user at all merchants (0 if none).
-
-    For the pair counts the log is first cut down to the rows of the described
-    pairs with a semi-join: one shuffle by (user, merchant) -- or none when
-    Spark measures the pair keys small enough to broadcast -- after which both
-    aggregation levels run on that partitioning without another exchange.
-    User totals stay a plain per-user partial aggregate, which shrinks the log
-    to one row per user and task before it shuffles.
-    """
+def pair_counts(pairs: DataFrame, activity: DataFrame) -> DataFrame:
+    """Action counts of every distinct pair of ``pairs`` and of its user at all merchants (0 if none)."""
     keyed = pairs.select("user_id", "merchant_id").distinct()
-    activity = pair_activity(log.join(keyed, ["user_id", "merchant_id"], "left_semi"))
-    totals = user_totals(log)
-    out = keyed.join(activity, ["user_id", "merchant_id"], "left").join(totals, "user_id", "left")
+    own = pair_activity(activity.join(keyed, ["user_id", "merchant_id"], "left_semi"))
+    out = keyed.join(own, ["user_id", "merchant_id"], "left").join(user_totals(activity), "user_id", "left")
     counts = ["clicks", "carts", "pur", "favourites", "buy_cat", "user_clicks", "user_carts", "user_favourites"]
     return out.select("user_id", "merchant_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
-def click_means(pairs: DataFrame, log: DataFrame) -> ClickMeans:
-    """Means of the nonzero pair clicks and user clicks over ``pairs`` (0 if none).
+def click_means(counts: DataFrame, pair: str = "clicks", user: str = "user_clicks") -> ClickMeans:
+    """Means of the nonzero pair clicks and user clicks over the pairs of ``counts`` (0 if none).
 
     They are scalar subqueries of the plan that uses them: Spark computes them
     once at execution time, with no separate driver-side job.
     """
-    counts = pair_counts(pairs, log)
     means = counts.select(
         F.struct(
-            F.coalesce(F.avg(F.nullif(F.col("clicks"), F.lit(0))), F.lit(0.0)).alias("c1"),
-            F.coalesce(F.avg(F.nullif(F.col("user_clicks"), F.lit(0))), F.lit(0.0)).alias("c2"),
+            F.coalesce(F.avg(F.nullif(F.col(pair), F.lit(0))), F.lit(0.0)).alias("c1"),
+            F.coalesce(F.avg(F.nullif(F.col(user), F.lit(0))), F.lit(0.0)).alias("c2"),
         )
     ).scalar()
     return ClickMeans(means.getField("c1"), means.getField("c2"))
 
 
-def _share(part: str, whole: str):
+def click_share(means: ClickMeans, pair: str = "clicks", user: str = "user_clicks") -> Column:
+    """Pair clicks over user clicks, each replaced by its mean if zero."""
+    c1 = F.when(F.col(pair) == 0, means.pair_clicks).otherwise(F.col(pair).cast("double"))
+    c2 = F.when(F.col(user) == 0, means.user_clicks).otherwise(F.col(user).cast("double"))
+    return F.when(c2 != 0, c1 / c2).otherwise(F.lit(0.0))
+
+
+def share(part: str, whole: str):
     return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
 
 
-def pair_features(pairs: DataFrame, log: DataFrame, info: DataFrame, means: ClickMeans | None = None) -> DataFrame:
+def pair_features(
+    pairs: DataFrame, activity: DataFrame, assortment: DataFrame, info: DataFrame, means: ClickMeans | None = None
+) -> DataFrame:
     """The feature row of every distinct (user, merchant) of ``pairs``.
 
-    ``means`` fixes the click fill values (e.g. from training pairs); by default
-    they are computed over ``pairs`` themselves.
+    ``activity`` and ``assortment`` are :func:`log_activity` and
+    :func:`merchant_assortment` of the log.  ``means`` fixes the click fill values
+    (e.g. from training pairs); by default they are computed over ``pairs``.
     """
+    counts = pair_counts(pairs, activity)
     if means is None:
-        means = click_means(pairs, log)
-    counts = pair_counts(pairs, log)
-    c1 = F.when(F.col("clicks") == 0, means.pair_clicks).otherwise(F.col("clicks").cast("double"))
-    c2 = F.when(F.col("user_clicks") == 0, means.user_clicks).otherwise(F.col("user_clicks").cast("double"))
+        means = click_means(counts)
     shares = counts.select(
         "user_id",
         "merchant_id",
         "pur",
-        _share("carts", "user_carts").alias("per_cart"),
-        _share("favourites", "user_favourites").alias("per_collect"),
-        F.when(c2 != 0, c1 / c2).otherwise(F.lit(0.0)).alias("per_click"),
+        share("carts", "user_carts").alias("per_cart"),
+        share("favourites", "user_favourites").alias("per_collect"),
+        click_share(means).alias("per_click"),
         "buy_cat",
     )
+    buyers = activity.where(F.col("pur") > 0).select("merchant_id", "user_id").distinct()
     merchants = (
-        merchant_categories(log)
-        .join(branded_competitor_sums(log), "merchant_id", "full")
-        .join(merchant_profile(log, info), "merchant_id", "full")
+        merchant_categories(activity)
+        .join(branded_competitor_sums(assortment), "merchant_id", "full")
+        .join(merchant_profile(buyers, info), "merchant_id", "full")
     )
     out = shares.join(merchants, "merchant_id", "left")
     return out.select(
@@ -212,18 +214,6 @@ def pair_features(pairs: DataFrame, log: DataFrame, info: DataFrame, means: Clic
     )
 
 
-def attach_features(pairs: DataFrame, *tables: DataFrame) -> DataFrame:
-    """Left-join feature tables to ``pairs`` on the key columns they share with it.
-
-    Each table is keyed by user, merchant or both; pairs without a value get NULL.
-    """
-    out = pairs
-    for table in tables:
-        keys = [c for c in ("user_id", "merchant_id") if c in table.columns and c in out.columns]
-        out = out.join(table, keys, "left")
-    return out
-
-
 def join_labels(train_info: DataFrame, feature_all: DataFrame) -> DataFrame:
     """Inner join of labelled rows (with profiles) to pair features on (user, merchant)."""
     return train_info.join(feature_all, ["user_id", "merchant_id"], "inner")

@@ -72,11 +72,3 @@ def popularity(
 def key_popularity(log: DataFrame, key: str, day: int = SALE_DAY) -> DataFrame:
     """Popularity of every ``key`` on ``day`` over all log rows, profiles ignored."""
     return popularity(user_key_activity(log, key, day), key)
-
-
-def combine_scores(*tables: DataFrame, key: str, score: str = "score") -> DataFrame:
-    """Bag union of score tables, summed per key."""
-    union = tables[0].select(key, score)
-    for t in tables[1:]:
-        union = union.unionByName(t.select(key, score))
-    return union.groupBy(key).agg(F.sum(score).alias(score))

@@ -31,16 +31,6 @@ def attach_profile(df: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
-def filter_cohort(df: DataFrame, ages: Sequence[int] | None = None, genders: Sequence[int] | None = None) -> DataFrame:
-    """Rows whose age band is in ``ages`` and gender in ``genders`` (NULL never matches)."""
-    out = df
-    if ages is not None:
-        out = out.where(F.coalesce(F.col("age_range").isin(*ages), F.lit(False)))
-    if genders is not None:
-        out = out.where(F.coalesce(F.col("gender").isin(*genders), F.lit(False)))
-    return out
-
-
 def clean_labels(pairs: DataFrame) -> DataFrame:
     """Keep labelled pairs with label 0 or 1 and no NULL in any column."""
     return pairs.where(F.col("label").isin(0, 1)).na.drop()
@@ -51,11 +41,6 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.na.drop(subset=list(cols))
 
 
-def fill_constant(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
-    """Replace NULLs in numeric ``cols`` by ``value``."""
-    return df.na.fill(value, subset=list(cols))
-
-
 def fill_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace NULLs by the column mean, computing means as doubles (no truncation).
 
@@ -77,11 +62,6 @@ def validity_flags(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Project ``cols`` and deduplicate."""
-    return df.select(*cols).distinct()
-
-
 def null_profile(df: DataFrame) -> DataFrame:
     """Missing values per column: one aggregate pass, then unpivoted to rows."""
     counts = df.agg(

@@ -15,7 +15,7 @@ from ..config import run_dir
 from ..functions import formats
 from ..functions.codes import SALE_DAY, YOUNG_AGES, known_age
 from ..operators import demographics, popularity, profiles, ranking
-from ..sources.sinks import write_report
+from ..sources.sinks import stored, write_report
 from ..sources.tables import read_table
 
 
@@ -60,7 +60,7 @@ def ranked_popularity(
 
 
 def _publish(ranked: DataFrame, line, out_dir: str) -> DataFrame:
-    ranked = ranked.persist()
+    ranked = stored(ranked, "ranking")
     write_report(ranked.withColumn("line", line), out_dir, order_by="rank", single_file=True)
     return ranked
 

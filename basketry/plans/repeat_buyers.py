@@ -7,14 +7,17 @@ and 1 only and drops rows with any NULL.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import run_dir
+from ..functions.codes import CART, CLICK, FAVOURITE, PURCHASE
 from ..operators import features as FT
 from ..operators import profiles
-from ..sources.sinks import read_written_table, write_table
+from ..sources.sinks import read_written_table, stored, write_table
 from ..sources.tables import read_table
 
 _L, _I, _D = T.LongType(), T.IntegerType(), T.DoubleType()
@@ -93,30 +96,30 @@ def profile_validity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- single features ---------------------------------------------------------------------------
 
-def _counts(spark, d):
-    return FT.pair_counts(labelled_pairs(spark, d), _log(spark, d))
+def _counts(spark, d, action):
+    return FT.pair_action_counts(labelled_pairs(spark, d), _log(spark, d), action)
 
 
 def pair_purchase_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases of each labelled user at the paired merchant, all days."""
-    return _counts(spark, data_dir).select("user_id", "merchant_id", "pur")
+    return _counts(spark, data_dir, PURCHASE).select("user_id", "merchant_id", F.col("n").alias("pur"))
 
 
 def pair_cart_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair's share of the user's cart rows (0 when the user never carts)."""
-    c = _counts(spark, data_dir)
-    return c.select("user_id", "merchant_id", FT._share("carts", "user_carts").alias("per_cart"))
+    return _counts(spark, data_dir, CART).select("user_id", "merchant_id", FT.share("n", "n_user").alias("per_cart"))
 
 
 def pair_favourite_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair's share of the user's favourite rows (0 when the user never favourites)."""
-    c = _counts(spark, data_dir)
-    return c.select("user_id", "merchant_id", FT._share("favourites", "user_favourites").alias("per_collect"))
+    return _counts(spark, data_dir, FAVOURITE).select("user_id", "merchant_id", FT.share("n", "n_user").alias("per_collect"))
 
 
 def pair_click_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean-filled pair clicks over mean-filled user clicks."""
-    return build_pair_features_frame(spark, data_dir).select("user_id", "merchant_id", "per_click")
+    counts = _counts(spark, data_dir, CLICK)
+    means = FT.click_means(counts, "n", "n_user")
+    return counts.select("user_id", "merchant_id", FT.click_share(means, "n", "n_user").alias("per_click"))
 
 
 def pair_category_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,22 +149,37 @@ def merchant_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_buyer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean valid age band and gender over each merchant's distinct purchasers' profiles."""
-    return FT.merchant_profile(_log(spark, data_dir), _info(spark, data_dir))
+    return FT.merchant_profile(merchant_buyers(spark, data_dir), _info(spark, data_dir))
 
 
 def pair_profile_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed gap between each labelled row's codes and the merchant's buyer means (NULL if unknown)."""
     rows = _pairs_with_profiles(spark, data_dir)
-    means = FT.merchant_profile(_log(spark, data_dir), _info(spark, data_dir))
+    means = merchant_buyer_profile(spark, data_dir)
     out = FT.profile_distance(rows.join(means, "merchant_id", "left"))
     return out.select("user_id", "merchant_id", "age_range", "gender", "age_dis", "gender_dis")
 
 
 # ---- feature tables ----------------------------------------------------------------------------
 
-def build_pair_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class LogSummary:
+    """What the features need of the log, stored once: action counts and assortment (see ``operators.features``)."""
+
+    activity: DataFrame
+    assortment: DataFrame
+
+
+def summarise_log(spark: SparkSession, data_dir: str) -> LogSummary:
+    """Read the log twice and store both summaries."""
+    log = _log(spark, data_dir)
+    return LogSummary(stored(FT.log_activity(log), "log_activity"), stored(FT.merchant_assortment(log), "merchant_assortment"))
+
+
+def build_pair_features_frame(spark: SparkSession, data_dir: str, summary: LogSummary | None = None) -> DataFrame:
     """Feature row of every distinct cleaned labelled pair (not written)."""
-    return FT.pair_features(labelled_pairs(spark, data_dir), _log(spark, data_dir), _info(spark, data_dir))
+    summary = summary or summarise_log(spark, data_dir)
+    return FT.pair_features(labelled_pairs(spark, data_dir), summary.activity, summary.assortment, _info(spark, data_dir))
 
 
 def build_pair_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -171,13 +189,13 @@ def build_pair_features(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_written_table(spark, out_dir, PAIR_FEATURES)
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, summary: LogSummary | None = None) -> DataFrame:
     """Final training table: cleaned rows with profiles, pair features, signed distances.
 
     Rows with a NULL distance are dropped.  The last nine columns are the model inputs.
     """
     rows = _pairs_with_profiles(spark, data_dir)
-    feats = build_pair_features_frame(spark, data_dir)
+    feats = build_pair_features_frame(spark, data_dir, summary)
     joined = FT.profile_distance(FT.join_labels(rows, feats))
     kept = profiles.drop_incomplete(joined, ["age_dis", "gender_dis"])
     return kept.select("user_id", "merchant_id", "label", *FT.MODEL_INPUTS)
@@ -194,15 +212,15 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_written_table(spark, out_dir, FEATURE_TABLE)
 
 
-def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_feature_table(spark: SparkSession, data_dir: str, summary: LogSummary | None = None) -> DataFrame:
     """Model inputs of every pair to score, one row per matching profile, none dropped.
 
     Click fill values come from the training pairs; unknown distances become 0.
     """
-    log, info = _log(spark, data_dir), _info(spark, data_dir)
-    means = FT.click_means(labelled_pairs(spark, data_dir), log)
+    summary, info = summary or summarise_log(spark, data_dir), _info(spark, data_dir)
+    means = FT.click_means(FT.pair_counts(labelled_pairs(spark, data_dir), summary.activity))
     test = read_table(spark, data_dir, "test_pairs")
-    feats = FT.pair_features(test, log, info, means)
+    feats = FT.pair_features(test, summary.activity, summary.assortment, info, means)
     rows = profiles.attach_profile(test.select("user_id", "merchant_id"), info)
     joined = FT.profile_distance(rows.join(feats, ["user_id", "merchant_id"], "inner"), missing=0.0)
     return joined.select("user_id", "merchant_id", *FT.MODEL_INPUTS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import run_dir
 from ..functions import formats
 from ..operators import text
-from ..sources.sinks import write_report
+from ..sources.sinks import stored, write_report
 from ..sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def top_corpus_words(spark: SparkSession, data_dir: str, k: int = 100, out_dir:
 
     Report lines read ``<rank>\\tword:<word> times:<n>``.
     """
-    ranked = text.top_words(_corpus(spark, data_dir), _stop(spark, data_dir), k).persist()
+    ranked = stored(text.top_words(_corpus(spark, data_dir), _stop(spark, data_dir), k), "ranking")
     write_report(
         ranked.withColumn("line", formats.word_line()), out_dir or run_dir(spark, "top_corpus_words"), order_by="rank", single_file=True
     )

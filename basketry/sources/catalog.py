@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def forget_external_table(spark: SparkSession, table: str) -> None:
-    """Unregister ``table`` if it is an external table; its files are left alone.
+def retire_table(spark: SparkSession, table: str) -> None:
+    """Free the name ``table`` without losing data.
 
-    A managed table of that name is never dropped (dropping would delete its
-    data); that is an error for the caller to resolve.
+    Views and external tables are only names and are dropped; their files stay.  A
+    managed table owns its files, so it is renamed to ``<table>_replaced_<time>``.
     """
     if not spark.catalog.tableExists(table):
         return
-    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'").select("data_type").first()
-    if kind is None or kind[0].upper() != "EXTERNAL":
-        raise ValueError(f"{table} exists and is not an external table; refusing to replace it")
-    spark.sql(f"DROP TABLE {table}")
+    kind = spark.catalog.getTable(table).tableType
+    if kind in ("VIEW", "TEMPORARY"):
+        spark.sql(f"DROP VIEW {table}")
+    elif kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {table}")
+    else:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_replaced_{time.time_ns()}")
 
 
 def register_external_table(
@@ -29,6 +34,6 @@ def register_external_table(
     leaves the files alone.  ``options`` pass to the source (e.g. ``sep`` for CSV).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    forget_external_table(spark, f"{database}.{name}")
+    retire_table(spark, f"{database}.{name}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source=source, schema=schema, **options)
     return spark.table(f"{database}.{name}")

@@ -96,12 +96,11 @@ def parse_records(feed: DataFrame, record: RecordType, keep: Sequence[str] = ("f
 
 def rejected_lines(feed: DataFrame, records: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """Every line of a data file that is not a valid record of its file's type, as stored."""
-    out = None
+    bad = F.lit(False)
     for record in records:
         valid, _ = _typed_fields("line", record)
-        bad = route(feed, record).where(~valid).select("file_name", "line_no", "line")
-        out = bad if out is None else out.unionByName(bad)
-    return out
+        bad = bad | (F.col("file_name").endswith(record.suffix) & ~valid)
+    return feed.where(bad).select("file_name", "line_no", "line")
 
 
 def read_checked(feed_lines: DataFrame, record: RecordType) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import run_dir
+
 
 def write_table(df: DataFrame, path: str, sep: str = ",", single_file: bool = False, mode: str = "errorifexists") -> str:
     """Write ``df`` as headerless delimited text; NULLs become empty fields.
@@ -20,6 +22,18 @@ def write_table(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fa
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared storage and read it back.
+
+    Cuts the lineage: later steps read files that every executor sees, so the work
+    is done once and a lost executor costs only its own tasks.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_written_table(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read back a table written by :func:`write_table` with its schema."""
     return spark.read.schema(schema).option("header", "false").option("sep", sep).option("mode", "FAILFAST").csv(path)

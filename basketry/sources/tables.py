@@ -7,7 +7,6 @@ and push filters straight into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,26 +60,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of the Parquet files delivered for it.
 
-    A table stored as a folder (``<name>.parquet/part-*.parquet``) is streamed
-    from that folder: every new file landing there becomes input of a later
-    micro-batch.  A table stored as a single file is streamed from the data
-    folder with a file-name filter (``<name>*.parquet``), so further files named
-    after the table are picked up the same way.
+    These are ``<name>.parquet``, a file or a folder of files, and the later
+    deliveries ``<name>_part*.parquet`` beside it.  New files become input of later
+    micro-batches.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(data_dir, name)
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles() if _exists(spark, path, name) else []
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if files and not single_file:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
-
-
-def _exists(spark: SparkSession, path: str, name: str) -> bool:
-    try:
-        spark.read.schema(SCHEMAS[name]).parquet(path)
-    except AnalysisException:
-        return False
-    return True
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,_part*}}.parquet")

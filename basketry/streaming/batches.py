@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,32 @@ def _newest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> tu
     return rows.drop(ATTEMPT).withColumnRenamed(UPTO, BATCH), int(newest[UPTO])
 
 
+@dataclass(frozen=True)
+class Base:
+    """A compacted table and the last batch it covers."""
+
+    path: str
+    upto: int
+
+
+def write_base(df: DataFrame, root: str, upto: int) -> Base:
+    """Write ``df`` as the table that covers all batches up to ``upto``."""
+    path = f"{_snapshots(root)}/{UPTO}={upto}/{ATTEMPT}={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return Base(path, upto)
+
+
+def newest_base(spark: SparkSession, root: str) -> Base | None:
+    """The newest table written by :func:`write_base`, if any."""
+    keys = T.StructType([T.StructField(UPTO, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
+    try:
+        found = spark.read.schema(keys).parquet(_snapshots(root)).groupBy(UPTO).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    except AnalysisException:
+        return None
+    newest = found.orderBy(F.col(UPTO).desc()).first()
+    return newest and Base(f"{_snapshots(root)}/{UPTO}={newest[UPTO]}/{ATTEMPT}={newest[ATTEMPT]}", newest[UPTO])
+
+
 def latest_per_key(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """For update-mode outputs: the row of each key from the newest batch that emitted it.
 

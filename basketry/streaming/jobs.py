@@ -128,7 +128,7 @@ def stream_feed_ingest(
     return spark.read.schema(LOG_RECORDS).parquet(f"{out_dir}/log")
 
 
-CELLS = _schema(("row_key", _S), ("family", _S), ("qualifier", _S), ("value", _S), ("version", _L))
+WRITES = _schema(("row_key", _S), ("family", _S), ("qualifier", _S), ("value", _S), ("version", _L), ("source", _I))
 
 
 def stream_cell_upserts(
@@ -137,23 +137,32 @@ def stream_cell_upserts(
 ) -> DataFrame:
     """Upsert streamed cell writes into the student table; the newest version wins.
 
-    The stored cells form the base; each micro-batch keeps its winning write per
-    cell in its own folder.  Because the winner is a maximum over (version,
-    update-before-stored, value), merging base and batch folders in any order
-    gives the same table, a stale write never wins, and a replayed batch changes
-    nothing.  After the stream has caught up, the merged cells are published as
-    ``table``.
+    ``table`` becomes a view over the stored cells and the writes of every batch,
+    so each batch is visible as soon as it is written.  The winner is a maximum
+    over (version, update-before-stored, value): a stale write never wins, and a
+    replayed batch changes nothing.  After a run, the batches are merged into a new
+    base, and later reads start from it.
     """
     out_dir = out_dir or run_dir(spark, "stream_cell_upserts")
-    writes = stream_table(spark, data_dir, "cell_updates", max_files_per_trigger)
+    updates = f"{out_dir}/updates"
+    base = batches.newest_base(spark, updates)
+    if base is None:
+        stored = C.latest_cells(read_table(spark, data_dir, "student_cells")).withColumn("source", F.lit(C.STORED))
+        batches.write_batch(spark.createDataFrame([], WRITES).coalesce(1), updates, -1)
+        base = batches.write_base(stored, updates, -1)
+    C.publish_live_view(spark, table, base.path, updates, base.upto)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(C.newest_writes(batch), f"{out_dir}/updates", batch_id)
-
-    batches.run_to_end(writes, handle, f"{out_dir}/checkpoint", mode="append")
-    applied = batches.read_batches(spark, f"{out_dir}/updates", CELLS).drop(batches.BATCH)
-    merged = C.put_cells(C.latest_cells(read_table(spark, data_dir, "student_cells")), applied)
-    return C.publish_cells(spark, merged, table, run_dir(spark, "stream_cell_upserts_table"))
+        batches.write_batch(C.newest_writes(batch).withColumn("source", F.lit(C.UPDATE)), updates, batch_id)
+
+    batches.run_to_end(stream_table(spark, data_dir, "cell_updates", max_files_per_trigger), handle, f"{out_dir}/checkpoint", mode="append")
+    writes = batches.read_batches(spark, updates, WRITES).where(F.col(batches.BATCH) > base.upto)
+    last = writes.agg(F.max(batches.BATCH)).first()[0]
+    if last is not None:
+        merged = spark.read.schema(WRITES).parquet(base.path).unionByName(writes.drop(batches.BATCH))
+        base = batches.write_base(C.merge_sources(merged), updates, last)
+        C.publish_live_view(spark, table, base.path, updates, base.upto)
+    return spark.table(table).select(*C.CELL_COLUMNS)
 
 
 # Expected-result SQL (DuckDB dialect) for the final result once every row has arrived.

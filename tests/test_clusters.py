@@ -93,8 +93,10 @@ def test_seeding_is_reproducible_and_checks_size(spark, sf_mid):
     a = [tuple(r) for r in CL.seed_centroids(spark, sf_mid, 3, seed=1).orderBy("cluster_id").collect()]
     b = [tuple(r) for r in CL.seed_centroids(spark, sf_mid, 3, seed=1).orderBy("cluster_id").collect()]
     assert a == b and len({r[1] for r in a}) == 3 and [r[0] for r in a] == [0, 1, 2]
-    with pytest.raises(Exception):
-        K.seed_centroids(_points(spark, [(1, 1), (2, 2)]), 3, seed=1).collect()
+    few = _points(spark, [(1, 1), (2, 2)])
+    for points in (few, few.limit(0)):
+        with pytest.raises(ValueError):
+            K.seed_centroids(points, 3, seed=1).count()
 
 
 def test_seeded_run_partitions_every_point(spark, sf_mid):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from basketry.config import run_dir, shared_root
 
 
@@ -35,3 +37,17 @@ class _Session:
 
 def test_warehouse_folder_when_no_checkpoint_folder_is_set():
     assert shared_root(_Session()) == "hdfs:///warehouse"
+
+
+class _Cluster(_Session):
+    conf = _Conf({"spark.sql.warehouse.dir": "file:/srv/warehouse", "spark.master": "yarn"})
+
+
+class _OneMachine(_Session):
+    conf = _Conf({"spark.sql.warehouse.dir": "file:/srv/warehouse", "spark.master": "local[4]"})
+
+
+def test_local_warehouse_is_refused_on_a_cluster():
+    assert shared_root(_OneMachine()) == "file:/srv/warehouse"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(_Cluster())

@@ -66,3 +66,16 @@ def test_tuple_layout(spark):
 
     df = spark.createDataFrame([(123, 45)], "item_id long, popularity long")
     assert df.select(tuple_line().alias("l")).first().l == "(123,45)"
+
+
+def test_ranking_includes_rows_delivered_since_the_last_call(spark, sf_small, tmp_path):
+    import shutil
+
+    lake = tmp_path / "lake"
+    (lake / "user_log.parquet").mkdir(parents=True)
+    shutil.copy(f"{sf_small}/user_info.parquet", lake)
+    shutil.copy(f"{sf_small}/user_log.parquet", lake / "user_log.parquet" / "part-1.parquet")
+    before = {r.item_id: r.popularity for r in P.top_sale_day_items(spark, str(lake)).collect()}
+    shutil.copy(f"{sf_small}/user_log.parquet", lake / "user_log.parquet" / "part-2.parquet")
+    after = {r.item_id: r.popularity for r in P.top_sale_day_items(spark, str(lake)).collect()}
+    assert sum(after.values()) > sum(before.values())

@@ -59,8 +59,8 @@ def test_cart_share_hand_case(spark):
     # user 1 carts once at A (10) and three times at B (20); user 2 never carts
     log = _log(spark, [(1, 1, 1, 10, 1, 511, 1)] + [(1, 2, 1, 20, 1, 511, 1)] * 3 + [(2, 3, 1, 10, 1, 511, 0)])
     pairs = spark.createDataFrame([(1, 10), (2, 10)], "user_id long, merchant_id long")
-    c = FT.pair_counts(pairs, log)
-    got = {r.user_id: r.s for r in c.select("user_id", FT._share("carts", "user_carts").alias("s")).collect()}
+    c = FT.pair_counts(pairs, FT.log_activity(log))
+    got = {r.user_id: r.s for r in c.select("user_id", FT.share("carts", "user_carts").alias("s")).collect()}
     assert got == {1: 0.25, 2: 0.0}
 
 
@@ -69,7 +69,7 @@ def test_click_fill_hand_case(spark):
     log = _log(spark, [(1, 1, 1, 10, 1, 511, 0)] * 4 + [(2, 2, 1, 20, 1, 511, 0), (1, 1, 1, 10, 1, 511, 2), (2, 1, 1, 10, 1, 511, 2)])
     info = spark.createDataFrame([(1, 3, 0), (2, 4, 1)], "user_id long, age_range int, gender int")
     pairs = spark.createDataFrame([(1, 10), (2, 10)], "user_id long, merchant_id long")
-    got = {r.user_id: r.per_click for r in FT.pair_features(pairs, log, info).collect()}
+    got = {r.user_id: r.per_click for r in FT.pair_features(pairs, FT.log_activity(log), FT.merchant_assortment(log), info).collect()}
     assert got == {1: 1.0, 2: 4.0}
 
 
@@ -84,8 +84,15 @@ def test_buyer_profile_and_distance_hand_case(spark):
     # buyers with age codes 2 (three purchases), 4 and 0 at merchant 7
     log = _log(spark, [(1, 1, 1, 7, 1, 511, 2)] * 3 + [(2, 1, 1, 7, 1, 511, 2), (3, 1, 1, 7, 1, 511, 2)])
     info = spark.createDataFrame([(1, 2, 0), (2, 4, 1), (3, 0, 1)], "user_id long, age_range int, gender int")
-    prof = FT.merchant_profile(log, info).first()
+    profile = FT.merchant_profile(FT.merchant_buyers(log), info)
+    prof = profile.first()
     assert prof.mean_age == 3.0
     rows = info.withColumn("merchant_id", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(7).cast("long"))
-    dist = {r.user_id: r.age_dis for r in FT.profile_distance(rows.join(FT.merchant_profile(log, info), "merchant_id")).collect()}
+    dist = {r.user_id: r.age_dis for r in FT.profile_distance(rows.join(profile, "merchant_id")).collect()}
     assert dist == {1: -1.0, 2: 1.0, 3: None}
+
+
+def test_features_derive_from_the_stored_summaries(spark, sf_small):
+    summary = RB.summarise_log(spark, sf_small)
+    for frame in (RB.feature_table(spark, sf_small, summary), RB.scoring_feature_table(spark, sf_small, summary)):
+        assert not any("user_log.parquet" in f for f in frame.inputFiles())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pytest
 
@@ -140,3 +141,37 @@ def test_compacted_snapshot_keeps_the_result(spark, sf_small, delivery, scratch_
     # reading without any new batch gives the same rows
     schema = got.schema
     _same(batches.latest_per_key(spark, f"{job}/results", schema, ["time_stamp", "action_type"]), got)
+
+
+def test_neighbouring_files_are_not_part_of_the_table(spark, sf_small, delivery, scratch_dir):
+    os.symlink(f"{sf_small}/user_log.parquet", f"{delivery}/user_log.parquet")
+    os.symlink(f"{sf_small}/user_log.parquet", f"{delivery}/user_log_old.parquet")
+    got = S.stream_daily_action_counts(spark, delivery, out_dir=f"{scratch_dir}/job")
+    assert sum(r.n for r in got.collect()) == spark.read.parquet(f"{sf_small}/user_log.parquet").count()
+
+
+def test_each_batch_of_cell_writes_is_visible_at_once(spark, tmp_path, scratch_dir, monkeypatch):
+    from basketry.streaming import batches
+
+    schema = "row_key string, family string, qualifier string, value string, version long"
+    lake = str(tmp_path)
+    spark.createDataFrame([("r", "007", "q", "old", 1)], schema).write.parquet(f"{lake}/student_cells.parquet")
+    for i in (1, 2):
+        spark.createDataFrame([("r", "007", "q", f"new{i}", 1 + i)], schema).coalesce(1).write.parquet(f"{lake}/cell_updates_part{i}.parquet")
+    seen, write = [], batches.write_batch
+
+    def spy(df, root, batch_id):
+        write(df, root, batch_id)
+        if batch_id >= 0:
+            seen.append(spark.table("t_live").first().value)
+
+    monkeypatch.setattr(batches, "write_batch", spy)
+    job = f"{scratch_dir}/job"
+    first = S.stream_cell_upserts(spark, lake, out_dir=job, table="t_live", max_files_per_trigger=1)
+    assert len(seen) == 2 and seen[-1] == "new2" and [tuple(r) for r in first.collect()] == [("r", "007", "q", "new2", 3)]
+    # the next run starts from the merged cells and reads none of the earlier batches
+    again = S.stream_cell_upserts(spark, lake, out_dir=job, table="t_live")
+    assert [tuple(r) for r in again.collect()] == [("r", "007", "q", "new2", 3)]
+    assert re.search(r"PartitionFilters: \[isnotnull\(batch_id#\d+L?\), \(batch_id#\d+L? > 1\)\]", again._jdf.queryExecution().toString())
+    spark.sql("DROP VIEW t_live")
+

@@ -6,6 +6,7 @@ import pytest
 
 from basketry.operators import cells as C
 from basketry.plans import students as ST
+from basketry.sources.catalog import retire_table
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -33,7 +34,7 @@ def test_publish_and_replace(spark, sf_mid, scratch_dir):
     assert_matches_sql(merged, ST.MERGE_CELL_UPDATES_SQL, sf_mid)
     assert_matches_sql(spark.table("t_students").select(*C.CELL_COLUMNS), ST.MERGE_CELL_UPDATES_SQL, sf_mid)
     assert spark.read.parquet(f"{scratch_dir}/v1").count() == loaded.count()
-    C.drop_table(spark, "t_students")
+    retire_table(spark, "t_students")
     assert not spark.catalog.tableExists("t_students")
 
 
@@ -71,11 +72,20 @@ def test_scan_cells_orders_keys_and_versions(spark):
     assert [r.version for r in C.scan_cells(cells, all_versions=True).collect()] == [2, 1, 1]
 
 
-def test_managed_table_is_never_replaced(spark, scratch_dir):
-    spark.sql("DROP TABLE IF EXISTS t_managed")
+def test_managed_table_is_renamed_and_keeps_its_rows(spark, scratch_dir):
     spark.createDataFrame([(1,)], "x int").write.saveAsTable("t_managed")
-    cells = _cells(spark, [("r", "f", "q", "a", 1)])
-    with pytest.raises(ValueError):
-        C.publish_cells(spark, cells, "t_managed", f"{scratch_dir}/cells")
-    assert spark.table("t_managed").count() == 1
-    spark.sql("DROP TABLE t_managed")
+    cells = _cells(spark, [("r", "007", "q", "a", 1)])
+    published = C.publish_cells(spark, cells, "t_managed", f"{scratch_dir}/cells")
+    for frame in (published, spark.table("t_managed").select(*C.CELL_COLUMNS)):
+        assert [tuple(r) for r in frame.collect()] == [("r", "007", "q", "a", 1)]
+    (old,) = [t.name for t in spark.catalog.listTables() if t.name.startswith("t_managed_replaced_")]
+    assert spark.table(old).count() == 1
+    spark.sql(f"DROP TABLE {old}")
+    retire_table(spark, "t_managed")
+
+
+def test_view_of_the_same_name_is_replaced(spark, scratch_dir):
+    spark.sql("CREATE VIEW t_view AS SELECT 1 AS x")
+    C.publish_cells(spark, _cells(spark, [("r", "f", "q", "a", 1)]), "t_view", f"{scratch_dir}/cells")
+    assert spark.table("t_view").count() == 1 and "row_key" in spark.table("t_view").columns
+    retire_table(spark, "t_view")

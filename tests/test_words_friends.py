@@ -62,3 +62,15 @@ def test_hot_friend_split_across_grid_gives_every_pair_once(spark):
     assert rows == sorted(tuple(r) for r in plain.collect())
     assert len(rows) == 40 * 39 // 2 + 1
     assert len(set(rows)) == len(rows)
+
+
+def test_friend_list_lengths_hand_case(spark):
+    lines = spark.createDataFrame([("a, x y",), ("a, y",), ("b, x",), ("c,",), (" , x",)], "line string")
+    got = sorted(tuple(r) for r in graph.friend_list_lengths(graph.parse_friend_lists(lines)).collect())
+    # a lists x and y, b lists x, c nobody; a and b match once over x
+    assert got == [(0, 1, 0), (1, 1, 1), (2, 1, 1)]
+
+
+def test_friend_list_lengths_foretell_the_pairs(spark, sf_mid):
+    sizes = FR.friend_list_lengths(spark, sf_mid).collect()
+    assert sum(r.n_matches for r in sizes) == 2 * FR.friend_pairs(spark, sf_mid).count()
