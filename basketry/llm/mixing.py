@@ -20,22 +20,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..sources.sinks import stored
 
 #: Bins of the key range per source; a bin is what one task sorts.
 KEY_BINS = 1 << 16
 _MARKS = (string.punctuation + string.digits).encode()
 
 
-@F.arrow_udf("size long, quality double")
-def _measure(texts: pa.Array) -> pa.Array:
-    """Words of each text (runs of anything but ASCII blanks), and its share of bytes that are no ASCII mark or digit."""
-    sizes, shares = [], []
-    for text in texts:
-        content = text.as_py() or b""
-        sizes.append(len(content.split()))
-        shares.append(len(content.translate(None, _MARKS)) / len(content) if content else 1.0)
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(shares, pa.float64())], names=["size", "quality"])
+def _measures(text: str) -> F.Column:
+    """Words of each text (runs of anything but ASCII blanks) as ``size``; as ``quality``, its share of bytes that are no ASCII mark or digit."""
+
+    @F.arrow_udf("size long, quality double")
+    def measure(texts: pa.Array) -> pa.Array:
+        sizes, shares = [], []
+        for content in texts:
+            content = content.as_py() or b""
+            sizes.append(len(content.split()))
+            shares.append(len(content.translate(None, _MARKS)) / len(content) if content else 1.0)
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(shares, pa.float64())], names=["size", "quality"])
+
+    return measure(F.col(text).cast("binary"))
 
 
 def _measured(docs: DataFrame, seed: int, sharpness: float) -> DataFrame:
@@ -46,7 +50,7 @@ def _measured(docs: DataFrame, seed: int, sharpness: float) -> DataFrame:
     """
     uniform = (F.xxhash64(F.lit(seed), F.col("doc.doc_id")).bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
     weight = F.pow(F.greatest(F.col("m.quality"), F.lit(0.1)), F.lit(sharpness))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), _measure(F.col("text").cast("binary")).alias("m"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), _measures("text").alias("m"))
     return rows.select("doc", F.col("doc.source").alias("source"), F.col("m.size").alias("size"), (-F.log(uniform) / weight).alias("key"))
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..sources.sinks import stored
 
 _GRAM = 32
 #: Starts handled at once in a long text; positions in such a slice fit 24 bits.
@@ -27,7 +27,7 @@ _SLICE = 1 << 22
 #: Bytes of one index.
 _INDEX_BYTES = 3 << 20
 #: An anchor with more different spans than this has them cut into single windows, which are dealt by content.
-_LARGE_GROUP = 16_000
+LARGE_GROUP = 16_000
 
 
 def _gram_hashes(content: np.ndarray) -> np.ndarray:
@@ -139,7 +139,7 @@ def _span_rows(length: int):
     return task
 
 
-def _unlike_spans(length: int):
+def _unlike_spans(length: int, large_group: int):
     """Texts of the spans to compare; those of large groups window by window, keyed by content."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def _unlike_spans(length: int):
             for doc_id, content, spans in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 for span in spans:
                     start, n = span["start"], span["n_windows"]
-                    if span["unlike"] > _LARGE_GROUP:
+                    if span["unlike"] > large_group:
                         windows = [(s, content[s : s + length]) for s in range(start, start + n)]
                         rows += [(xxhash.xxh3_64_intdigest(w) - (1 << 63), doc_id, s, 1, w) for s, w in windows]
                     elif span["unlike"]:
@@ -191,7 +191,7 @@ def _index_task(length: int):
     return task
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, large_group: int = LARGE_GROUP) -> DataFrame:
     """Windows of ``length`` bytes that stand earlier in the corpus: ``doc_id`` and ``spans`` of ``start``, ``n_windows``.
 
     Earlier is a smaller ``doc_id``, or a smaller start in the same text.  Only
@@ -210,7 +210,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     unlike = by_doc.select(F.col("doc_id").alias("of"), F.filter("spans", lambda s: s["unlike"] > 0).alias("spans")).where(F.size("spans") > 0)
     compared = texts.join(unlike, F.col("doc_id") == F.col("of")).select("doc_id", "content", "spans")
-    pieces = compared.mapInArrow(_unlike_spans(length), "anchor long, doc_id long, start long, n_windows int, content binary")
+    pieces = compared.mapInArrow(_unlike_spans(length, large_group), "anchor long, doc_id long, start long, n_windows int, content binary")
     sorted_pieces = pieces.repartition("anchor").sortWithinPartitions("anchor")
     found = sorted_pieces.mapInArrow(_index_task(length), "doc_id long, start long, n_windows int")
     equal = by_doc.select("doc_id", F.explode(F.filter("spans", lambda s: s["unlike"] == 0)).alias("s")).select("doc_id", "s.start", "s.n_windows")
@@ -237,7 +237,7 @@ def _without(length: int):
     return without
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, large_group: int = LARGE_GROUP) -> DataFrame:
     """Every document without the bytes of passages that stand earlier in the corpus.
 
     A byte goes if a string of ``length`` bytes that covers it also starts earlier, in
@@ -246,7 +246,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     text counts as empty.  Rows without an id stay as they are, and exactly repeated
     rows are treated alike.
     """
-    spans = repeated_spans(docs, length).select(F.col("doc_id").alias("of"), "spans")
+    spans = repeated_spans(docs, length, large_group).select(F.col("doc_id").alias("of"), "spans")
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content")).join(spans, F.col("doc_id") == F.col("of"), "left")
     size = F.octet_length("content").cast("long").alias("n_bytes")

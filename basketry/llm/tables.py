@@ -1,10 +1,9 @@
-"""Typed access to the corpus tables, and stored intermediate results."""
+"""Typed access to the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import run_dir
 from ..sources.tables import table_path
 
 CORPUS_SCHEMAS = {
@@ -19,14 +18,3 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """Read one corpus table with its declared schema."""
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared storage and read it back.
-
-    Cuts the lineage: later steps read files that every executor sees, so a lost
-    executor costs only its own tasks.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm import exact_dedup, language, mixing, near_dedup, packing
-from basketry.llm.tables import read_corpus_table, stored
+from basketry.llm.tables import read_corpus_table
+from basketry.sources.sinks import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
