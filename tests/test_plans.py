@@ -108,21 +108,23 @@ def test_hot_user_join_is_split_by_adaptive_execution(spark):
                 spark.conf.set(k, v)
 
 
-def test_pair_counts_shuffle_the_log_once(spark, sf_small):
+def test_log_is_counted_before_its_only_shuffle(spark, sf_small):
     from basketry.operators import features as FT
-    from basketry.plans import repeat_buyers as RB
     from basketry.sources.tables import read_table
 
-    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        keyed = RB.labelled_pairs(spark, sf_small).select("user_id", "merchant_id").distinct()
-        log = read_table(spark, sf_small, "user_log")
-        text = plan(FT.pair_activity(log.join(keyed, ["user_id", "merchant_id"], "left_semi")))
-        # one exchange for the log rows, one for the pair keys; both aggregates reuse the join's partitioning
-        assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    text = plan(FT.log_activity(read_table(spark, sf_small, "user_log")))
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+    assert text.count("partial_") >= 4
+
+
+def test_single_features_read_only_their_action(spark, sf_small):
+    scans = [b for b in plan(repeat_buyers.pair_purchase_count(spark, sf_small)).split("\n\n") if "user_log.parquet" in b]
+    assert scans and all("EqualTo(action_type,2)" in b for b in scans)
+
+
+def test_rejected_lines_take_one_scan(spark, sf_small):
+    text = plan(feed.feed_rejected_lines(spark, sf_small))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
 
 
 def test_seeding_many_runs_limits_each_seed_before_the_shuffle(spark, sf_small):
