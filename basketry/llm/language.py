@@ -79,11 +79,12 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([pa.array([lang] * len(slots), pa.string()), pa.array(slots), pa.array(n[slots])], names=["lang", "slot", "n"])
 
 
-def train_language_model(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
+def train_language_model(labelled: DataFrame, texts_per_language: int = 1000) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without text or language teach nothing.
 
     The sample is bounded: of each language, the ``texts_per_language`` documents
-    whose hashed ids come first.  The model takes 512 KB per language.
+    whose hashed ids come first.  Up to 1000, Spark keeps only that many per task
+    before it shuffles.  The model takes 512 KB per language.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -118,7 +119,7 @@ def held_out() -> F.Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def identify_languages(docs: DataFrame, texts_per_language: int = 2000) -> DataFrame:
+def identify_languages(docs: DataFrame, texts_per_language: int = 1000) -> DataFrame:
     """Learn from the documents not held out and predict every one.
 
     Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score`` and ``languages``.
@@ -128,7 +129,7 @@ def identify_languages(docs: DataFrame, texts_per_language: int = 2000) -> DataF
     return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages")
 
 
-def drop_unidentified(docs: DataFrame, texts_per_language: int = 2000) -> DataFrame:
+def drop_unidentified(docs: DataFrame, texts_per_language: int = 1000) -> DataFrame:
     """``docs`` without the rows whose text has no language: null texts and those without letters."""
     model = train_language_model(docs.where(~held_out()), texts_per_language)
     return docs.where(identified("text", model)["lang"] != UNKNOWN)
