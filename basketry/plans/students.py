@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import run_dir
 from ..operators import cells as C
@@ -59,6 +60,19 @@ def select_cell_column(spark: SparkSession, data_dir: str, family: str = "home",
     return C.select_column(_stored(spark, data_dir), family, qualifier)
 
 
+def course_scores_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students with a score and their mean score, per home province (null if unknown) and course.
+
+    Works on the current cells, later writes included.  A score is a value of ASCII
+    digits only; blanks around values don't count.
+    """
+    cells = C.put_cells(_stored(spark, data_dir), _updates(spark, data_dir)).withColumn("value", F.trim("value"))
+    homes = cells.where("family = 'home' AND qualifier = 'province' AND value <> ''").select("row_key", F.col("value").alias("province"))
+    scores = cells.where((F.col("family") == "courses") & F.col("value").rlike("^[0-9]+\\z"))
+    grouped = scores.join(homes, "row_key", "left").groupBy("province", F.col("qualifier").alias("course"))
+    return grouped.agg(F.count(F.lit(1)).alias("n_students"), F.avg(F.col("value").cast("double")).alias("mean_score"))
+
+
 _LATEST = "(SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version FROM student_cells GROUP BY ALL)"
 
 LOAD_STUDENT_TABLE_SQL = f"SELECT row_key, family, qualifier, value, version FROM {_LATEST}"
@@ -102,3 +116,12 @@ FROM {_LATEST} GROUP BY row_key ORDER BY row_key
 """
 
 SELECT_CELL_COLUMN_SQL = f"SELECT row_key, value FROM {_LATEST} WHERE family = 'home' AND qualifier = 'province'"
+
+COURSE_SCORES_BY_PROVINCE_SQL = f"""
+WITH cells AS (SELECT row_key, family, qualifier, trim(value, ' ') AS value FROM ({MERGE_CELL_UPDATES_SQL})),
+homes AS (SELECT row_key, value AS province FROM cells WHERE family = 'home' AND qualifier = 'province' AND value <> '')
+SELECT province, qualifier AS course, CAST(count(*) AS BIGINT) AS n_students, avg(CAST(value AS DOUBLE)) AS mean_score
+FROM cells LEFT JOIN homes USING (row_key)
+WHERE family = 'courses' AND regexp_full_match(value, '[0-9]+')
+GROUP BY province, qualifier
+"""

@@ -14,6 +14,7 @@ CASES = [
     (ST.scan_student_table, ST.SCAN_STUDENT_TABLE_SQL),
     (ST.select_cell_column, ST.SELECT_CELL_COLUMN_SQL),
     (ST.student_contact_emails, ST.STUDENT_CONTACT_EMAILS_SQL),
+    (ST.course_scores_by_province, ST.COURSE_SCORES_BY_PROVINCE_SQL),
 ]
 
 
