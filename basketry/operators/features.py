@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import CART, CLICK, FAVOURITE, PURCHASE, known_age, known_gender
+from ..sources.sinks import stored
+from .running import running_sums
 
 FEATURES = ["pur", "per_cart", "per_collect", "per_click", "mer_cat", "buy_cat", "sum_com"]
 MODEL_INPUTS = FEATURES + ["age_dis", "gender_dis"]
@@ -233,3 +235,26 @@ def profile_distance(df: DataFrame, missing=None) -> DataFrame:
             "gender_dis": F.when(gender_ok, F.col("gender") - F.col("mean_gender")).otherwise(fill),
         }
     )
+
+
+def feature_shift(train: DataFrame, test: DataFrame, job: str = "feature_values") -> DataFrame:
+    """How far each model input is distributed alike in two tables: ``feature``, both means and ``max_gap``.
+
+    ``max_gap`` is the largest difference between the shares of rows up to any value
+    (the two-sample Kolmogorov-Smirnov statistic).  It is null, as is a side's mean, if
+    a side has no rows.
+    """
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        named = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in MODEL_INPUTS]))
+        return rows.select(named.alias("x")).select("x.*", *[F.lit(int(side == s)).cast("long").alias(s) for s in ("train", "test")])
+
+    counts = stored(values(train, "train").unionByName(values(test, "test")).groupBy("feature", "value").agg(F.sum("train").alias("train"), F.sum("test").alias("test")), job)
+    means = counts.groupBy("feature").agg(
+        *[F.sum(s).alias(f"n_{s}") for s in ("train", "test")],
+        *[F.try_divide(F.sum(F.col("value") * F.col(s)), F.sum(s)).alias(f"{s}_mean") for s in ("train", "test")],
+    )
+    reached = running_sums(counts, ["feature"], "value", ["train", "test"], f"{job}_ranges").join(means, "feature")
+    gap = F.abs(F.try_divide("train", "n_train") - F.try_divide("test", "n_test"))
+    gaps = reached.groupBy("feature").agg(F.first("train_mean").alias("train_mean"), F.first("test_mean").alias("test_mean"), F.max(gap).alias("max_gap"))
+    every = train.sparkSession.createDataFrame([(c,) for c in MODEL_INPUTS], "feature string")
+    return every.join(gaps, "feature", "left").select("feature", "train_mean", "test_mean", "max_gap")
