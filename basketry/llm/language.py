@@ -15,9 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import stored
+
 UNKNOWN = "und"
 #: Trigrams are hashed to this many slots.
 _SLOTS = 1 << 16
+#: Hashed ids are counted in 2 to the power of this many blocks.
+_BLOCK_BITS = 12
 _OTHER = str.maketrans(dict.fromkeys(string.punctuation + string.digits + string.whitespace, " "))
 
 
@@ -83,12 +87,17 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 1000) ->
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without text or language teach nothing.
 
     The sample is bounded: of each language, the ``texts_per_language`` documents
-    whose hashed ids come first.  Up to 1000, Spark keeps only that many per task
-    before it shuffles.  The model takes 512 KB per language.
+    whose hashed ids come first.  Counts per block of hashes tell which blocks hold
+    them, so only those are sorted.  The model takes 512 KB per language.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    first = usable.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= texts_per_language)
+    hashed = F.xxhash64("doc_id")
+    ids = stored(usable.select("doc_id", "lang", hashed.alias("hash"), F.shiftright(hashed, 64 - _BLOCK_BITS).alias("block")), "labelled_ids")
+    blocks = ids.groupBy("lang", "block").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("block")) - F.col("n")
+    needed = blocks.withColumn("before", before).where(F.col("before") < texts_per_language).select("lang", "block")
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    first = ids.join(needed, ["lang", "block"], "left_semi").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= texts_per_language)
     sample = usable.select("doc_id", "lang", "text").join(F.broadcast(first.select("doc_id").distinct()), "doc_id", "left_semi")
     counted = sample.select("lang", "text").mapInArrow(_count_trigrams, "lang string, slot long, n long")
     found = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()

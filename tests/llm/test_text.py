@@ -8,7 +8,9 @@ import hashlib
 import random
 import zlib
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import chat, language, personal_data, secret_scan
 from tests.llm.rows import documents, odd_rows
@@ -139,3 +141,15 @@ def test_conversations_survive_the_round_trip(spark):
         assert (row.loss_chars, row.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
     assert {c: r.bad_turns for c, r in got.items()} == {1: 0, 2: 2, 3: 3, 4: 0, None: 0}
     assert chat.format_conversations(messages.limit(0)).count() == 0
+
+
+def test_language_sample_is_the_first_documents_by_hashed_id(spark):
+    # made-up words: each document's own word tells which were learned from
+    rows = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'aa', 'bb') AS lang", "translate(lpad(id, 4, '0'), '0123456789', 'abcdefghij') AS text")
+    model = language.train_language_model(rows, texts_per_language=50)
+    want = []
+    for lang in ("aa", "bb"):
+        first = rows.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id")).limit(50).collect()
+        want.append(sum(np.bincount(language.trigrams(r.text), minlength=1 << 16) for r in first))
+    assert model.languages == ["aa", "bb"]
+    assert np.array_equal(model._likely, language.LanguageModel(["aa", "bb"], np.array(want, float))._likely)
