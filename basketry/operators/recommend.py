@@ -22,9 +22,9 @@ def numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
     return stored(running_sums(keys, [], key, [name], f"{name}_ranges").withColumn(name, F.col(name).cast("int")), name)
 
 
-def fit_interests(rows: DataFrame, seed: int, rank: int = 16) -> ALSModel:
+def fit_interests(rows: DataFrame, seed: int, rank: int = 8) -> ALSModel:
     """Factors of users and merchants; more purchases make an interest more certain, not larger."""
-    als = ALS(userCol="user", itemCol="merchant", ratingCol="n", implicitPrefs=True, alpha=10.0, rank=rank, regParam=0.1, maxIter=8, seed=seed)
+    als = ALS(userCol="user", itemCol="merchant", ratingCol="n", implicitPrefs=True, alpha=1.0, rank=rank, regParam=1.0, maxIter=8, seed=seed)
     return als.fit(rows.select("user", "merchant", F.col("n").cast("float").alias("n")))
 
 

@@ -77,7 +77,7 @@ def test_recommendations_are_new_complete_and_personal(spark, scratch_dir, tmp_p
             assert found[0].merchant_id % 2 == user % 2
     held = spark.read.parquet(f"{scratch_dir}/held_out").first()
     assert held.n_held_out > 0 and held.share > 0.5
-    assert recommend.ALSModel.load(f"{scratch_dir}/model").rank == 16
+    assert recommend.ALSModel.load(f"{scratch_dir}/model").rank == 8
 
 
 def test_no_purchases_give_no_recommendations(spark, tmp_path_factory, scratch_dir):
