@@ -11,12 +11,13 @@ where it stands first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stored
@@ -26,7 +27,7 @@ _GRAM = 32
 _SLICE = 1 << 22
 #: Bytes of one index.
 _INDEX_BYTES = 3 << 20
-#: An anchor with more different spans than this has them cut into single windows, which are dealt by content.
+#: An anchor with more different spans than this has them cut into single windows, which are compared by digest.
 LARGE_GROUP = 16_000
 
 
@@ -139,25 +140,37 @@ def _span_rows(length: int):
     return task
 
 
-def _unlike_spans(length: int, large_group: int):
-    """Texts of the spans to compare; those of large groups window by window, keyed by content."""
+def _unlike_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Texts of the spans to compare."""
+    for batch in batches:
+        rows = []
+        for doc_id, content, spans in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for span in spans:
+                start, n = span["start"], span["n_windows"]
+                rows.append((span["anchor"], doc_id, start, n, content[start : start + n + length - 1]))
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        if rows:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["anchor", "doc_id", "start", "n_windows", "content"])
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, content, spans in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                for span in spans:
-                    start, n = span["start"], span["n_windows"]
-                    if span["unlike"] > large_group:
-                        windows = [(s, content[s : s + length]) for s in range(start, start + n)]
-                        rows += [(xxhash.xxh3_64_intdigest(w) - (1 << 63), doc_id, s, 1, w) for s, w in windows]
-                    elif span["unlike"]:
-                        rows.append((span["anchor"], doc_id, start, n, content[start : start + n + length - 1]))
-            if rows:
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["anchor", "doc_id", "start", "n_windows", "content"])
 
-    return task
+def _single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the spans, with a 128-bit digest of its content."""
+    for batch in batches:
+        for doc_id, content, spans in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            starts = [s for span in spans for s in range(span["start"], span["start"] + span["n_windows"])]
+            digests = [xxhash.xxh3_128_digest(content[s : s + length]) for s in starts]
+            columns = [pa.array(digests, pa.binary()), pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts, pa.int64())]
+            yield pa.record_batch(columns, names=["window", "doc_id", "start"])
+
+
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """Those of ``window``, ``doc_id``, ``start`` that stand earlier too.
+
+    Equal windows are merged before they are dealt out, so a common one fills no task.
+    """
+    place = F.struct("doc_id", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"))
+    return windows.join(first, "window").where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("n_windows"))
 
 
 def _index_task(length: int):
@@ -208,11 +221,19 @@ def repeated_spans(docs: DataFrame, length: int = 100, large_group: int = LARGE_
     span = F.struct("anchor", "start", "n_windows", F.when(F.col("alike"), 0).otherwise(F.col("n_unlike")).alias("unlike"))
     by_doc = stored(marked.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "spans_by_document")
 
-    unlike = by_doc.select(F.col("doc_id").alias("of"), F.filter("spans", lambda s: s["unlike"] > 0).alias("spans")).where(F.size("spans") > 0)
-    compared = texts.join(unlike, F.col("doc_id") == F.col("of")).select("doc_id", "content", "spans")
-    pieces = compared.mapInArrow(_unlike_spans(length, large_group), "anchor long, doc_id long, start long, n_windows int, content binary")
+    def compared(wanted: Callable[[Column], Column]) -> DataFrame:
+        """Documents with the spans that are ``wanted``."""
+        chosen = by_doc.select(F.col("doc_id").alias("of"), F.filter("spans", wanted).alias("spans")).where(F.size("spans") > 0)
+        return texts.join(chosen, F.col("doc_id") == F.col("of")).select("doc_id", "content", "spans")
+
+    few = compared(lambda s: s["unlike"].between(1, large_group))
+    pieces = few.mapInArrow(partial(_unlike_spans, length=length), "anchor long, doc_id long, start long, n_windows int, content binary")
     sorted_pieces = pieces.repartition("anchor").sortWithinPartitions("anchor")
     found = sorted_pieces.mapInArrow(_index_task(length), "doc_id long, start long, n_windows int")
+    if not by_doc.where(F.exists("spans", lambda s: s["unlike"] > large_group)).isEmpty():
+        many = compared(lambda s: s["unlike"] > large_group)
+        windows = many.mapInArrow(partial(_single_windows, length=length), "window binary, doc_id long, start long")
+        found = found.unionByName(_later_windows(stored(windows, "single_windows")))
     equal = by_doc.select("doc_id", F.explode(F.filter("spans", lambda s: s["unlike"] == 0)).alias("s")).select("doc_id", "s.start", "s.n_windows")
     every = equal.unionByName(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows")).alias("spans"))
     return stored(every, "repeated_spans")

@@ -137,6 +137,23 @@ def test_large_groups_are_compared_window_by_window(spark):
     assert got == want
 
 
+def test_common_windows_of_large_groups_fill_no_index(spark, monkeypatch):
+    def refuse(length):
+        def task(batches):
+            for batch in batches:
+                assert not len(batch), "one row per document of a common window"
+                yield batch.select(["doc_id", "start", "n_windows"])
+
+        return task
+
+    monkeypatch.setattr(repeats, "_index_task", refuse)
+    common = prose(70, 30)
+    rows = [(i, f"{prose(100 + i, 20)} {common} {prose(200 + i, 20)}", "a") for i in range(40)]
+    want = _brute_repeats({i: t.encode() for i, t, _ in rows}, 100)
+    got = {r.doc_id: (bytes(r.content), r.n_spans) for r in repeats.remove_repeats(documents(spark, rows), large_group=0).collect()}
+    assert got == want and sum(n for _, n in got.values()) == 39
+
+
 def test_repeated_rows_and_rows_without_an_id_stay_whole(spark):
     text = prose(14, 60)
     got = repeats.remove_repeats(documents(spark, [(1, text, "a"), (1, text, "a"), (None, text, "a")])).collect()
