@@ -139,6 +139,11 @@ def identify_languages(docs: DataFrame, texts_per_language: int = 1000) -> DataF
 
 
 def drop_unidentified(docs: DataFrame, texts_per_language: int = 1000) -> DataFrame:
-    """``docs`` without the rows whose text has no language: null texts and those without letters."""
+    """``docs`` without the rows whose text has no language: null texts and those without letters.
+
+    This also holds if no document is labelled, so that there is no language to learn.
+    """
     model = train_language_model(docs.where(~held_out()), texts_per_language)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identified("text", model)["lang"] != UNKNOWN)

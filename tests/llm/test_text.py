@@ -53,6 +53,12 @@ def test_nothing_to_learn_from(spark):
     assert language.identify_languages(docs.limit(0)).count() == 0
 
 
+def test_unlabelled_documents_stay_if_they_have_letters(spark):
+    texts = {1: "kala mika", 2: None, 3: "12 !? 34", 4: "", 5: "7 é", 6: "文", 7: "🙂"}
+    docs = documents(spark, [(i, t, "a") for i, t in texts.items()])
+    assert {r.doc_id for r in language.drop_unidentified(docs).collect()} == {1, 5, 6}
+
+
 SECRET = "password = hunter2hunter2"
 
 
