@@ -33,6 +33,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}")
 #: The shortest secret fills 22 characters of base64, padding aside.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}={0,2}")
+#: Latin letters in UTF-16, of either byte order.
+_WIDE = re.compile(rb"(?:[^\0]\0){8,}")
 _UNPACKERS: dict[bytes, Callable[[], object]] = {
     b"\x1f\x8b": lambda: zlib.decompressobj(wbits=31),
     b"x\x01": zlib.decompressobj,
@@ -127,7 +129,11 @@ def _unpacked(content: bytes) -> bytes:
 
 
 def _decoded(run: str) -> str | None:
-    """The text in a base64 run, through any compression, or None if it holds no text."""
+    """What a base64 run holds, through any compression, or None if it can't be decoded.
+
+    Secrets are ASCII, so they show in any content: UTF-16 is narrowed, and bytes that
+    are not UTF-8 are read as Latin-1.
+    """
     digits = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         content = base64.b64decode(digits + "=" * (-len(digits) % 4))
@@ -135,11 +141,11 @@ def _decoded(run: str) -> str | None:
         return None
     while (inner := _unpacked(content)) is not content and hashlib.sha256(inner).digest() != hashlib.sha256(content).digest():
         content = inner
+    content = _WIDE.sub(lambda m: m[0][::2], content)
     try:
-        text = content.decode()
+        return content.decode()
     except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c.isspace() for c in text[:64]) else None
+        return content.decode("latin-1")
 
 
 def find_secrets(text: str) -> list[Span]:

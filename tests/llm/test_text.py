@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import random
+import tarfile
 import zlib
 
 import numpy as np
@@ -89,6 +91,25 @@ def test_secrets_under_layers_are_found_where_they_stand(hidden):
     assert secret_scan.redacted(text) == "ünder [SECRET] after"
 
 
+def _tar_gz(content: bytes) -> bytes:
+    out = io.BytesIO()
+    with tarfile.open(fileobj=out, mode="w:gz") as tar:
+        (info := tarfile.TarInfo("settings")).size = len(content)
+        tar.addfile(info, io.BytesIO(content))
+    return out.getvalue()
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        _tar_gz(SECRET.encode()), SECRET.encode("utf-16"), SECRET.encode("utf-16-le"), f"文 {SECRET}".encode("utf-16-be"), SECRET.encode("utf-8-sig"), f"caf\xe9 {SECRET}".encode("latin-1"),
+    ],
+)
+def test_secrets_in_content_that_is_no_plain_text(content):
+    hidden = _base64(content)
+    assert ("assign", 6, 6 + len(hidden)) in secret_scan.find_secrets(f"under {hidden} after")
+
+
 def test_plain_secrets_hand_cases():
     found = {text: list(secret_scan.plain_secrets(text)) for text in ("token=short", "token=api_key: abcdefghijklmnop", "AKIA" + "Z" * 13, "AKIA" + "Z" * 14, "0" * 16)}
     assert list(found.values()) == [[], [], [], [("access", 0, 18)], [("hex", 0, 16)]]
