@@ -33,6 +33,10 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}")
 #: The shortest secret fills 22 characters of base64, padding aside.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}={0,2}")
+#: Base64 over several lines.  A short last line ends with padding or with its line.
+_WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}(?=\r?\n)(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]{22,})*(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]{1,21}(?![A-Za-z0-9+/_-])(?==|[^\w\n]*(?:\n|\Z)))?={0,2}"
+)
 #: Latin letters in UTF-16, of either byte order.
 _WIDE = re.compile(rb"(?:[^\0]\0){8,}")
 _UNPACKERS: dict[bytes, Callable[[], object]] = {
@@ -128,13 +132,14 @@ def _unpacked(content: bytes) -> bytes:
     return content
 
 
-def _decoded(run: str) -> str | None:
-    """What a base64 run holds, through any compression, or None if it can't be decoded.
+def _decoded(run: str, skip: int) -> str | None:
+    """What a base64 run holds after ``skip`` characters, through any compression, or None if it can't be decoded.
 
     Secrets are ASCII, so they show in any content: UTF-16 is narrowed, and bytes that
     are not UTF-8 are read as Latin-1.
     """
-    digits = run.rstrip("=").replace("-", "+").replace("_", "/")
+    digits = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")[skip:]
+    digits = digits[: len(digits) - (len(digits) % 4 == 1)]  # a single last character holds no byte
     try:
         content = base64.b64decode(digits + "=" * (-len(digits) % 4))
     except binascii.Error:
@@ -157,9 +162,11 @@ def find_secrets(text: str) -> list[Span]:
         opened = []
         if ("%" in layer.text or "\\u" in layer.text) and (plain := _unescaped(layer)):
             opened.append(plain)
-        for m in _BASE64.finditer(layer.text):
-            if (inner := _decoded(m[0])) is not None:
-                opened.append(Layer(inner, [0], [(*layer.locate(m.start(), m.end()), False)]))
+        wrapped = (m for m in _WRAPPED.finditer(layer.text) if "\n" in m[0])
+        for m in (*_BASE64.finditer(layer.text), *wrapped):
+            for skip in range(4):  # other text, such as a path, may stand right before the encoded one
+                if (inner := _decoded(m[0], skip)) is not None:
+                    opened.append(Layer(inner, [0], [(*layer.locate(m.start(), m.end()), False)]))
         for new in opened:
             if not new.text or (key := (hashlib.sha256(new.text.encode("utf-8", "surrogatepass")).digest(), new.origin[0][:2])) in seen:
                 continue

@@ -110,6 +110,22 @@ def test_secrets_in_content_that_is_no_plain_text(content):
     assert ("assign", 6, 6 + len(hidden)) in secret_scan.find_secrets(f"under {hidden} after")
 
 
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_secrets_in_wrapped_base64(width, newline):
+    noise = random.Random(5).randbytes(300).hex(" ")
+    for content in (b"-" * (width * 3 // 4 - 9) + SECRET.encode(), gzip.compress(f"{noise} {SECRET}".encode())):
+        code = _base64(content)
+        hidden = newline.join(code[i : i + width] for i in range(0, len(code), width))
+        assert ("assign", 6, 6 + len(hidden)) in secret_scan.find_secrets(f"under {hidden}{newline}after that")
+
+
+def test_secrets_in_base64_after_a_path():
+    for path in ("v1/", "com/v1/", "a/", "ab/c/"):
+        text = f"see {path}{_base64(SECRET.encode())}"
+        assert secret_scan.find_secrets(text) == [("assign", 4, len(text))]
+
+
 def test_plain_secrets_hand_cases():
     found = {text: list(secret_scan.plain_secrets(text)) for text in ("token=short", "token=api_key: abcdefghijklmnop", "AKIA" + "Z" * 13, "AKIA" + "Z" * 14, "0" * 16)}
     assert list(found.values()) == [[], [], [], [("access", 0, 18)], [("hex", 0, 16)]]
