@@ -3,7 +3,7 @@
 Identifiers of known formats are the seeds.  The word before a seed is a lexical
 pattern for its kind.  Patterns and the identifier-like words they precede form a
 graph, on which trust spreads in rounds: a pattern is as good as the share of its
-instances that are trusted, an instance as good as its best pattern.  Words after
+instances that are trusted, an instance as good as the best other pattern before it.  Words after
 well-proven patterns are then reported too, such as a phone number without a prefix.
 
 All work is done by column expressions, joins and windows.
@@ -97,8 +97,13 @@ def _trusted_patterns(seeds: DataFrame, others: DataFrame, rounds: int, least_se
     patterns = stored(patterns, "identifier_patterns")
     trusted = patterns.withColumn("trust", F.col("n_seeds") / F.col("n_all"))
     for _ in range(rounds):
-        instances = edges.join(trusted, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("trust"))
-        gained = edges.join(instances, "value").groupBy("pattern", "kind").agg(F.sum("trust").alias("gained"))
+        scored = edges.join(trusted.select("pattern", "kind", "trust"), "pattern")
+        best = scored.groupBy("value", "kind").agg(F.max(F.struct("trust", "pattern")).alias("best"))
+        others_best = scored.join(best, ["value", "kind"]).where("pattern <> best.pattern").groupBy("value", "kind").agg(F.max("trust").alias("next_trust"))
+        instances = best.join(others_best, ["value", "kind"], "left")
+        # no pattern gains from the trust that it gave itself
+        from_others = F.when(F.col("pattern") == F.col("best.pattern"), F.coalesce("next_trust", F.lit(0.0))).otherwise(F.col("best.trust"))
+        gained = edges.join(instances, "value").groupBy("pattern", "kind").agg(F.sum(from_others).alias("gained"))
         trust = (F.col("n_seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n_all")
         trusted = stored(patterns.join(gained, ["pattern", "kind"], "left").withColumn("trust", trust).drop("gained"), "identifier_trust")
     best = trusted.where(F.col("trust") >= least_trust).groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("trust"))

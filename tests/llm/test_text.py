@@ -159,6 +159,12 @@ def test_contexts_discover_unseen_identifiers(spark):
     assert got[51] == got[52] == [] and len(got[0]) == 1
 
 
+def test_patterns_do_not_prove_themselves(spark):
+    rows = [(i, f"from 10.0.0.{i} on", "a") for i in range(10)] + [(100 + i, f"from {2000 + i} on", "a") for i in range(15)]
+    got = {r.doc_id: _spans(r, "found") for r in personal_data.find_identifiers(documents(spark, rows)).collect()}
+    assert all(len(got[i]) == 1 for i in range(10)) and not any(got[100 + i] for i in range(15))
+
+
 def test_odd_texts_have_no_identifiers(spark):
     got = personal_data.find_identifiers(documents(spark, odd_rows())).collect()
     assert len(got) == len(odd_rows()) and not any(r.found for r in got)
