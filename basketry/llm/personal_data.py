@@ -26,6 +26,8 @@ _FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "word": r"(?<![^\s])[^\s0-9@]*+[0-9@][^\s]*+",
+    # groups of digits with a blank between some of them
+    "number": r"""(?<![^\s])["'\[{<]*+(?=[0-9().-]++\x20\(?[0-9])\(?[0-9]++(?:\)?[\x20.-]?\(?[0-9]++(?![A-Za-z]))++""",
 }
 
 
@@ -122,7 +124,7 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, least_seeds: int = 3, lea
     """
     matches = _matches(docs)
     valid = _is_valid(F.col("kind"), F.col("value"))
-    spans = stored(matches.withColumn("known", F.coalesce(valid, F.lit(False))).where("known OR kind = 'word' OR kind IS NULL"), "identifier_spans")
+    spans = stored(matches.withColumn("known", F.coalesce(valid, F.lit(False))).where("known OR kind IN ('word', 'number') OR kind IS NULL"), "identifier_spans")
 
     # words that overlap an identifier of a known format are no candidates
     by_start, by_end = Window.partitionBy("row").orderBy("start", F.desc("known")), Window.partitionBy("row").orderBy(F.desc("end"), F.desc("known"))
@@ -130,7 +132,7 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, least_seeds: int = 3, lea
     met = F.coalesce(F.min(F.when(F.col("known"), F.col("start"))).over(by_end), F.lit(1 << 62)) < F.col("end")
     rest = spans.withColumn("reached", reached).withColumn("met", met).where("NOT known AND NOT (reached AND met) AND value IS NOT NULL AND pattern <> ''")
     # the identifier proper, without quotes, brackets and punctuation around it
-    opened = F.ltrim("value", F.lit("\"'([{<"))
+    opened = F.when(F.col("kind") == "number", F.ltrim("value", F.lit("\"'[{<"))).otherwise(F.ltrim("value", F.lit("\"'([{<")))
     bare = F.rtrim(opened, F.lit("\"')]}>.,;:!?"))
     start = F.col("start") + F.length("value") - F.length(opened)
     like = (F.length(_digits(bare)) >= 4) | F.contains(bare, F.lit("@"))

@@ -159,6 +159,13 @@ def test_contexts_discover_unseen_identifiers(spark):
     assert got[51] == got[52] == [] and len(got[0]) == 1
 
 
+def test_contexts_discover_numbers_with_blanks(spark):
+    rows = [(i, f"call +1 555 010 01{i:02d} today", "a") for i in range(20)]
+    rows += [(50, "call 555 010 0199", "a"), (51, "call (555) 010-0199 now", "a"), (52, 'call "555 010 0198", or', "a"), (53, "room 555 010 0199", "a")]
+    got = {r.doc_id: _spans(r, "found") for r in personal_data.find_identifiers(documents(spark, rows)).collect()}
+    assert [got[i] for i in (50, 51, 52, 53)] == [[("phone", 5, 17)], [("phone", 5, 19)], [("phone", 6, 18)], []]
+
+
 def test_patterns_do_not_prove_themselves(spark):
     rows = [(i, f"from 10.0.0.{i} on", "a") for i in range(10)] + [(100 + i, f"from {2000 + i} on", "a") for i in range(15)]
     got = {r.doc_id: _spans(r, "found") for r in personal_data.find_identifiers(documents(spark, rows)).collect()}
