@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact_dedup, language, mixing, near_dedup, nearest, packing, personal_data, repeats, secret_scan
+from . import chat, exact_dedup, language, mixing, near_dedup, nearest, packing, personal_data, repeats, secret_scan, shingle_join
 from .tables import read_corpus_table
 
 
@@ -20,6 +20,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every document under links between those that share 90% of their 3-word shingles."""
+    return shingle_join.similar_documents(read_corpus_table(spark, data_dir, "documents"), shingle=3, percent=90)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main language, its share, and all languages of every document."""
     return language.identify_languages(read_corpus_table(spark, data_dir, "documents"))
