@@ -59,16 +59,29 @@ def _prefix_rows(shingle: int, percent: int, counts: np.ndarray):
                 found = shingle_hashes(content.as_py(), shingle)
                 n = len(found)
                 kept = n - -(-percent * n // 100) + 1 if n else 0
-                order = np.lexsort((found, counts[found % np.uint64(_CELLS)]))[:kept]
+                # nine bits for the frequency, then the hash, so that tokens sort as the order says
+                rarity = (16 * np.log2(1.0 + counts[found % np.uint64(_CELLS)])).astype(np.uint64)
+                tokens = (rarity << np.uint64(54)) | (found >> np.uint64(10))
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                prefixes.append(found[order].view(np.int64))
+                prefixes.append(np.sort(tokens)[:kept].view(np.int64))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))]
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "prefix"])
 
     return task
 
 
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose prefixes don't differ too much already, up to where the first of them ends."""
+    left, right = (sets.select(F.col("id").alias(f"{side}_id"), F.col("size").alias(f"{side}_size"), F.col("prefix").alias(f"{side}_prefix")) for side in "ab")
+    both = pairs.join(left, F.col("a") == F.col("a_id")).join(right, F.col("b") == F.col("b_id"))
+    both = both.withColumn("end", F.least(F.element_at("a_prefix", -1), F.element_at("b_prefix", -1)))
+    seen = sum(F.size(F.filter(f"{side}_prefix", lambda token: token <= F.col("end"))) for side in "ab")
+    unlike = seen - 2 * F.size(F.array_intersect("a_prefix", "b_prefix"))
+    total = F.col("a_size") + F.col("b_size")
+    return both.where((100 + percent) * (total - unlike) >= 2 * percent * total).select("a", "b")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
 
@@ -87,8 +100,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
 def _unconnected_pairs(percent: int):
     """A task's work: pairs of sets in one bucket that may be similar and have different labels.
 
-    Rows come sorted by bucket and size, and only sets of at least ``percent`` of the
-    newest one's size are kept.
+    Rows come sorted by bucket and size.  Each is compared with the one before it, then
+    with the one before that, until the bucket ends or the sets become too small.
     """
     names = ("bucket", "id", "size", "at", "label", "part", "one_part")
 
@@ -96,43 +109,48 @@ def _unconnected_pairs(percent: int):
         held = np.zeros((len(names), 0), np.int64)
         for batch in batches:
             rows = np.concatenate([held, np.stack([batch.column(n).to_numpy() for n in names])], axis=1)
-            for i in range(held.shape[1], rows.shape[1]):
-                bucket, own, size, at, label, part, one_part = rows[:, i]
-                first = np.searchsorted(rows[0, :i], bucket)
-                near = rows[:, first + np.searchsorted(rows[2, first:i], -(-percent * size // 100)) : i]
-                common = np.minimum(size - at, near[2] - near[3])
+            bucket, own, size, at, label, part, one_part = rows
+            later, back = np.arange(held.shape[1], rows.shape[1]), 1
+            while len(later := later[later >= back]):
+                near = later - back
+                go_on = (bucket[near] == bucket[later]) & (100 * size[near] >= percent * size[later])
+                later, near = later[go_on], near[go_on]
+                common = np.minimum(size[later] - at[later], size[near] - at[near])
                 # where two parts meet, those of one part are left to the task that has it alone
-                fits = (near[4] != label) & ((100 + percent) * common >= percent * (size + near[2])) & ((near[5] != part) | (one_part == 1))
+                new = (label[near] != label[later]) & ((part[near] != part[later]) | (one_part[later] == 1))
+                fits = new & ((100 + percent) * common >= percent * (size[later] + size[near]))
                 if fits.any():
-                    yield pa.record_batch([pa.array(np.full(fits.sum(), own)), pa.array(near[1][fits])], names=["a", "b"])
-            last = rows[:, -1:]
-            held = rows[:, (rows[0] == last[0]) & (100 * rows[2] >= percent * last[2])] if rows.shape[1] else rows
+                    yield pa.record_batch([pa.array(own[later[fits]]), pa.array(own[near[fits]])], names=["a", "b"])
+                back += 1
+            held = rows[:, (bucket == bucket[-1]) & (100 * size >= percent * size[-1])] if rows.shape[1] else rows
 
     return task
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """Each prefix shingle of each set, with its place ``at`` in the set's order."""
-    return sets.select("*", F.posexplode("prefix").alias("at", "token")).drop("prefix").withColumn("at", F.col("at").cast("long"))
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """Each prefix shingle ``token`` that several sets have, with its place ``at`` in the order of each of them."""
+    postings = sets.select("id", "size", F.posexplode("prefix").alias("at", "token")).withColumn("at", F.col("at").cast("long"))
+    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("token").alias("of"))
+    return postings.join(stored(shared, "shared_shingles"), F.col("token") == F.col("of"), "left_semi")
 
 
-def _leader_pairs(sets: DataFrame, percent: int) -> DataFrame:
+def _leader_pairs(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of groups that share a prefix shingle with the leader ``b`` of those of about their size, and of members with their group's first."""
-    groups = stored(sets.groupBy("size", "prefix").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "prefix_groups")
-    members = sets.join(groups.where("n > 1").withColumnRenamed("id", "first_id"), ["size", "prefix"]).select(F.col("id").alias("a"), F.col("first_id").alias("b"))
+    sized = sets.select("id", "size", F.xxhash64("size", "prefix").alias("group"))
+    groups = stored(sized.groupBy("group").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("group").alias("of"), "first_id"), "prefix_groups")
+    members = stored(sized.join(groups, F.col("group") == F.col("of")).where("id != first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b")), "group_members")
     size_class = F.floor(F.ln("size") / (2 * math.log(100 / percent)))
-    postings = _postings(groups.drop("n")).withColumn("class", size_class)
+    firsts = postings.join(members, F.col("id") == F.col("a"), "left_anti").withColumn("class", size_class)
     # with few rare shingles of its own, a leader is close to the middle of its family
-    leader = F.min(F.struct("at", "id", "size")).alias("leader")
-    leaders = stored(postings.groupBy("token", "class").agg(leader, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "prefix_leaders")
+    leaders = stored(firsts.groupBy("token", "class").agg(F.min(F.struct("at", "id", "size")).alias("leader")), "prefix_leaders")
     common = F.least(F.col("size") - F.col("at"), F.col("leader.size") - F.col("leader.at"))
-    met = postings.join(leaders, ["token", "class"]).where((100 + percent) * common >= percent * (F.col("size") + F.col("leader.size")))
-    return met.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).unionByName(members).where("a != b").distinct()
+    met = firsts.join(leaders, ["token", "class"]).where((100 + percent) * common >= percent * (F.col("size") + F.col("leader.size")))
+    return met.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).where("a != b").unionByName(members).distinct()
 
 
-def _remaining_pairs(sets: DataFrame, percent: int, part_size: int) -> DataFrame:
-    """Every pair ``a``, ``b`` of ``sets`` with different ``label`` that may be similar enough."""
-    postings = _postings(sets)
+def _remaining_pairs(postings: DataFrame, labels: DataFrame, percent: int, part_size: int) -> DataFrame:
+    """Every pair ``a``, ``b`` of sets with different labels that may be similar enough."""
+    postings = postings.join(labels, F.col("id") == F.col("of"), "left").drop("of").withColumn("label", F.coalesce("label", "id"))
     shared = postings.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("n"))
     shared = stored(shared.where("least < most").select("token", F.ceil(F.col("n") / part_size).alias("parts")), "open_shingles")
     part, other = F.pmod(F.xxhash64("id"), "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
@@ -158,18 +176,23 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, part
         hashes = [shingle_hashes(c.as_py(), shingle) for c in batch.column(0)]
         return (np.concatenate([np.zeros(0, np.uint64), *hashes]) % np.uint64(_CELLS)).astype(np.int64)
 
-    counts = count_cells(texts.select("content"), cells, _CELLS, limit=(1 << 32) - 1)
+    counts = count_cells(texts.select("content"), cells, _CELLS, limit=(1 << 31) - 1)
     schema = "doc_id long, n_shingles long, digest binary, prefix array<long>"
     rows = stored(texts.mapInArrow(_prefix_rows(shingle, percent, counts), schema), "shingle_prefixes")
     named = rows.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest")
     sets = stored(named.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix")), "shingle_sets")
 
     # smaller sets are similar to none but their copies
-    comparable = sets.where((100 - percent) * F.col("size") >= percent).select("id", "size", "prefix")
-    links = stored(_similar(_leader_pairs(comparable, percent), texts, shingle, percent), "leader_links")
+    comparable = sets.where((100 - percent) * F.col("size") >= percent)
+    postings = stored(_shared_postings(comparable), "shared_postings")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = stored(_promising(stored(pairs, "met_pairs"), comparable, percent), "compared_pairs")
+        return stored(_similar(pairs, texts, shingle, percent), "shingle_links")
+
+    links = linked(_leader_pairs(comparable, postings, percent))
     labels = components(links, "shingle_classes").withColumnsRenamed({"a": "of", "b": "label"})
-    labelled = comparable.join(labels, F.col("id") == F.col("of"), "left").select("id", "size", "prefix", F.coalesce("label", "id").alias("label"))
-    further = stored(_similar(_remaining_pairs(stored(labelled, "labelled_sets"), percent, part_size), texts, shingle, percent), "further_links")
+    further = linked(_remaining_pairs(postings, labels, percent, part_size))
     if not further.isEmpty():
         labels = components(links.unionByName(further), "shingle_classes").withColumnsRenamed({"a": "of", "b": "label"})
     classes = sets.join(labels, F.col("id") == F.col("of"), "left").select(F.col("digest").alias("of"), F.coalesce("label", "id").alias("label"))
