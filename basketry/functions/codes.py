@@ -25,3 +25,9 @@ def known_gender(col: str | Column = "gender") -> Column:
     """True when the gender is one of the valid codes 0 and 1 (NULL never matches)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c.isin(*VALID_GENDERS), F.lit(False))
+
+
+def day_date(code: str) -> Column:
+    """The date of a yearless ``mmdd`` day code, in a leap year so that every code has one."""
+    day = F.col(code)
+    return F.make_date(F.lit(2000), F.floor(day / 100).cast("int"), day % 100)

@@ -56,6 +56,19 @@ def put_cells(stored: DataFrame, updates: DataFrame, max_versions: int = 1) -> D
     return kept.select(*CELL, "version", "value")
 
 
+def cell_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every cell that upserting ``updates`` adds or gives another value: ``change``, ``old_value``, ``new_value``.
+
+    One pass finds both winners of a cell, the stored one and the one after the upsert.
+    """
+    writes = stored.select(*CELL_COLUMNS, F.lit(STORED).alias("source")).unionByName(updates.select(*CELL_COLUMNS, F.lit(UPDATE).alias("source")))
+    order = F.struct("version", "source", "value")
+    both = writes.groupBy(*CELL).agg(F.max(F.when(F.col("source") == STORED, order)).alias("old"), F.max(order).alias("new"))
+    added = F.col("old").isNull()
+    changed = both.where(added | ~F.col("new.value").eqNullSafe(F.col("old.value")))
+    return changed.select(*CELL, F.when(added, "added").otherwise("changed").alias("change"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"))
+
+
 def scan_cells(cells: DataFrame, all_versions: bool = False) -> DataFrame:
     """Cells in key order (row, family, qualifier, newest version first); newest only by default."""
     out = cells.select(*CELL_COLUMNS) if all_versions else latest_cells(cells)

@@ -58,3 +58,17 @@ def age_share(log: DataFrame, info: DataFrame, day: int = SALE_DAY) -> DataFrame
     by_age = purchases_by_age(log, info, day)
     total = F.sum("n").over(Window.partitionBy())
     return by_age.withColumn("share", F.col("n") / total).orderBy("age_range")
+
+
+def purchases_cube(log: DataFrame, info: DataFrame, day: int = SALE_DAY) -> DataFrame:
+    """Purchase rows on ``day`` by age band, gender and category, with every subtotal.
+
+    Unknown age bands are 0 and unknown genders 2, so a null always means all values.
+    Purchases are counted per user and category before they meet the profiles, and all
+    subtotals come from the counts of the finest combinations.
+    """
+    bought = log.where((F.col("time_stamp") == day) & (F.col("action_type") == PURCHASE)).groupBy("user_id", "cat_id").agg(F.count(F.lit(1)).alias("n"))
+    age = F.when(known_age("age_range"), F.col("age_range")).otherwise(0).alias("age_range")
+    gender = F.when(known_gender("gender"), F.col("gender")).otherwise(2).alias("gender")
+    finest = bought.join(info, "user_id", "left").groupBy(age, gender, "cat_id").agg(F.sum("n").alias("n"))
+    return finest.cube("age_range", "gender", "cat_id").agg(F.sum("n").alias("n"))

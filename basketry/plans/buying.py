@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import run_dir
-from ..operators import baskets, recommend
+from ..operators import baskets, recommend, segments, sequences, trends
 from ..sources.sinks import stored
 from ..sources.tables import read_table
 
@@ -44,6 +44,32 @@ def recommend_merchants(spark: SparkSession, data_dir: str, seed: int = 42, out_
     return best.join(users, "user").join(merchants, "merchant").select("user_id", "rank", "merchant_id", "score")
 
 
+def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a merchant sold far more or less than in the four weeks before."""
+    return trends.sales_anomalies(read_table(spark, data_dir, "user_log"))
+
+
+def time_to_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long it takes until buyers return to a merchant, those still waiting included."""
+    return trends.return_curve(read_table(spark, data_dir, "user_log"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five segments of buyers by how recently, how often and how widely they buy.
+
+    The size and the mean figures of every segment are written to ``out_dir/segments``.
+    """
+    out_dir = out_dir or run_dir(spark, "customer_segments")
+    buyers = stored(segments.segment_buyers(segments.buyer_figures(read_table(spark, data_dir, "user_log"))), "buyers")
+    segments.describe_segments(buyers).write.parquet(f"{out_dir}/segments")
+    return buyers
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that at least 1% of the buyers bought one after another."""
+    return sequences.frequent_sequences(read_table(spark, data_dir, "user_log"), share=0.01)
+
+
 MERCHANT_RETENTION_SQL = """
 WITH bought AS (SELECT DISTINCT merchant_id, user_id, time_stamp // 100 AS month FROM user_log WHERE action_type = 2),
      firsts AS (SELECT merchant_id, user_id, min(month) AS first_month FROM bought GROUP BY ALL),
@@ -69,3 +95,23 @@ SELECT item_a, item_b, n_baskets, a.n AS n_a, b.n AS n_b,
        n_baskets * (SELECT count(*) FROM (SELECT DISTINCT user_id, time_stamp FROM bought)) / (a.n * b.n) AS lift
 FROM pairs JOIN items a ON a.item_id = item_a JOIN items b ON b.item_id = item_b
 """
+
+DAILY_SALES_ANOMALIES_SQL = """
+WITH days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS day FROM (SELECT make_date(2000, time_stamp // 100, time_stamp % 100) AS d FROM user_log)),
+     bought AS (SELECT merchant_id, make_date(2000, time_stamp // 100, time_stamp % 100) AS day, count(*) AS n FROM user_log WHERE action_type = 2 GROUP BY ALL),
+     filled AS (SELECT merchant_id, day, coalesce(n, 0) AS sales FROM (SELECT DISTINCT merchant_id FROM bought) CROSS JOIN days LEFT JOIN bought USING (merchant_id, day)),
+     framed AS (SELECT *, sum(sales) OVER w AS s, sum(sales * sales) OVER w AS q, count(*) OVER w AS c
+                FROM filled WINDOW w AS (PARTITION BY merchant_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT merchant_id, CAST(month(day) * 100 + day(day) AS INT) AS time_stamp, sales, s / 28 AS mean_before, sqrt(28 * q - s * s) / 28 AS sd_before
+FROM framed WHERE c = 28 AND (28 * sales - s) * (28 * sales - s) > 9 * (28 * q - s * s)
+"""
+
+TIME_TO_REPEAT_PURCHASE_SQL = """
+WITH bought AS (SELECT DISTINCT user_id, merchant_id, make_date(2000, time_stamp // 100, time_stamp % 100) AS day FROM user_log WHERE action_type = 2),
+     numbered AS (SELECT *, lead(day) OVER w AS next_day, row_number() OVER w AS i FROM bought WINDOW w AS (PARTITION BY user_id, merchant_id ORDER BY day)),
+     waits AS (SELECT coalesce(next_day, (SELECT max(make_date(2000, time_stamp // 100, time_stamp % 100)) FROM user_log)) - day AS days, next_day IS NOT NULL AS returned FROM numbered WHERE i = 1),
+     lengths AS (SELECT days, count(*) AS n, count(*) FILTER (WHERE returned) AS n_returned FROM waits GROUP BY days),
+     waiting AS (SELECT days, CAST(sum(n) OVER (ORDER BY days DESC) AS BIGINT) AS n_waiting, n_returned FROM lengths)
+SELECT CAST(days AS INT) AS days, n_waiting, n_returned, 1 - product(1 - n_returned / n_waiting) OVER (ORDER BY days) AS share_returned
+FROM waiting WHERE n_returned > 0
+"""

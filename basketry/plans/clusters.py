@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..config import run_dir
 from ..functions import formats
 from ..operators import clustering as K
+from ..operators import density
 from ..sources.points import parse_points as parse_point_lines
 from ..sources.tables import read_table
 
@@ -160,6 +161,12 @@ def kmeans_seeded_clusters(spark: SparkSession, data_dir: str, k: int = K_CLUSTE
 
 # ---- expected-result SQL (DuckDB dialect): three rounds unrolled ---------------------------------------
 
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of any shape: points with at least four neighbours within distance 1, and those beside them."""
+    return density.density_clusters(density.exact_points(read_table(spark, data_dir, "point_lines")))
+
+
 _PATTERN = r"[ \t]*(-?[0-9]+(\.[0-9]+)?)( *, *| +)(-?[0-9]+(\.[0-9]+)?)[ \t]*"
 _PTS = (
     f"pts AS (SELECT point_id, CAST(regexp_extract(line, '{_PATTERN}', 1) AS DOUBLE) AS x, "

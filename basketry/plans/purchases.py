@@ -137,6 +137,11 @@ def sale_day_age_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.age_share(_log(spark, data_dir), _info(spark, data_dir))
 
 
+def purchases_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale-day purchases by age band, gender and category with all subtotals."""
+    return demographics.purchases_cube(_log(spark, data_dir), _info(spark, data_dir))
+
+
 def merchant_scorecard(spark: SparkSession, data_dir: str, day: int = SALE_DAY) -> DataFrame:
     """One row per merchant: rows, sale-day popularity, distinct buyers, distinct categories.
 
@@ -272,3 +277,10 @@ SELECT merchant_id,
        CAST(count(DISTINCT cat_id) + max(CASE WHEN cat_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS mer_cat
 FROM user_log GROUP BY merchant_id
 """
+
+PURCHASES_CUBE_SQL = """
+SELECT CASE WHEN grouping(a) = 0 THEN a END AS age_range, CASE WHEN grouping(g) = 0 THEN g END AS gender, cat_id, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT CAST(CASE WHEN age_range BETWEEN 1 AND 8 THEN age_range ELSE 0 END AS INT) AS a, CAST(CASE WHEN gender IN (0, 1) THEN gender ELSE 2 END AS INT) AS g, cat_id
+      FROM user_log LEFT JOIN user_info USING (user_id) WHERE action_type = 2 AND time_stamp = 1111)
+GROUP BY CUBE (a, g, cat_id)
+"""

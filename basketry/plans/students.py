@@ -73,6 +73,11 @@ def course_scores_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.agg(F.count(F.lit(1)).alias("n_students"), F.avg(F.col("value").cast("double")).alias("mean_score"))
 
 
+def student_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that merging the later writes would add or change, with its old and new value."""
+    return C.cell_changes(_stored(spark, data_dir), _updates(spark, data_dir))
+
+
 _LATEST = "(SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version FROM student_cells GROUP BY ALL)"
 
 LOAD_STUDENT_TABLE_SQL = f"SELECT row_key, family, qualifier, value, version FROM {_LATEST}"
@@ -125,3 +130,11 @@ FROM cells LEFT JOIN homes USING (row_key)
 WHERE family = 'courses' AND regexp_full_match(value, '[0-9]+')
 GROUP BY province, qualifier
 """
+
+STUDENT_TABLE_CHANGES_SQL = """
+WITH old AS (SELECT row_key, family, qualifier, arg_max(value, version) AS old_value FROM student_cells GROUP BY ALL),
+     writes AS (SELECT *, 0 AS source FROM student_cells UNION ALL SELECT *, 1 FROM cell_updates),
+     new AS (SELECT row_key, family, qualifier, max({'version': version, 'source': source, 'value': value}).value AS new_value FROM writes GROUP BY ALL)
+SELECT row_key, family, qualifier, CASE WHEN old_value IS NULL THEN 'added' ELSE 'changed' END AS change, old_value, new_value
+FROM new LEFT JOIN old USING (row_key, family, qualifier) WHERE old_value IS DISTINCT FROM new_value
+"""

@@ -32,6 +32,12 @@ CELLS = _schema(
     ("row_key", _S), ("family", _S), ("qualifier", _S), ("value", _S), ("version", _L),
 )
 
+EVENTS = _schema(
+    ("event_id", _L), ("ts", T.TimestampNTZType()), ("user_id", _L), ("event_type", _S), ("value", T.DoubleType()), ("props", _S),
+)
+DOCUMENTS = _schema(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L))
+BENCHMARK = _schema(("item_id", _L), ("text", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "user_log": USER_LOG,
     "user_info": USER_INFO,
@@ -44,6 +50,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "point_lines": POINT_LINES,
     "student_cells": CELLS,
     "cell_updates": CELLS,
+    "events": EVENTS,
+    "documents": DOCUMENTS,
+    "benchmark": BENCHMARK,
 }
 
 

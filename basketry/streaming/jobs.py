@@ -9,14 +9,16 @@ No watermark is set: late rows always count towards their own key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import run_dir
 from ..functions.codes import CART, FAVOURITE, PURCHASE, SALE_DAY
+from ..operators import carts, text, visits
 from ..operators import cells as C
-from ..operators import text
 from ..sources import feed
 from ..sources.tables import read_table, stream_table
 from . import batches
@@ -165,7 +167,61 @@ def stream_cell_upserts(
     return spark.table(table).select(*C.CELL_COLUMNS)
 
 
+def _merged_summary(
+    spark: SparkSession, stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame], out_dir: str
+) -> DataFrame:
+    """Summarise each micro-batch, and merge all summaries after the run.
+
+    ``merge`` must give the same result in whatever order and groups it meets the
+    summaries, so late rows count like others.  What it returns is stored as the base of
+    the next run.  A batch that is replayed replaces its summary, or is already covered.
+    """
+    root = f"{out_dir}/summaries"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(summarise(batch), root, batch_id)
+
+    batches.run_to_end(stream, handle, f"{out_dir}/checkpoint", mode="append")
+    schema = summarise(spark.createDataFrame([], stream.schema)).schema
+    rows, base = batches.read_batches(spark, root, schema), batches.newest_base(spark, root)
+    if base:
+        rows = rows.where(F.col(batches.BATCH) > base.upto)
+    last = rows.agg(F.max(batches.BATCH)).first()[0]
+    if last is not None:
+        rows = rows.drop(batches.BATCH)
+        base = batches.write_base(merge(rows.unionByName(spark.read.schema(schema).parquet(base.path)) if base else rows), root, last)
+    return spark.read.schema(schema).parquet(base.path) if base else spark.createDataFrame([], schema)
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visits of every user while events stream in, with their events and purchases.
+
+    A late event extends its visit or joins two into one.
+    """
+    out_dir = out_dir or run_dir(spark, "stream_user_sessions")
+    events = stream_table(spark, data_dir, "events", max_files_per_trigger)
+    spans = _merged_summary(spark, events, lambda batch: visits.event_spans(batch, {"n_purchases": "purchase"}), visits.merge_spans, out_dir)
+    return visits.with_end(spans)
+
+
+def stream_abandoned_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Users who filled a cart at a merchant while the log streamed in, and bought nothing there within a week.
+
+    A purchase that arrives late withdraws the report of its cart.
+    """
+    out_dir = out_dir or run_dir(spark, "stream_abandoned_carts")
+    log = stream_table(spark, data_dir, "user_log", max_files_per_trigger)
+    return carts.abandoned(_merged_summary(spark, log, carts.cart_days, carts.merge_cart_days, out_dir))
+
+
 # Expected-result SQL (DuckDB dialect) for the final result once every row has arrived.
 STREAM_DAILY_ACTION_COUNTS_SQL = (
     "SELECT time_stamp, action_type, CAST(count(*) AS BIGINT) AS n FROM user_log GROUP BY time_stamp, action_type"
 )
+
+STREAM_ABANDONED_CARTS_SQL = """
+WITH days AS (SELECT DISTINCT user_id, merchant_id, action_type, time_stamp, make_date(2000, time_stamp // 100, time_stamp % 100) AS day FROM user_log)
+SELECT user_id, merchant_id, time_stamp AS cart_day FROM days c
+WHERE action_type = 1 AND day + 7 < (SELECT max(day) FROM days) AND NOT EXISTS (
+    SELECT 1 FROM days b WHERE b.action_type = 2 AND b.user_id = c.user_id AND b.merchant_id = c.merchant_id AND b.day BETWEEN c.day AND c.day + 7)
+"""
