@@ -50,7 +50,7 @@ def items_bought_together(log: DataFrame, bucket: int = 4096) -> DataFrame:
     bought = stored(bought, "baskets")
     n_baskets = bought.select("basket").distinct().count()
     pairs = member_pairs(bought, "basket", "item_id", bucket).groupBy("item_id_a", "item_id_b").agg(F.count(F.lit(1)).alias("n_baskets"))
-    items = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    items = stored(bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")), "item_baskets")
     of_a, of_b = (items.select(F.col("item_id").alias(f"item_id_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     lift = F.col("n_baskets") * F.lit(float(n_baskets)) / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.join(of_a, "item_id_a").join(of_b, "item_id_b").select(

@@ -100,7 +100,8 @@ def merchant_assortment(log: DataFrame) -> DataFrame:
 def branded_competitor_sums(assortment: DataFrame) -> DataFrame:
     """Per merchant of :func:`merchant_assortment` with a brand, the sellers of each of its (category, brand), summed."""
     branded = assortment.where(F.col("brand_id").isNotNull())
-    sellers = branded.groupBy("cat_id", "brand_id").agg(F.count(F.lit(1)).alias("sellers"))
+    # stored, so that Spark can split the join for a category and brand that very many merchants sell
+    sellers = stored(branded.groupBy("cat_id", "brand_id").agg(F.count(F.lit(1)).alias("sellers")), "brand_sellers")
     return branded.join(sellers, ["cat_id", "brand_id"]).groupBy("merchant_id").agg(F.sum("sellers").alias("sum_com"))
 
 
@@ -200,7 +201,7 @@ def pair_features(
         .join(branded_competitor_sums(assortment), "merchant_id", "full")
         .join(merchant_profile(buyers, info), "merchant_id", "full")
     )
-    out = shares.join(merchants, "merchant_id", "left")
+    out = shares.join(stored(merchants, "merchant_features"), "merchant_id", "left")
     return out.select(
         "user_id",
         "merchant_id",

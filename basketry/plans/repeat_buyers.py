@@ -155,7 +155,7 @@ def merchant_buyer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_profile_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed gap between each labelled row's codes and the merchant's buyer means (NULL if unknown)."""
     rows = _pairs_with_profiles(spark, data_dir)
-    means = merchant_buyer_profile(spark, data_dir)
+    means = stored(merchant_buyer_profile(spark, data_dir), "merchant_means")  # lets Spark split the pairs of a large merchant
     out = FT.profile_distance(rows.join(means, "merchant_id", "left"))
     return out.select("user_id", "merchant_id", "age_range", "gender", "age_dis", "gender_dis")
 

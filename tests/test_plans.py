@@ -7,7 +7,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketry.operators import components, features, graph
+from basketry.operators.profiles import enrich_log
 from basketry.plans import activity, feed, friends, purchases, repeat_buyers, students, words
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -67,12 +70,9 @@ def test_every_aggregate_is_partial_before_its_shuffle(spark, sf_small):
     assert text.count("partial_") >= 3
 
 
-def test_hot_user_join_is_split_by_adaptive_execution(spark):
-    from pyspark.sql import functions as F
-
-    from basketry.operators.profiles import enrich_log
-
-    # tiny thresholds stand in for a cluster where the profiles are too big to broadcast
+@pytest.fixture()
+def skewed_joins(spark):
+    """Tiny thresholds stand in for a cluster where both sides of a join are too big to broadcast."""
     confs = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -82,30 +82,59 @@ def test_hot_user_join_is_split_by_adaptive_execution(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     saved = {k: spark.conf.get(k, None) for k in confs}
-    try:
-        for k, v in confs.items():
+    for k, v in confs.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
             spark.conf.set(k, v)
-        ids = spark.range(30000)
-        # user 1 holds a third of all log rows
-        log = ids.select(
-            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500).cast("long").alias("user_id"),
-            F.col("id").alias("item_id"),
-            F.lit(1).cast("long").alias("cat_id"),
-            F.lit(1).cast("long").alias("merchant_id"),
-            F.lit(None).cast("long").alias("brand_id"),
-            F.lit(1111).alias("time_stamp"),
-            F.lit(2).alias("action_type"),
-        )
-        info = spark.range(500).select(F.col("id").alias("user_id"), F.lit(3).alias("age_range"), F.lit(1).alias("gender"))
-        joined = enrich_log(log, info)
-        assert len(joined.collect()) == 30000
-        assert "SortMergeJoin(skew=true)" in plan(joined)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+def _hot(spark, n: int, *columns: str):
+    """``n`` rows in which the key ``hot`` is 1 for a third of all, and spread over 500 values otherwise."""
+    rows = spark.range(n).select("id", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 500).cast("long").alias("hot"))
+    return rows.selectExpr(*columns)
+
+
+def _split(df) -> bool:
+    df.collect()
+    return "SortMergeJoin(skew=true" in plan(df)
+
+
+def test_hot_user_join_is_split_by_adaptive_execution(spark, skewed_joins):
+    log = _hot(spark, 30000, "hot AS user_id", "id AS item_id", "1L AS cat_id", "1L AS merchant_id", "NULL::bigint AS brand_id", "1111 AS time_stamp", "2 AS action_type")
+    info = spark.range(500).selectExpr("id AS user_id", "3 AS age_range", "1 AS gender")
+    joined = enrich_log(log, info)
+    assert len(joined.collect()) == 30000
+    assert "SortMergeJoin(skew=true)" in plan(joined)
+
+
+def test_popular_friend_is_split_before_the_count_is_known(spark, skewed_joins):
+    edges = _hot(spark, 3000, "cast(id AS string) AS person", "cast(hot AS string) AS friend")
+    assert _split(graph.member_pairs(edges, "friend", "person", bucket=100))
+    assert _split(graph.friend_list_lengths(edges.selectExpr("person", "array(friend) AS friends")))
+
+
+def test_common_brand_is_split(spark, skewed_joins):
+    sold = _hot(spark, 30000, "id AS merchant_id", "7L AS cat_id", "hot AS brand_id")
+    assert _split(features.branded_competitor_sums(sold))
+
+
+def test_pairs_of_a_large_merchant_are_split(spark, skewed_joins, tmp_path):
+    _hot(spark, 30000, "id AS user_id", "hot AS merchant_id", "1 AS label").write.parquet(f"{tmp_path}/train_pairs.parquet")
+    spark.range(30000).selectExpr("id AS user_id", "3 AS age_range", "1 AS gender").write.parquet(f"{tmp_path}/user_info.parquet")
+    log = spark.range(500).selectExpr("id AS user_id", "id AS item_id", "1L AS cat_id", "id AS merchant_id", "NULL::bigint AS brand_id", "1111 AS time_stamp", "2 AS action_type")
+    log.write.parquet(f"{tmp_path}/user_log.parquet")
+    assert _split(repeat_buyers.pair_profile_distance(spark, str(tmp_path)))
+
+
+def test_node_with_very_many_links_is_split(spark, skewed_joins):
+    links = _hot(spark, 30000, "id + 500 AS a", "hot AS b")
+    assert _split(components._large_star(links, "hot_links"))
+    assert _split(components._small_star(links.selectExpr("b AS a", "-a AS b"), "hot_links"))
+
 
 
 def test_log_is_counted_before_its_only_shuffle(spark, sf_small):
