@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..sources.sinks import stored
-from .links import components
 
 _BITS = 64
 _SEED = 42
@@ -197,8 +197,9 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -
     classes = stored(near_components(docs, shingle, max_distance), "near_classes")
     heads = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "fingerprint").count()
     heads = stored(heads.select(F.col("doc_id").alias("head_id"), F.col("fingerprint").alias("head_print"), "count"), "near_heads")
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row")
     if heads.where("head_id IS NULL OR count > 1").isEmpty():
-        return docs.join(heads, docs["doc_id"] == F.col("head_id"), "left_semi")
-    keyed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"), fingerprints("text", shingle).alias("_print"))
+        return docs.select(row).join(heads, F.col("_row.doc_id") == F.col("head_id"), "left_semi").select("_row.*")
+    keyed = docs.select(row, fingerprints("text", shingle).alias("_print"))
     found = keyed.join(heads, F.col("_row.doc_id").eqNullSafe(F.col("head_id")) & (F.col("_print") == F.col("head_print")))
     return found.dropDuplicates(["head_id", "head_print"]).select("_row.*")

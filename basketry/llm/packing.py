@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,19 +33,32 @@ class WordTokens(dict):
     The tokenizer drops white space and never merges across it, so a text's ids are
     those of its words in order.  Words repeat far more often than texts, and each
     is tokenized once.  ASCII letters are keyed in lower case, as the tokenizer
-    folds case.
+    folds case.  Only its special strings are told apart by case: texts are cut there
+    first, and the strings are keyed with a blank before them, which no word has.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._special = {b" " + t.content.encode(): i.to_bytes(4, "little") for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._cut = re.compile(b"(" + b"|".join(re.escape(s[1:]) for s in self._special) + b")") if self._special else None
+        # what is left of a text after that has none of them, but for other case
         self._tokenizer.encode_special_tokens = True
+        self.update(self._special)
+
+    def words(self, text: bytes) -> list[bytes]:
+        """The keys of a text's words and special strings, in order."""
+        if not self._cut or not self._cut.search(text):
+            return text.lower().split()
+        parts = self._cut.split(text)
+        return [word for i, part in enumerate(parts) for word in ([b" " + part] if i % 2 else part.lower().split())]
 
     def learn(self, words: set[bytes]) -> None:
         """Tokenize those of ``words`` that are new."""
         if len(self) > _WORDS_HELD:
             self.clear()
+            self.update(self._special)
         missing = [w for w in words if w not in self]
         # a full stop or comma after an ASCII letter or digit is a token of its own
         stems = {w[:-1] if w[-1:] in b".," and w[-2:-1].isalnum() else w for w in missing} | {b".", b","}
@@ -72,7 +86,7 @@ def token_ids(texts: list[bytes], tokenizer_file: str, batch_bytes: int = 4 << 2
     while at < len(texts):
         split, size = [], 0
         while at < len(texts) and size < batch_bytes:
-            split.append(texts[at].lower().split())
+            split.append(known.words(texts[at]))
             size += len(texts[at])
             at += 1
         known.learn(set().union(*split))

@@ -13,10 +13,11 @@ import binascii
 import bisect
 import bz2
 import hashlib
+import itertools
 import lzma
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -39,6 +40,7 @@ _WRAPPED = re.compile(
 )
 #: Latin letters in UTF-16, of either byte order.
 _WIDE = re.compile(rb"(?:[^\0]\0){8,}")
+#: Compressed streams by their first bytes.
 _UNPACKERS: dict[bytes, Callable[[], object]] = {
     b"\x1f\x8b": lambda: zlib.decompressobj(wbits=31),
     b"x\x01": zlib.decompressobj,
@@ -48,8 +50,12 @@ _UNPACKERS: dict[bytes, Callable[[], object]] = {
     b"BZh": bz2.BZ2Decompressor,
     b"\xfd7zXZ": lzma.LZMADecompressor,
 }
-#: Compressed content that unpacks to more than this is left alone, as decompression bombs would fill the memory.
-MAX_UNPACKED = 64 << 20
+#: Those that are also recognised behind other content.
+_STREAM = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\0")
+#: Bytes that are unpacked at once, and those repeated so that no secret is cut in two.
+_PIECE, _OVERLAP = 16 << 20, 1 << 12
+#: Bytes unpacked from one encoded run, and streams within streams.  Only content made to exhaust its reader has more.
+MAX_UNPACKED, _MAX_DEPTH = 1 << 32, 100
 
 
 def plain_secrets(text: str) -> Iterator[Span]:
@@ -120,32 +126,50 @@ def _unescaped(layer: Layer) -> Layer | None:
     return Layer("".join(parts), at, origin)
 
 
-def _unpacked(content: bytes) -> bytes:
-    """``content`` decompressed if it is compressed, else as it is."""
-    for magic, unpacker in _UNPACKERS.items():
-        if content.startswith(magic):
-            try:
-                found = (state := unpacker()).decompress(content, MAX_UNPACKED)
-                return content if not state.eof and len(found) >= MAX_UNPACKED else found
-            except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                return content
-    return content
+def _inflated(state, data: bytes, more: Iterator[bytes]) -> Generator[bytes, None, bytes | None]:
+    """What one compressed stream holds, in pieces; returns the bytes behind it, or None if it is damaged or no stream at all."""
+    while not state.eof:
+        try:
+            found = state.decompress(data, _PIECE)
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            return None
+        if found:
+            yield found
+        data = getattr(state, "unconsumed_tail", b"")
+        if not data and len(found) < _PIECE and not state.eof:
+            data = next(more, b"")
+            if not data:
+                return None
+    return state.unused_data
 
 
-def _decoded(run: str, skip: int) -> str | None:
-    """What a base64 run holds after ``skip`` characters, through any compression, or None if it can't be decoded.
+def _opened(chunks: Iterator[bytes], above: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
+    """The content of ``chunks`` with every compressed stream in it unpacked, also behind others and within others.
 
-    Secrets are ASCII, so they show in any content: UTF-16 is narrowed, and bytes that
-    are not UTF-8 are read as Latin-1.
+    ``above`` has digests of the streams around it, as a stream may unpack to itself.
     """
-    digits = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")[skip:]
-    digits = digits[: len(digits) - (len(digits) % 4 == 1)]  # a single last character holds no byte
-    try:
-        content = base64.b64decode(digits + "=" * (-len(digits) % 4))
-    except binascii.Error:
-        return None
-    while (inner := _unpacked(content)) is not content and hashlib.sha256(inner).digest() != hashlib.sha256(content).digest():
-        content = inner
+    rest, can_begin = b"", True
+    while rest := rest or next(chunks, b""):
+        unpacker = next((make for magic, make in _UNPACKERS.items() if can_begin and rest.startswith(magic)), None)
+        digest = hashlib.sha256(rest[:_PIECE]).digest() if unpacker else b""
+        if unpacker and digest not in above and len(above) < _MAX_DEPTH:
+            behind = []
+
+            def inner(rest: bytes = rest, behind: list = behind, unpacker=unpacker) -> Iterator[bytes]:
+                behind.append((yield from _inflated(unpacker(), rest, chunks)))
+
+            yield from _opened(inner(), above | {digest})
+            if behind and behind[0] is not None:
+                rest = behind[0]
+                continue
+        following = _STREAM.search(rest, 1)
+        end = following.start() if following else len(rest)
+        yield rest[:end]
+        rest, can_begin = rest[end:], following is not None
+
+
+def _readable(content: bytes) -> str:
+    """``content`` as text.  Secrets are ASCII, so UTF-16 is narrowed, and bytes that are not UTF-8 are read as Latin-1."""
     content = _WIDE.sub(lambda m: m[0][::2], content)
     try:
         return content.decode()
@@ -153,29 +177,54 @@ def _decoded(run: str, skip: int) -> str | None:
         return content.decode("latin-1")
 
 
+def _decoded(run: str, skip: int) -> Iterator[str]:
+    """All that a base64 run holds after ``skip`` characters, through any compression, in overlapping pieces."""
+    digits = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")[skip:]
+    digits = digits[: len(digits) - (len(digits) % 4 == 1)]  # a single last character holds no byte
+    try:
+        content = base64.b64decode(digits + "=" * (-len(digits) % 4))
+    except binascii.Error:
+        return
+    held, total = b"", 0
+    for piece in _opened(iter([content])):
+        held += piece
+        total += len(piece)
+        if len(held) >= _PIECE:
+            yield _readable(held)
+            held = held[-_OVERLAP:]
+        if total > MAX_UNPACKED:
+            break
+    yield _readable(held)
+
+
+def _inner_layers(layer: Layer) -> Iterator[Layer]:
+    """The layers that ``layer`` holds in encoded form, made one by one so that few are in memory."""
+    if ("%" in layer.text or "\\u" in layer.text) and (plain := _unescaped(layer)):
+        yield plain
+    wrapped = (m for m in _WRAPPED.finditer(layer.text) if "\n" in m[0])
+    for m in itertools.chain(_BASE64.finditer(layer.text), wrapped):
+        for skip in range(4):  # other text, such as a path, may stand right before the encoded one
+            for inner in _decoded(m[0], skip):
+                yield Layer(inner, [0], [(*layer.locate(m.start(), m.end()), False)])
+
+
 def find_secrets(text: str) -> list[Span]:
     """All secrets of ``text``, sorted by start and kind: plain ones, and those under layers of encoding."""
     found = set(plain_secrets(text))
-    work, seen = [Layer(text, [0], [(0, len(text), True)])], set()
+    work, seen = [_inner_layers(Layer(text, [0], [(0, len(text), True)]))], set()
     while work:
-        layer = work.pop()
-        opened = []
-        if ("%" in layer.text or "\\u" in layer.text) and (plain := _unescaped(layer)):
-            opened.append(plain)
-        wrapped = (m for m in _WRAPPED.finditer(layer.text) if "\n" in m[0])
-        for m in (*_BASE64.finditer(layer.text), *wrapped):
-            for skip in range(4):  # other text, such as a path, may stand right before the encoded one
-                if (inner := _decoded(m[0], skip)) is not None:
-                    opened.append(Layer(inner, [0], [(*layer.locate(m.start(), m.end()), False)]))
-        for new in opened:
-            if not new.text or (key := (hashlib.sha256(new.text.encode("utf-8", "surrogatepass")).digest(), new.origin[0][:2])) in seen:
-                continue
-            seen.add(key)
-            work.append(new)
-            for kind, a, b in plain_secrets(new.text):
-                start, end = new.locate(a, b)
-                if text[start:end] != new.text[a:b]:  # else it stands in the text as it is, and has been judged there
-                    found.add((kind, start, end))
+        new = next(work[-1], None)
+        if new is None:
+            work.pop()
+            continue
+        if not new.text or (key := (hashlib.sha256(new.text.encode("utf-8", "surrogatepass")).digest(), new.origin[0][:2])) in seen:
+            continue
+        seen.add(key)
+        work.append(_inner_layers(new))
+        for kind, a, b in plain_secrets(new.text):
+            start, end = new.locate(a, b)
+            if text[start:end] != new.text[a:b]:  # else it stands in the text as it is, and has been judged there
+                found.add((kind, start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
@@ -183,7 +232,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """Secrets in the whole text of every document: ``doc_id`` and ``plain`` and ``secrets``, arrays of ``kind``, ``start``, ``end``.
 
     ``plain`` has those that stand in the text as they are, ``secrets`` all.  Null text
-    counts as empty.  Positions are code points, ends exclusive.
+    counts as empty, and repeated rows are scanned each.  Positions are code points, ends
+    exclusive.
     """
     span = "array<struct<kind: string, start: long, end: long>>"
     arrow_span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

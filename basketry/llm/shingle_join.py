@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..sources.sinks import stored
 from .counters import count_cells, mixed
-from .links import components
 
 #: Counters for the rough frequency of shingles, which only sets their order.
 _CELLS = 1 << 20

@@ -11,7 +11,8 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketry.llm import exact_dedup, links, near_dedup, repeats
+from basketry.llm import exact_dedup, near_dedup, repeats
+from basketry.operators.components import components
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -73,7 +74,7 @@ def test_tree_search_finds_all_pairs_within_the_radius():
 def test_split_shards_lose_no_link(spark, shard_size):
     prints = [0, 1, 3, 7, 15, 1 << 40, (1 << 40) + (1 << 20), -1, -2] + [(1 << 50) + i for i in range(40)]
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
-    leader = {r.a: r.b for r in links.components(near_dedup.linked_fingerprints(table, 4, shard_size), "test").collect()}
+    leader = {r.a: r.b for r in components(near_dedup.linked_fingerprints(table, 4, shard_size), "test").collect()}
     got = defaultdict(set)
     for p in prints:
         got[leader.get(p, p)].add(p)
@@ -91,7 +92,7 @@ def test_split_shards_lose_no_link(spark, shard_size):
 
 def test_components_of_a_chain(spark):
     chain = spark.range(60).selectExpr("id AS a", "id + 1 AS b")
-    found = links.components(chain, "test").collect()
+    found = components(chain, "test").collect()
     assert {r.a: r.b for r in found} == {i: 0 for i in range(1, 61)}
 
 
@@ -158,3 +159,17 @@ def test_repeated_rows_and_rows_without_an_id_stay_whole(spark):
     text = prose(14, 60)
     got = repeats.remove_repeats(documents(spark, [(1, text, "a"), (1, text, "a"), (None, text, "a")])).collect()
     assert [bytes(r.content).decode() for r in got] == [text] * 3
+
+
+def test_fingerprints_match_the_bits_counted_one_by_one():
+    for text, k in [("", 4), (" \n", 4), ("One two", 4), ("A b\tC d é", 4), (prose(4, 300), 4), ("same " * 50, 3)]:
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[i : i + k]) for i in range(max(1, len(words) - k + 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert near_dedup.shingle_fingerprint(text.encode(), k) & (1 << 64) - 1 == want
+
+
+def test_near_copies_of_documents_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, prose(1, 50), 7, "a"), (2, prose(1, 50), 8, "b"), (3, prose(9, 50), 9, "c")], "doc_id long, text string, head_id long, count string")
+    assert sorted(map(tuple, near_dedup.drop_near_copies(docs).select("doc_id", "head_id", "count").collect())) == [(1, 7, "a"), (3, 9, "c")]

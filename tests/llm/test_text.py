@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
 import io
+import lzma
 import random
 import tarfile
 import zlib
@@ -110,6 +112,33 @@ def test_secrets_in_content_that_is_no_plain_text(content):
     assert ("assign", 6, 6 + len(hidden)) in secret_scan.find_secrets(f"under {hidden} after")
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        gzip.compress(b"first") + gzip.compress(SECRET.encode()),
+        bz2.compress(b"first") + bz2.compress(SECRET.encode()),
+        gzip.compress(b"first") + b" then plain " + SECRET.encode(),
+        b"plain, then " + bz2.compress(SECRET.encode()) + b" and more",
+        zlib.compress(b"first") + zlib.compress(SECRET[:9].encode()) + zlib.compress(SECRET[9:].encode()),
+        gzip.compress(lzma.compress(b"first") + gzip.compress(gzip.compress(SECRET.encode()))),
+        gzip.compress(SECRET.encode() + random.Random(3).randbytes(999))[:200],
+        b"x\x01 no stream " + SECRET.encode(),
+        gzip.compress(gzip.compress(b" " * (80 << 20) + SECRET.encode()), 1),
+    ],
+    ids=["gzip twice", "bzip2 twice", "text behind", "text before", "cut in two", "nested", "damaged", "none", "far behind"],
+)
+def test_secrets_anywhere_in_packed_content(content):
+    hidden = _base64(content)
+    assert ("assign", 6, 6 + len(hidden)) in secret_scan.find_secrets(f"under {hidden} after")
+
+
+def test_very_many_streams_within_streams():
+    content = SECRET.encode()
+    for _ in range(90):
+        content = zlib.compress(content)
+    assert secret_scan.find_secrets(_base64(content))
+
+
 @pytest.mark.parametrize("width", [64, 76])
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_secrets_in_wrapped_base64(width, newline):

@@ -31,9 +31,10 @@ def test_first_fit_decreasing_matches_a_plain_search(lengths):
 
 
 def test_every_token_is_packed_once(spark):
-    rows = odd_rows() + [(30, "Don't STOP, it's 5.30 (really). <|endoftext|> ÀÉ É. x.. a.,", "a")]
+    rows = odd_rows() + [(30, "Don't STOP, it's 5.30 (really). ÀÉ É. x.. a.,", "a")]
+    special = ["a<|endoftext|>b", "<|startoftext|><|endoftext|>", "A <|ENDOFTEXT|> <|StartOfText|>.", "<|endoftext|", "x.<|endoftext|>, Y", "<<|endoftext|>>"]
+    rows += [(40 + i, text, "b") for i, text in enumerate(special)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {i: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for i, text, _ in rows}
     got = packing.pack_documents(documents(spark, rows), group_docs=5).collect()
     assert sum(r.length for r in got) == sum(len(ids[i]) for i, _, _ in rows)
@@ -109,6 +110,35 @@ def test_nearest_vectors_have_high_recall_and_exact_scores(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_most_parts_are_skipped_for_clustered_vectors():
+    pick = np.random.default_rng(2)
+    centres = 3 * pick.standard_normal((64, 32))
+    vectors = centres[pick.integers(0, 64, 20_000)] + 0.3 * pick.standard_normal((20_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    places = vectors @ pick.standard_normal((32, 8))
+    part = nearest.PartSplits(places[::4], 6).part(places)
+    assert np.bincount(part).max() < 2 * np.bincount(part).mean()
+    low, high = (np.array([f(places[part == p], axis=0) for p in range(64)]) for f in (np.min, np.max))
+    boxes, limit = nearest.PartBoxes(low, high, np.ones(64)), nearest.chi_square_quantile(0.9, 8)
+    visited, hits = 0, 0
+    for i in range(0, 20_000, 200):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        own = part == boxes.nearest(places[i])
+        floor = np.sort(scores[own])[-20]
+        parts = boxes.others(places[i], 1.0, floor, limit)
+        visited += len(parts)
+        hits += np.isin(part[np.argsort(-scores)[:20]], [boxes.nearest(places[i]), *parts]).sum()
+    assert visited < 0.25 * 63 * 100 and hits >= 0.9 * 20 * 100
+
+
+def test_very_many_equal_vectors_are_spread_over_several_indexes(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(500)] + [(1000 + i, [0.5, i / 100]) for i in range(50)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest.nearest_neighbours(vectors, vectors.where("vec_id IN (7, 400)"), k=3, dimensions=2, index_rows=50).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(7, 1, 0), (7, 2, 1), (7, 3, 2), (400, 1, 0), (400, 2, 1), (400, 3, 2)]
+
+
 def test_stages_hand_on_documents(spark, odd_dir):
     packed = corpus_pipeline.run(spark, odd_dir)
     assert packed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
