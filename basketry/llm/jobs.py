@@ -44,7 +44,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 5, 2, 1 in turn and share 150% of all words."""
-    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, cap=2.0)
+    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"), weights=(5, 2, 1), share=1.5, cap=2.0)
 
 
 def _joined(spans: str) -> F.Column:

@@ -13,7 +13,6 @@ how many of its words the mix takes.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -21,28 +20,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stored
+from .quality import QualityModel, train_quality_model
 
-#: Bins of the key range per source; a bin is what one task sorts.
-KEY_BINS = 1 << 16
-_MARKS = (string.punctuation + string.digits).encode()
+#: Bins of sampling keys for each time they grow by e, so that texts of any quality spread well.  A bin is what one task sorts.
+KEY_BINS = 1024
 
 
-def _measures(text: str) -> F.Column:
-    """Words of each text (runs of anything but ASCII blanks) as ``size``; as ``quality``, its share of bytes that are no ASCII mark or digit."""
+def _measures(text: str, model: QualityModel) -> F.Column:
+    """Words of each text (runs of anything but ASCII blanks) as ``size``, and its ``quality`` from 0 to 1."""
 
     @F.arrow_udf("size long, quality double")
     def measure(texts: pa.Array) -> pa.Array:
-        sizes, shares = [], []
-        for content in texts:
-            content = content.as_py() or b""
-            sizes.append(len(content.split()))
-            shares.append(len(content.translate(None, _MARKS)) / len(content) if content else 1.0)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(shares, pa.float64())], names=["size", "quality"])
+        contents = [content.as_py() or b"" for content in texts]
+        sizes, qualities = [len(c.split()) for c in contents], [model.quality(c) for c in contents]
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(qualities, pa.float64())], names=["size", "quality"])
 
     return measure(F.col(text).cast("binary"))
 
 
-def _measured(docs: DataFrame, seed: int, sharpness: float) -> DataFrame:
+def _measured(docs: DataFrame, model: QualityModel, seed: int, sharpness: float) -> DataFrame:
     """``doc`` (the row as it came), ``source``, ``size`` and the sampling ``key``, smallest first.
 
     The key is -ln(u) / weight, where u is a uniform hash of the id and the seed.
@@ -50,7 +46,7 @@ def _measured(docs: DataFrame, seed: int, sharpness: float) -> DataFrame:
     """
     uniform = (F.xxhash64(F.lit(seed), F.col("doc.doc_id")).bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
     weight = F.pow(F.greatest(F.col("m.quality"), F.lit(0.1)), F.lit(sharpness))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), _measures("text").alias("m"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), _measures("text", model).alias("m"))
     return rows.select("doc", F.col("doc.source").alias("source"), F.col("m.size").alias("size"), (-F.log(uniform) / weight).alias("key"))
 
 
@@ -87,7 +83,7 @@ def source_cuts(measured: DataFrame, weights: Sequence[float], share: float, cap
     Documents with a key below ``cut_key`` are in the sample; those at the key take
     the part ``cut_share`` of their words.
     """
-    size_bin = F.floor(KEY_BINS * (1 - F.exp(-F.col("key"))))
+    size_bin = F.floor(KEY_BINS * F.log("key"))
     rows = measured.select("source", "size", "key", size_bin.alias("bin"))
     bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     targets = source_targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights, share, cap)
@@ -126,29 +122,36 @@ def _taken() -> F.Column:
     return (F.col("epochs") * F.col("size") + sampled).cast("long")
 
 
+def _model(docs: DataFrame, labels: DataFrame | None) -> QualityModel:
+    return train_quality_model(docs, labels) if labels is not None else QualityModel()
+
+
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, cap: float = 2.0, seed: int = 7, sharpness: float = 4.0
+    docs: DataFrame, labels: DataFrame | None = None, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, cap: float = 2.0, seed: int = 7, sharpness: float = 4.0
 ) -> DataFrame:
     """How many words the mix takes from each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.
 
     Null text has no words.  Null is a source of its own, the last one.  Repeated
     rows share one key and are taken alike.  The same input gives the same mix.
+
+    ``labels`` tell the ``quality`` of some documents, from which that of all is learned;
+    better ones are taken first.  Without labels all are alike.
     """
-    measured = _measured(docs.select("doc_id", "source", "text"), seed, sharpness)
+    measured = _measured(docs.select("doc_id", "source", "text"), _model(docs, labels), seed, sharpness)
     narrow = stored(measured.select(F.struct("doc.doc_id").alias("doc"), "source", "size", "key"), "mix_sizes")
     cuts = source_cuts(narrow, weights, share, cap)
     return narrow.join(cuts, F.col("source").eqNullSafe(F.col("cut_source"))).select("doc.doc_id", "size", "source_size", "target", _taken().alias("taken"))
 
 
 def mixed_documents(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, cap: float = 2.0, seed: int = 7, sharpness: float = 4.0
+    docs: DataFrame, labels: DataFrame | None = None, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, cap: float = 2.0, seed: int = 7, sharpness: float = 4.0
 ) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, whole.
 
     A document at the end of its source's sample is included if at least half of it
     is due.  Documents without words are never taken.
     """
-    measured = _measured(docs, seed, sharpness)
+    measured = _measured(docs, _model(docs, labels), seed, sharpness)
     narrow = stored(measured.select("source", "size", "key"), "mix_sizes")
     cuts = source_cuts(narrow, weights, share, cap)
     copies = F.when(F.col("size") > 0, F.round(_taken() / F.col("size"))).otherwise(0).cast("int")

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from basketry.llm import mixing, nearest, packing
+from basketry.sources.sinks import stored
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -80,6 +81,33 @@ def test_sources_reach_their_targets(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix_sources(documents(spark, rows).repartition(3)).collect()))
 
 
+def test_better_documents_are_sampled_more_often(spark):
+    good = [(i, prose(i, 40).capitalize() + ".", "ab"[i % 2]) for i in range(300)]
+    junk = [(1000 + i, "### ".join(prose(i, 40).split()) + " $$ 77", "ab"[i % 2]) for i in range(300)]
+    docs = documents(spark, good + junk)
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i, _, _ in (good + junk)[::7]] + [(5, None), (9999, 1)], "doc_id long, quality int")
+    got = mixing.mix_sources(docs, labels, weights=(1,), share=0.5).collect()
+    taken = {True: 0, False: 0}
+    for r in got:
+        taken[r.doc_id < 1000] += r.taken
+    assert taken[True] > 5 * taken[False]
+    for name in "ab":
+        of = [r for r in got if "ab"[r.doc_id % 2] == name]
+        assert abs(sum(r.taken for r in of) - of[0].target) <= 1
+
+
+def test_quality_is_learned_on_held_out_documents(spark, sf_mid):
+    from basketry.llm.quality import train_quality_model
+    from basketry.llm.tables import read_corpus_table
+
+    docs, labels = (read_corpus_table(spark, sf_mid, name) for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels.where("doc_id % 4 != 2"))
+    held = docs.join(labels.where("doc_id % 4 = 2 AND quality IS NOT NULL"), "doc_id").collect()
+    right = [(model.quality((r.text or "").encode()) > 0.5) == bool(r.quality) for r in held]
+    assert np.mean(right) > 0.93
+    assert train_quality_model(docs, labels.where("quality = 1")).quality(b"$$$") == 1.0
+
+
 def test_mixing_odd_rows(spark):
     assert mixing.mix_sources(documents(spark, odd_rows())).count() == len(odd_rows())
     mixed = mixing.mixed_documents(documents(spark, odd_rows()))
@@ -143,3 +171,18 @@ def test_stages_hand_on_documents(spark, odd_dir):
     packed = corpus_pipeline.run(spark, odd_dir)
     assert packed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     assert packed.count() > 0
+
+
+def test_each_stage_keeps_what_it_should(spark, tmp_path):
+    text = prose(1, 200)
+    rows = [(1, text, "a"), (2, text, "a"), (3, text + " end", "b"), (4, prose(2, 200), "b"), (5, None, "a"), (6, "12 34 !", "a"), (7, prose(3, 200), None)]
+    spark.createDataFrame([(3, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs, kept = documents(spark, rows).drop("size"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, str(tmp_path)), name)
+        kept[name] = sorted(r.doc_id for r in docs.collect())
+    assert kept["language"] == [1, 2, 3, 4, 7]
+    assert kept["exact_copies"] == [2, 3, 4, 7]
+    assert kept["near_copies"] == [2, 4, 7]
+    assert set(kept["mixture"]) <= {2, 4, 7} and len(kept["mixture"]) >= 3
+    assert set(kept["packing"]) == set(kept["mixture"])
