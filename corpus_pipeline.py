@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their weights."""
-    return mixing.mixed_documents(docs, weights=(5, 2, 1), share=1.5, cap=2.0)
+    """Repeat or leave out documents so that sources reach their weights, the better written ones first."""
+    return mixing.mixed_documents(docs, read_corpus_table(spark, sf_dir, "labels"), weights=(5, 2, 1), share=1.5, cap=2.0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
