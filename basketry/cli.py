@@ -15,10 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, clusters, feed, friends, purchases, repeat_buyer_models, repeat_buyers, students, words
+from .plans import activity, buying, clusters, feed, friends, purchases, repeat_buyer_models, repeat_buyers, search, students, visits, words
 from .streaming import jobs as streaming_jobs
 
-_MODULES = [purchases, words, friends, feed, repeat_buyers, repeat_buyer_models, clusters, students, activity, streaming_jobs]
+_MODULES = [purchases, words, friends, feed, repeat_buyers, repeat_buyer_models, clusters, students, activity, buying, visits, search, streaming_jobs]
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
