@@ -1,10 +1,11 @@
 """Personal identifiers in texts: those of known formats, and others that stand in the same contexts.
 
-Identifiers of known formats are the seeds.  The word before a seed is a lexical
-pattern for its kind.  Patterns and the identifier-like words they precede form a
-graph, on which trust spreads in rounds: a pattern is as good as the share of its
-instances that are trusted, an instance as good as the best other pattern before it.  Words after
-well-proven patterns are then reported too, such as a phone number without a prefix.
+Identifiers of known formats are the seeds.  The words around a seed give lexical
+patterns for its kind: one or two words before it, the word after it, and one on each
+side.  Patterns and the identifier-like words and numbers that they surround form a
+graph, which is scored in rounds: a pattern is as good as the share of its instances
+that are trusted, and good patterns make all their instances trusted.  What stands in
+a good pattern is then reported too, such as a phone number without a prefix.
 
 All work is done by column expressions, joins and windows.
 """
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from ..sources.sinks import stored
 
 KINDS = ("email", "ip", "card", "phone")
+# what may stand right before and right after an identifier without being part of it
+_OPENING, _CLOSING = "\"'([{<", "\"')]}>.,;:!?"
 
 # Possessive repeats and the checks before a first character keep the search linear:
 # no part of a word is tried again once the whole word has failed.
@@ -62,10 +65,10 @@ def _is_valid(kind: Column, value: Column) -> Column:
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """All matches of all formats with their positions; texts without any keep a row without a value.
+    """All matches of all formats with their positions and ``patterns``; texts without any keep a row without a value.
 
     Splitting a text at a format gives the gaps between its matches, whose lengths add
-    up to positions.
+    up to positions and whose outer words are the contexts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     pieces = [F.struct(F.lit(kind).alias("kind"), F.arrays_zip(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias("value"), F.split(text, p).alias("gap")).alias("found")) for kind, p in _FORMATS.items()]
@@ -73,43 +76,82 @@ def _matches(docs: DataFrame) -> DataFrame:
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     rows = numbered.select("row", "doc_id", F.explode_outer(searched).alias("of"))
     rows = rows.select("row", "doc_id", "of.kind", F.posexplode_outer("of.found").alias("turn", "found"))
-    before = F.substring_index(F.substring_index(F.rtrim("found.gap", F.lit(" \t\n\r")), " ", -1), "\n", -1)
-    rows = rows.where("found.value IS NOT NULL OR kind = 'word' OR kind IS NULL").select(
-        "row", "doc_id", "kind", "turn", "found.value", F.length("found.gap").alias("gap"), F.lower(before).alias("pattern")
+    flat = F.lower(F.translate("found.gap", "\t\n\r", "   "))
+    before = F.ltrim(F.substring_index(F.rtrim(flat, F.lit(" " + _OPENING)), " ", -2))
+    after = F.substring_index(F.ltrim(flat, F.lit(" " + _CLOSING)), " ", 1)
+    rows = rows.where("found.value IS NOT NULL OR turn > 0 OR kind = 'word' OR kind IS NULL").select(
+        "row", "doc_id", "kind", "turn", "found.value", F.length("found.gap").alias("gap"), before.alias("before"), after.alias("head")
     )
     rows = stored(rows, "identifier_matches")
-    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("turn"))
-    return rows.select("row", "doc_id", "kind", "value", "pattern", (end - F.length("value")).alias("start"), end.alias("end"))
+    in_order = Window.partitionBy("row", "kind").orderBy("turn")
+    end = F.sum(F.col("gap") + F.length("value")).over(in_order)
+    rows = rows.withColumns({"end": end, "after": F.rtrim(F.lead("head", 1, "").over(in_order), F.lit(_CLOSING))})
+    return rows.select("row", "doc_id", "kind", "value", _patterns("before", "after").alias("patterns"), (F.col("end") - F.length("value")).alias("start"), "end")
+
+
+def _patterns(before: str, after: str) -> Column:
+    """The patterns of a place between up to two words ``before`` and one ``after``."""
+    last = F.substring_index(before, " ", -1)
+    both = F.when((last != "") & (F.col(after) != ""), F.concat(last, F.lit(" _ "), after))
+    left = F.when(last != "", F.concat(last, F.lit(" _")))
+    wide = F.when(F.contains(before, F.lit(" ")), F.concat(before, F.lit(" _")))
+    right = F.when(F.col(after) != "", F.concat(F.lit("_ "), after))
+    return F.array_compact(F.array(left, wide, right, both))
+
+
+def _fits(kind: str, value: str) -> Column:
+    """Whether a value can be of a kind at all: only e-mail addresses have an @."""
+    return (F.col(kind) == "email") == F.contains(value, F.lit("@"))
 
 
 def _trusted_patterns(seeds: DataFrame, others: DataFrame, rounds: int, least_seeds: int, least_trust: float) -> DataFrame:
     """Patterns whose instances are mostly identifiers of one kind: ``pattern``, ``kind``, ``trust``.
 
-    ``seeds`` has ``pattern``, ``value``, ``kind``; ``others``, the words that match no
-    format, has ``pattern``, ``value``.
+    ``seeds`` has ``pattern``, ``value``, ``kind``; ``others``, the values that match no
+    format, has ``pattern``, ``value``.  One instance more than there are is counted, so
+    that a pattern seen a few times is never certain.
     """
-    seeds, others = seeds.distinct(), others.distinct()
-    proven = seeds.groupBy("pattern", "kind").agg(F.count("*").alias("n_seeds")).where(F.col("n_seeds") >= least_seeds)
-    all_seeds = seeds.groupBy("pattern").agg(F.count("*").alias("n_known"))
-    edges = stored(others.join(proven.select("pattern").distinct(), "pattern", "left_semi"), "identifier_edges")
+    seeds, others = stored(seeds.distinct(), "identifier_seeds"), others.distinct()
+    n_known = F.sum("n_seeds").over(Window.partitionBy("pattern")).alias("n_known")
+    proven = seeds.groupBy("pattern", "kind").agg(F.count("*").alias("n_seeds")).select("*", n_known)
+    proven = stored(proven.where(F.col("n_seeds") >= least_seeds), "identifier_contexts")
+    edges = stored(others.join(proven, "pattern", "left_semi"), "identifier_edges")
     n_others = edges.groupBy("pattern").agg(F.count("*").alias("n_others"))
-    patterns = proven.join(all_seeds, "pattern").join(n_others, "pattern", "left").select(
-        "pattern", "kind", "n_seeds", (F.col("n_known") + F.coalesce("n_others", F.lit(0))).alias("n_all")
-    )
-    patterns = stored(patterns, "identifier_patterns")
-    trusted = patterns.withColumn("trust", F.col("n_seeds") / F.col("n_all"))
+    n_all = F.col("n_known") + F.coalesce("n_others", F.lit(0)) + 1
+    patterns = stored(proven.join(n_others, "pattern", "left").select("pattern", "kind", "n_seeds", n_all.alias("n_all")), "identifier_patterns")
+    good = patterns.withColumn("trust", F.col("n_seeds") / F.col("n_all")).where(F.col("trust") >= least_trust)
     for _ in range(rounds):
-        scored = edges.join(trusted.select("pattern", "kind", "trust"), "pattern")
-        best = scored.groupBy("value", "kind").agg(F.max(F.struct("trust", "pattern")).alias("best"))
-        others_best = scored.join(best, ["value", "kind"]).where("pattern <> best.pattern").groupBy("value", "kind").agg(F.max("trust").alias("next_trust"))
-        instances = best.join(others_best, ["value", "kind"], "left")
-        # no pattern gains from the trust that it gave itself
-        from_others = F.when(F.col("pattern") == F.col("best.pattern"), F.coalesce("next_trust", F.lit(0.0))).otherwise(F.col("best.trust"))
-        gained = edges.join(instances, "value").groupBy("pattern", "kind").agg(F.sum(from_others).alias("gained"))
-        trust = (F.col("n_seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n_all")
-        trusted = stored(patterns.join(gained, ["pattern", "kind"], "left").withColumn("trust", trust).drop("gained"), "identifier_trust")
-    best = trusted.where(F.col("trust") >= least_trust).groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("trust"))
-    return best
+        trusted = edges.join(good, "pattern").where(_fits("kind", "value")).select("value", "kind").distinct()
+        gained = edges.join(trusted, "value").groupBy("pattern", "kind").agg(F.count("*").alias("gained"))
+        trust = (F.col("n_seeds") + F.coalesce("gained", F.lit(0))) / F.col("n_all")
+        scored = patterns.join(gained, ["pattern", "kind"], "left").withColumn("trust", trust).drop("gained")
+        good = stored(scored.where(F.col("trust") >= least_trust), "identifier_trust")
+    return good.select("pattern", "kind", "trust")
+
+
+def _candidates(spans: DataFrame) -> DataFrame:
+    """Words and numbers that may be identifiers and overlap no known one; a word that is part of a longer number is none."""
+    # the identifier proper, without quotes, brackets and punctuation around it
+    opened = F.when(F.col("kind") == "number", F.ltrim("value", F.lit("\"'[{<"))).otherwise(F.ltrim("value", F.lit(_OPENING)))
+    bare = F.rtrim(opened, F.lit(_CLOSING))
+    start = F.col("start") + F.length("value") - F.length(opened)
+    like = (F.length(_digits(bare)) >= 4) | F.contains(bare, F.lit("@"))
+    rest = spans.where(F.col("value").isNotNull() & (F.col("known") | like)).select(
+        "row", "known", "kind", "patterns",
+        F.when(F.col("known"), F.col("value")).otherwise(bare).alias("value"),
+        F.when(F.col("known"), F.col("start")).otherwise(start).alias("start"),
+        F.when(F.col("known"), F.col("end")).otherwise(start + F.length(bare)).alias("end"),
+    )
+
+    def overlaps(covers: Column) -> Column:
+        """Whether one of ``covers`` begins no later and reaches this row, or begins later but before its end."""
+        reach = F.max(F.when(covers, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+        onset = F.min(F.when(covers, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+        return F.coalesce(reach > F.col("start"), F.lit(False)) | F.coalesce(onset < F.col("end"), F.lit(False))
+
+    known = F.col("known")
+    rest = rest.withColumns({"taken": overlaps(known), "inside": overlaps(~known & (F.col("kind") == "number"))})
+    return rest.where("NOT known AND NOT taken AND (kind = 'number' OR NOT inside)").select("row", "patterns", "value", "start", "end")
 
 
 def find_identifiers(docs: DataFrame, rounds: int = 3, least_seeds: int = 3, least_trust: float = 0.8) -> DataFrame:
@@ -118,29 +160,22 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, least_seeds: int = 3, lea
     Returns one row per row of ``docs``: ``doc_id``, ``known`` (identifiers of known
     formats) and ``found`` (these and the ones that patterns discovered), arrays of
     ``rank`` (place of the kind in ``KINDS``), ``start``, ``end`` and ``kind``, sorted.
-    Positions are code points, ends exclusive.  Null text counts as empty.  A pattern
-    counts if it stands before ``least_seeds`` different identifiers of a kind and at
-    least the share ``least_trust`` of its instances is trusted.
+    Positions are code points, ends exclusive.  Null text counts as empty, and repeated
+    rows are searched one by one.  A pattern counts if it surrounds ``least_seeds``
+    different identifiers of a kind and at least the share ``least_trust`` of its
+    instances is trusted.  Discovered identifiers overlap neither each other nor known ones.
     """
     matches = _matches(docs)
-    valid = _is_valid(F.col("kind"), F.col("value"))
-    spans = stored(matches.withColumn("known", F.coalesce(valid, F.lit(False))).where("known OR kind IN ('word', 'number') OR kind IS NULL"), "identifier_spans")
-
-    # words that overlap an identifier of a known format are no candidates
-    by_start, by_end = Window.partitionBy("row").orderBy("start", F.desc("known")), Window.partitionBy("row").orderBy(F.desc("end"), F.desc("known"))
-    reached = F.coalesce(F.max(F.when(F.col("known"), F.col("end"))).over(by_start), F.lit(-1)) > F.col("start")
-    met = F.coalesce(F.min(F.when(F.col("known"), F.col("start"))).over(by_end), F.lit(1 << 62)) < F.col("end")
-    rest = spans.withColumn("reached", reached).withColumn("met", met).where("NOT known AND NOT (reached AND met) AND value IS NOT NULL AND pattern <> ''")
-    # the identifier proper, without quotes, brackets and punctuation around it
-    opened = F.when(F.col("kind") == "number", F.ltrim("value", F.lit("\"'[{<"))).otherwise(F.ltrim("value", F.lit("\"'([{<")))
-    bare = F.rtrim(opened, F.lit("\"')]}>.,;:!?"))
-    start = F.col("start") + F.length("value") - F.length(opened)
-    like = (F.length(_digits(bare)) >= 4) | F.contains(bare, F.lit("@"))
-    rest = stored(rest.where(like).select("row", "pattern", bare.alias("value"), start.alias("start"), (start + F.length(bare)).alias("end")), "identifier_candidates")
-
-    seeds = spans.where("known AND pattern <> ''").select("pattern", "value", "kind")
-    patterns = _trusted_patterns(seeds, rest.select("pattern", "value"), rounds, least_seeds, least_trust)
-    new = rest.join(patterns, "pattern").select("row", F.lit(None).cast("long").alias("doc_id"), "kind", "start", "end", F.lit(False).alias("known"))
+    valid = F.col("value").isNotNull() & F.coalesce(_is_valid(F.col("kind"), F.col("value")), F.lit(False))
+    spans = matches.withColumn("known", valid).where("known OR kind = 'word' OR (kind = 'number' AND value IS NOT NULL) OR kind IS NULL")
+    spans = stored(spans, "identifier_spans")
+    rest = stored(_candidates(spans), "identifier_candidates")
+
+    seeds = spans.where("known").select(F.explode("patterns").alias("pattern"), "value", "kind")
+    edges = rest.select("row", "start", "end", "value", F.explode("patterns").alias("pattern"))
+    patterns = _trusted_patterns(seeds, edges.select("pattern", "value"), rounds, least_seeds, least_trust)
+    new = edges.join(patterns, "pattern").where(_fits("kind", "value")).groupBy("row", "start", "end").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
+    new = new.select("row", F.lit(None).cast("long").alias("doc_id"), "kind", "start", "end", F.lit(False).alias("known"))
 
     every = spans.select("row", "doc_id", F.when(F.col("known"), F.col("kind")).alias("kind"), "start", "end", "known").unionByName(new)
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))

@@ -9,6 +9,7 @@ import hashlib
 import io
 import lzma
 import random
+import re
 import tarfile
 import zlib
 
@@ -201,6 +202,67 @@ def test_patterns_do_not_prove_themselves(spark):
     assert all(len(got[i]) == 1 for i in range(10)) and not any(got[100 + i] for i in range(15))
 
 
+def test_planted_identifiers_of_unknown_format(spark):
+    """Service numbers without a country code are found from their contexts, and years, rooms and sums are left alone."""
+    pick = random.Random(4)
+    asks = ["please call {} today", "my phone is {} at home", "reach the desk under {}, thanks", 'you may dial "{}" after noon']
+    plain = ["it was built in {} by hand", "they sold {} items last year", "see room {} upstairs", "the sum of {} was paid today"]
+    rows = [(i, asks[i % 4].format(f"+49 30 {pick.randrange(10**6, 10**7)}"), "a") for i in range(400)]
+    hidden = [pick.choice(["0{} {} {}", "({}) {}-{}", "0{}{}{}"]).format(*(pick.randrange(100, 1000) for _ in range(3))) for _ in range(40)]
+    rows += [(1000 + i, asks[i % 4].format(n), "a") for i, n in enumerate(hidden)]
+    rows += [(2000 + i, plain[i % 4].format(pick.randrange(1000, 10**6)), "a") for i in range(200)]
+    rows += [(3000, "please call 0800 123 456 today, or call 0800 123 457.", "a"), (3001, "please call b@c.de. today", "a")]
+    got = {r.doc_id: _spans(r, "found") for r in personal_data.find_identifiers(documents(spark, rows)).collect()}
+    texts = {i: t for i, t, _ in rows}
+    found = sum([texts[1000 + i][a:b] for _, a, b in got[1000 + i]] == [n] for i, n in enumerate(hidden))
+    assert found >= 38
+    assert sum(len(got[2000 + i]) for i in range(200)) <= 2
+    assert got[3000] == [("phone", 12, 24), ("phone", 40, 52)] and got[3001] == [("email", 12, 18)]
+
+
+def _plain_identifiers(text: str) -> list[tuple[str, int, int]]:
+    """The known formats by plain leftmost searches and checks in Python."""
+
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(value: str) -> str:
+        return re.sub("[^0-9]", "", value)
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (form, holds) in rules.items() for m in re.finditer(form, text) if holds(m[0])]
+
+
+def test_known_formats_equal_plain_searches(spark):
+    pick = random.Random(8)
+    parts = ["4111 1111 1111 1111", "+1 555 010 0199", "10.0.0.1", "a.b@c.de", "@", ".", "-", " ", "\n", "+", "7", "255", "0", "é", "x", "(", ")", "🙂", "5500-0000-0000-0004"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(1, 25))) for _ in range(3000)]
+    rows = personal_data.find_identifiers(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert _spans(row) == _plain_identifiers(texts[row.doc_id]), texts[row.doc_id]
+        known, new = set(_spans(row)), [s for s in _spans(row, "found") if s not in set(_spans(row))]
+        assert all(a >= end or b <= start for _, a, b in new for _, start, end in known | set(new) if (a, b) != (start, end))
+
+
+def test_plain_secrets_equal_plain_searches():
+    forms = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 12),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18), "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 16),
+    }
+    pick = random.Random(9)
+    parts = ["password", "Token", "API_key", "apikey", "secret", "=", ":", " ", '"', "'", "AKIA", "ZZZZZZZ7", "0123456789", "abcdef", "ſecret", "toKen", "é", "\n", "/+"]
+    for _ in range(20_000):
+        text = "".join(pick.choices(parts, k=pick.randrange(1, 16)))
+        want = [(kind, m.start(), m.end()) for kind, (form, holds) in forms.items() for m in re.finditer(form, text, re.ASCII) if holds(m)]
+        assert sorted(secret_scan.plain_secrets(text)) == sorted(want), text
+
+
 def test_odd_texts_have_no_identifiers(spark):
     got = personal_data.find_identifiers(documents(spark, odd_rows())).collect()
     assert len(got) == len(odd_rows()) and not any(r.found for r in got)
