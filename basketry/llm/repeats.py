@@ -29,6 +29,9 @@ _SLICE = 1 << 22
 _INDEX_BYTES = 3 << 20
 #: An anchor with more different spans than this has them cut into single windows, which are compared by digest.
 LARGE_GROUP = 16_000
+#: Parts in which the spans of a common anchor are dealt out.
+_SHARES = 256
+_SPAN_ROW = "anchor long, digest long, doc_id long, start long, n_windows int"
 
 
 def _gram_hashes(content: np.ndarray) -> np.ndarray:
@@ -166,10 +169,12 @@ def _single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 def _later_windows(windows: DataFrame) -> DataFrame:
     """Those of ``window``, ``doc_id``, ``start`` that stand earlier too.
 
-    Equal windows are merged before they are dealt out, so a common one fills no task.
+    Equal windows are merged before they are dealt out, and their first places are
+    written before the join, so that Spark can split a common one.
     """
     place = F.struct("doc_id", "start")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"))
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = stored(first.drop("n"), "first_windows")
     return windows.join(first, "window").where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("n_windows"))
 
 
@@ -204,6 +209,42 @@ def _index_task(length: int):
     return task
 
 
+def _common_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """Anchors that stand out in one of 64 documents; at most 100,000, so that they can be broadcast.
+
+    They only decide how spans are dealt to tasks, not what is found.
+    """
+    spans = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0).mapInArrow(_span_rows(length), _SPAN_ROW)
+    often = spans.groupBy("anchor").count().where(F.col("count") >= 16)
+    return often.orderBy(F.desc("count"), "anchor").limit(100_000).select("anchor", F.lit(True).alias("common"))
+
+
+def _marked_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Spans whose anchor occurs more than once, whether an equal one stands earlier (``alike``), and the number of unlike ones.
+
+    The spans of a common anchor are first dealt over many tasks, each of which marks
+    the copies that it sees.  What is left, a few copies of each span at most, is then
+    compared per content.
+    """
+    spans = texts.mapInArrow(_span_rows(length), _SPAN_ROW).join(F.broadcast(_common_anchors(texts, length)), "anchor", "left")
+    spans = spans.withColumn("share", F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(_SHARES))).otherwise(0))
+
+    def copies(*group: str) -> dict[str, Column]:
+        in_order = Window.partitionBy(*group).orderBy("digest", "doc_id", "start")
+        alike = F.coalesce(F.lag("digest").over(in_order) == F.col("digest"), F.lit(False))
+        again = alike & (F.lag("doc_id").over(in_order) == F.col("doc_id")) & (F.lag("start").over(in_order) == F.col("start"))
+        return {"alike": alike, "again": again}
+
+    marked = spans.withColumns(copies("anchor", "share"))
+    marked = marked.withColumn("n_unlike", F.count(F.when(~F.col("alike"), 1)).over(Window.partitionBy("anchor", "share")))
+    marked = stored(marked.where("NOT again AND (common OR alike OR n_unlike > 1)").drop("again", "share"), "marked_spans")
+    rest = marked.where("common AND NOT alike").drop("n_unlike").withColumns(copies("anchor", "digest"))
+    rest = stored(rest.drop("again"), "common_spans")
+    n_unlike = rest.where("NOT alike").groupBy("anchor").agg(F.count("*").alias("n_unlike"))
+    rest = rest.join(F.broadcast(n_unlike), "anchor").where("alike OR n_unlike > 1")
+    return marked.where("common IS NULL OR alike").unionByName(rest)
+
+
 def repeated_spans(docs: DataFrame, length: int = 100, large_group: int = LARGE_GROUP) -> DataFrame:
     """Windows of ``length`` bytes that stand earlier in the corpus: ``doc_id`` and ``spans`` of ``start``, ``n_windows``.
 
@@ -212,12 +253,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, large_group: int = LARGE_
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("content"))
     texts = texts.where(F.octet_length("content") >= length)
-    spans = texts.mapInArrow(_span_rows(length), "anchor long, digest long, doc_id long, start long, n_windows int")
-    in_order = Window.partitionBy("anchor").orderBy("digest", "doc_id", "start")
-    alike = F.coalesce(F.lag("digest").over(in_order) == F.col("digest"), F.lit(False))
-    again = alike & (F.lag("doc_id").over(in_order) == F.col("doc_id")) & (F.lag("start").over(in_order) == F.col("start"))
-    n_unlike = F.count(F.when(~F.col("alike"), 1)).over(Window.partitionBy("anchor"))
-    marked = spans.withColumns({"alike": alike, "again": again}).withColumn("n_unlike", n_unlike).where("NOT again AND (alike OR n_unlike > 1)")
+    marked = _marked_spans(texts, length)
     span = F.struct("anchor", "start", "n_windows", F.when(F.col("alike"), 0).otherwise(F.col("n_unlike")).alias("unlike"))
     by_doc = stored(marked.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "spans_by_document")
 
