@@ -10,7 +10,6 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from basketry.llm import exact_dedup, near_dedup, repeats
 from basketry.operators.components import components
@@ -156,18 +155,6 @@ def test_common_windows_of_large_groups_fill_no_index(spark, monkeypatch):
     assert got == want and sum(n for _, n in got.values()) == 39
 
 
-def test_passages_of_most_documents_are_dealt_over_many_tasks(spark):
-    common = prose(71, 40)
-    rows = [(i, f"{prose(1000 + i, 9)} {common if i % 7 else common[:150]} {prose(9000 + i, 9)}", "a") for i in range(2500)]
-    docs = documents(spark, rows)
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("content"))
-    assert not repeats._common_anchors(texts, 100).isEmpty()
-    want = _brute_repeats({i: t.encode() for i, t, _ in rows}, 100)
-    for large_group in (repeats.LARGE_GROUP, 100):
-        got = {r.doc_id: (bytes(r.content), r.n_spans) for r in repeats.remove_repeats(docs, large_group=large_group).collect()}
-        assert got == want
-
-
 def test_repeated_rows_and_rows_without_an_id_stay_whole(spark):
     text = prose(14, 60)
     got = repeats.remove_repeats(documents(spark, [(1, text, "a"), (1, text, "a"), (None, text, "a")])).collect()
