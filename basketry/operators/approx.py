@@ -1,13 +1,14 @@
 """Approximate aggregates: mergeable sketches that never hold a whole group.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use
-Spark's percentile sketch (``percentile_approx``).  Both are partial aggregates:
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which stay small for
+small groups, and quantiles use Spark's percentile sketch (``percentile_approx``).  Both are partial aggregates:
 each map task builds a small sketch per group and only sketches are shuffled, so
 a merchant or day holding a third of all rows costs one sketch per task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 def approx_distinct(df: DataFrame, by: Sequence[str], col: str, alias: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``col`` per group; ``rsd`` is the relative standard deviation."""
-    return df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias))
+    lg_registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_registers)).cast("double").alias(alias))
 
 
 def approx_quantiles(

@@ -28,8 +28,8 @@ def merge_cart_days(days: DataFrame) -> DataFrame:
     return days.groupBy(*_KEYS).agg(F.bool_or("carted").alias("carted"), F.bool_or("bought").alias("bought"))
 
 
-def abandoned(days: DataFrame, within: int = 7) -> DataFrame:
-    """``user_id``, ``merchant_id`` and ``cart_day`` of carts without a purchase on that day or ``within`` days after.
+def left_carts(days: DataFrame, within: int = 7) -> DataFrame:
+    """Carts without a purchase on that day or ``within`` days after: ``days`` with ``day`` and ``next_bought``, the first purchase after all.
 
     Only carts whose last day for it lies before the newest day are judged.
     """
@@ -39,4 +39,23 @@ def abandoned(days: DataFrame, within: int = 7) -> DataFrame:
     next_bought = F.min(F.when(F.col("bought"), F.col("day"))).over(from_here)
     judged = dated.withColumn("next_bought", next_bought).where(F.col("carted") & (F.date_add("day", within) < newest))
     missed = F.coalesce(F.col("next_bought") > F.date_add("day", within), F.lit(True))
-    return judged.where(missed).select("user_id", "merchant_id", F.col("time_stamp").alias("cart_day"))
+    return judged.where(missed)
+
+
+def abandoned(days: DataFrame, within: int = 7) -> DataFrame:
+    """``user_id``, ``merchant_id`` and ``cart_day`` of the carts left for more than ``within`` days."""
+    return left_carts(days, within).select("user_id", "merchant_id", F.col("time_stamp").alias("cart_day"))
+
+
+def cart_recovery(days: DataFrame, within: int = 7) -> DataFrame:
+    """Per merchant, the carts left for more than ``within`` days and those whose user bought there after all.
+
+    Returns ``merchant_id``, ``n_left``, ``n_recovered``, their ratio ``recovery`` and
+    ``mean_days`` from cart to purchase, null if nobody came back.  Carts without a known
+    user or merchant are left out.
+    """
+    left = left_carts(days, within).where("user_id IS NOT NULL AND merchant_id IS NOT NULL")
+    counts = left.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("n_left"), F.count("next_bought").alias("n_recovered"), F.avg(F.date_diff("next_bought", "day")).alias("mean_days")
+    )
+    return counts.select("merchant_id", "n_left", "n_recovered", (F.col("n_recovered") / F.col("n_left")).alias("recovery"), "mean_days")

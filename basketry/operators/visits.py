@@ -80,6 +80,17 @@ def count_overlapping(visits: DataFrame) -> DataFrame:
     return both.groupBy("visit").agg((F.sum(share) - 1).alias("n_overlapping")).select("visit.*", "n_overlapping")
 
 
+def errors_by_load(visits: DataFrame) -> DataFrame:
+    """How often visits meet an error, by the number of others going on: ``visits`` with ``n_overlapping`` and ``n_errors``.
+
+    Numbers are put in bands that start at 0, 1, 2, 4, 8...  Returns ``at_least`` (where
+    the band starts), ``n_visits``, ``n_with_errors`` and their ratio ``error_rate``.
+    """
+    band = F.when(F.col("n_overlapping") > 0, F.expr("shiftleft(1L, length(bin(n_overlapping)) - 1)")).otherwise(0)
+    counts = visits.groupBy(band.alias("at_least")).agg(F.count(F.lit(1)).alias("n_visits"), F.count_if(F.col("n_errors") > 0).alias("n_with_errors"))
+    return counts.withColumn("error_rate", F.col("n_with_errors") / F.col("n_visits"))
+
+
 def last_before_errors(events: DataFrame, error: str = "error", minutes: int = 1440) -> DataFrame:
     """For every error, the same user's newest event of another type before it, however long ago.
 

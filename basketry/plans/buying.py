@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import run_dir
-from ..operators import baskets, recommend, segments, sequences, trends
+from ..operators import baskets, carts, recommend, segments, sequences, trends
 from ..sources.sinks import stored
 from ..sources.tables import read_table
 
@@ -65,6 +65,11 @@ def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return buyers
 
 
+def cart_recovery_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many carts left for a week still lead to a purchase at the merchant, and after how many days."""
+    return carts.cart_recovery(carts.cart_days(read_table(spark, data_dir, "user_log")))
+
+
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that at least 1% of the buyers bought one after another."""
     return sequences.frequent_sequences(read_table(spark, data_dir, "user_log"), share=0.01)
@@ -115,3 +120,12 @@ WITH bought AS (SELECT DISTINCT user_id, merchant_id, make_date(2000, time_stamp
 SELECT CAST(days AS INT) AS days, n_waiting, n_returned, 1 - product(1 - n_returned / n_waiting) OVER (ORDER BY days) AS share_returned
 FROM waiting WHERE n_returned > 0
 """
+
+CART_RECOVERY_BY_MERCHANT_SQL = """
+WITH days AS (SELECT DISTINCT user_id, merchant_id, action_type, make_date(2000, time_stamp // 100, time_stamp % 100) AS day FROM user_log),
+     carts AS (SELECT merchant_id, day, (SELECT min(b.day) FROM days b WHERE b.action_type = 2 AND b.user_id = c.user_id
+                                         AND b.merchant_id = c.merchant_id AND b.day >= c.day) AS next_bought
+               FROM days c WHERE action_type = 1 AND user_id IS NOT NULL AND merchant_id IS NOT NULL AND day + 7 < (SELECT max(day) FROM days))
+SELECT merchant_id, count(*) AS n_left, count(next_bought) AS n_recovered, count(next_bought) / count(*) AS recovery, avg(next_bought - day) AS mean_days
+FROM carts WHERE next_bought IS NULL OR next_bought > day + 7 GROUP BY merchant_id
+"""

@@ -21,6 +21,11 @@ def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.count_overlapping(sessions).select("user_id", "session_start", "session_end", "n_overlapping", "n_errors")
 
 
+def error_rate_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of visits with an error, by how many other visits went on at the same time."""
+    return visits.errors_by_load(overlapping_sessions(spark, data_dir))
+
+
 LAST_EVENT_BEFORE_ERROR_SQL = """
 SELECT e.event_id, e.user_id, e.ts AS error_ts, l.o.event_id AS last_event_id, l.o.event_type AS last_type, l.o.ts AS last_ts
 FROM events e LEFT JOIN LATERAL (
@@ -42,6 +47,15 @@ sessions AS (
 
 USER_SESSIONS_SQL = _SESSIONS + "SELECT user_id, session_start, session_end, n_events, n_purchases FROM sessions"
 
+ERROR_RATE_BY_LOAD_SQL = _SESSIONS + """
+, loads AS (
+    SELECT n_errors, (SELECT count(*) FROM sessions o WHERE o.user_id <> s.user_id AND o.session_start < s.session_end AND o.session_end > s.session_start) AS n
+    FROM sessions s)
+SELECT CASE WHEN n > 0 THEN CAST(1 AS BIGINT) << CAST(length(bin(n)) - 1 AS BIGINT) ELSE 0 END AS at_least,
+       count(*) AS n_visits, count(*) FILTER (WHERE n_errors > 0) AS n_with_errors, count(*) FILTER (WHERE n_errors > 0) / count(*) AS error_rate
+FROM loads GROUP BY at_least
+"""
+
 OVERLAPPING_SESSIONS_SQL = _SESSIONS + """
 SELECT user_id, session_start, session_end,
        (SELECT count(*) FROM sessions o WHERE o.user_id <> s.user_id AND o.session_start < s.session_end AND o.session_end > s.session_start) AS n_overlapping,

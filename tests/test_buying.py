@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import baskets, recommend
+from basketry.operators import baskets, carts, recommend
 from basketry.operators.features import MODEL_INPUTS, feature_shift
 from basketry.operators.running import running_sums
 from basketry.plans import buying, friends, repeat_buyer_models
@@ -16,6 +16,7 @@ CASES = [
     (buying.merchant_retention, buying.MERCHANT_RETENTION_SQL),
     (buying.category_conversion, buying.CATEGORY_CONVERSION_SQL),
     (buying.items_bought_together, buying.ITEMS_BOUGHT_TOGETHER_SQL),
+    (buying.cart_recovery_by_merchant, buying.CART_RECOVERY_BY_MERCHANT_SQL),
     (friends.suggest_friends, friends.SUGGEST_FRIENDS_SQL),
     (repeat_buyer_models.repeat_buyer_feature_shift, repeat_buyer_models.REPEAT_BUYER_FEATURE_SHIFT_SQL),
 ]
@@ -36,6 +37,14 @@ def test_retention_and_conversion_hand_case(spark):
     assert [tuple(r) for r in baskets.category_conversion(log).collect()] == [(5, 0, 1, 0, 0.0)]
 
 
+def test_carts_bought_after_a_week_are_recovered(spark):
+    # cart, then purchase: after 7 days (not left), after 8 days, never; the last cart is too new to judge
+    rows = [(1, 601, 1), (1, 608, 2), (2, 601, 1), (2, 609, 2), (3, 601, 1), (4, 620, 1), (5, 625, 0), (None, 601, 1)]
+    log = spark.createDataFrame([(u, 1, 1, 7, None, day, action) for u, day, action in rows], LOG)
+    assert [tuple(r) for r in carts.cart_recovery(carts.cart_days(log)).collect()] == [(7, 2, 1, 0.5, 8.0)]
+    assert carts.cart_recovery(carts.cart_days(log.limit(0))).isEmpty()
+
+
 def test_large_baskets_are_split_without_loss(spark):
     log = spark.createDataFrame([(1, i, 1, 1, None, 601, 2) for i in range(30)], LOG)
     pairs = baskets.items_bought_together(log, bucket=7).collect()

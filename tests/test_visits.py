@@ -36,6 +36,7 @@ def test_jobs_match_sql(spark, request, data):
     d = request.getfixturevalue(data)
     assert assert_matches_sql(V.last_event_before_error(spark, d), V.LAST_EVENT_BEFORE_ERROR_SQL, d)
     assert assert_matches_sql(V.overlapping_sessions(spark, d), V.OVERLAPPING_SESSIONS_SQL, d)
+    assert assert_matches_sql(V.error_rate_by_load(spark, d), V.ERROR_RATE_BY_LOAD_SQL, d)
 
 
 def test_a_gap_of_exactly_thirty_minutes_ends_a_visit(spark):
@@ -51,6 +52,12 @@ def test_long_visit_is_one_and_counts_each_other_visit_once(spark):
     assert len(found) == 12
 
 
+def test_error_rates_by_load_hand_case(spark):
+    rows = spark.createDataFrame([(0, 0), (0, 2), (1, 0), (2, 1), (3, 0), (4, 5)], "n_overlapping long, n_errors long")
+    assert sorted(map(tuple, visits.errors_by_load(rows).collect())) == [(0, 2, 1, 0.5), (1, 1, 0, 0.0), (2, 2, 1, 0.5), (4, 1, 1, 1.0)]
+    assert visits.errors_by_load(rows.limit(0)).isEmpty()
+
+
 def test_visits_that_touch_do_not_overlap(spark):
     found = visits.count_overlapping(sessions(spark, [(1, 0, 1, "view"), (2, 30, 2, "view"), (3, 59, 3, "view")]))
     assert sorted((r.user_id, r.n_overlapping) for r in found.collect()) == [(1, 0), (2, 1), (3, 1)]
