@@ -26,7 +26,7 @@ _GRAM = 32
 #: Starts handled at once in a long text; positions in such a slice fit 24 bits.
 _SLICE = 1 << 22
 #: Bytes of one index.
-_INDEX_BYTES = 3 << 20
+_INDEX_BYTES = 1 << 20
 #: An anchor with more different spans than this has them cut into single windows, which are compared by digest.
 LARGE_GROUP = 16_000
 #: Parts in which the spans of a common anchor are dealt out.
@@ -67,7 +67,8 @@ class RunLengthIndex:
 
     For every run: where it begins, and where its first entry goes in a step to the
     left; the run's other entries follow it.  Windows that agree over ``length`` bytes
-    lie side by side, and a class's sample is the first place where they stand.
+    lie side by side, and a class's sample is the first place where they stand.  The run
+    and the class of every place are looked up, not searched for.
     """
 
     def __init__(self, texts: list[bytes], n_windows: np.ndarray, length: int) -> None:
@@ -82,25 +83,39 @@ class RunLengthIndex:
         rank[-1] = 0
         left = np.repeat(self.begins + sizes, sizes) - np.arange(n)  # bytes to the end of the text
         symbols, width, alike = rank, 1, None
-
-        def ranked(first: np.ndarray, shift: int) -> np.ndarray:
-            """Ranks by ``first`` here, then ``first`` further on in the same text."""
-            then = np.zeros(n, np.int64)
-            then[: n - shift] = first[shift:] + 1
-            then[left <= shift] = 0
-            return np.unique(first * (n + 300) + then, return_inverse=True)[1]
+        here, bits = np.arange(n), n.bit_length()
+
+        def ranked(first: np.ndarray, *shifts: int) -> np.ndarray:
+            """Ranks by ``first`` here, then by ``first`` at each of ``shifts`` further on in the same text."""
+            keys, base = first + 1, int(first.max()) + 2
+            for shift in shifts:
+                keys = keys * base
+                keys[: n - shift] += np.where(left[: n - shift] > shift, first[shift:] + 1, 0)
+            if int(keys.max()).bit_length() + bits > 63:
+                return np.unique(keys, return_inverse=True)[1]
+            # sorting plain numbers that end in their place is much faster than sorting places by number
+            keys = np.sort(keys << bits | here)
+            ranks = np.empty(n, np.int64)
+            ranks[keys & ((1 << bits) - 1)] = np.cumsum(np.diff(keys >> bits, prepend=keys[0] >> bits) != 0)
+            return ranks
 
         while width < longest:
-            if width < length <= 2 * width:
-                alike = ranked(rank, length - width)
-            rank, width = ranked(rank, width), 2 * width
-        order = np.argsort(rank, kind="stable")  # equal endings in the order of their texts
+            # as many ranks as fit 63 bits beside a place are joined at once: every sort counts
+            joins = max(2, (63 - bits) // (int(rank.max()) + 2).bit_length())
+            if width < length <= joins * width:
+                alike = ranked(rank, *range(width, length - width, width), length - width)
+            rank, width = ranked(rank, *range(width, min(joins * width, n), width)), joins * width
+        order = np.sort(rank << bits | here) & ((1 << bits) - 1)  # equal endings in the order of their texts
         place = np.empty(n, np.int64)
-        place[order] = np.arange(n)
-        before = np.where(np.isin(order, self.begins), 0, symbols[order - 1])
-        self.runs = np.flatnonzero(np.diff(before, prepend=-1))
+        place[order] = here
+        begins = np.zeros(n, bool)
+        begins[self.begins] = True
+        before = np.where(begins[order], 0, symbols[order - 1])
+        starts = np.diff(before, prepend=-1) != 0
+        self.runs, self.run_at = np.flatnonzero(starts), np.cumsum(starts) - 1
         self.goes = place[order[self.runs] - 1]
-        self.classes = np.flatnonzero(np.diff(alike[order], prepend=-1))
+        starts = np.diff(alike[order], prepend=-1) != 0
+        self.classes, self.class_at = np.flatnonzero(starts), np.cumsum(starts) - 1
         # places that start no window of their own aren't samples
         own = np.arange(n) - np.repeat(self.begins, sizes) < np.repeat(n_windows, sizes)
         self.samples = np.minimum.reduceat(np.where(own[order], order, n), self.classes)
@@ -111,11 +126,11 @@ class RunLengthIndex:
         """Stream all texts from their last window to the first: text, window, and whether it stands earlier."""
         text, at, window = np.arange(len(self.last)), self.last, self.n_windows - 1
         while len(text):
-            sample = self.samples[np.searchsorted(self.classes, at, "right") - 1]
+            sample = self.samples[self.class_at[at]]
             yield text, window, sample < self.begins[text] + window
             go_on = window > 0
             text, at, window = text[go_on], at[go_on], window[go_on] - 1
-            run = np.searchsorted(self.runs, at, "right") - 1
+            run = self.run_at[at]
             at = self.goes[run] + at - self.runs[run]
 
 

@@ -186,3 +186,17 @@ def test_fingerprints_match_the_bits_counted_one_by_one():
 def test_near_copies_of_documents_with_clashing_columns(spark):
     docs = spark.createDataFrame([(1, prose(1, 50), 7, "a"), (2, prose(1, 50), 8, "b"), (3, prose(9, 50), 9, "c")], "doc_id long, text string, head_id long, count string")
     assert sorted(map(tuple, near_dedup.drop_near_copies(docs).select("doc_id", "head_id", "count").collect())) == [(1, 7, "a"), (3, 9, "c")]
+
+
+def test_index_of_usual_size_sorts_plain_numbers(monkeypatch):
+    rng = np.random.default_rng(3)
+    base = rng.integers(97, 100, 300, np.uint8).tobytes()
+    texts = [base[a : a + 130] for a in (0, 7, 7, 40, 150)]
+    expected, seen = [], set()
+    for i, text in enumerate(texts):
+        windows = [text[j : j + 100] for j in range(31)]
+        expected += [(i, j) for j, w in enumerate(windows) if w in seen or w in windows[:j]]
+        seen.update(windows)
+    monkeypatch.setattr(np, "unique", None)
+    ids, starts = repeats.repeated_windows(np.arange(5), np.zeros(5, np.int64), np.full(5, 31), texts, 100)
+    assert sorted(zip(ids.tolist(), starts.tolist())) == expected
