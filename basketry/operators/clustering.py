@@ -14,13 +14,18 @@ a snapshot table, from which a stopped run resumes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.sinks import stored
+
 CENTROIDS = T.StructType(
     [
         T.StructField("cluster_id", T.IntegerType()),
@@ -216,13 +221,43 @@ def cluster_summary(assigned: DataFrame, dims: int, features: str = "features")
     )
 
 
+def _labelled(runs: dict, summarise: Callable[[np.ndarray, dict], list[dict]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that gives ``summarise`` each batch's points and every run's nearest centre to each, as :func:`nearest` has it."""
+    dims = _dims([c for r in runs for c in runs[r]])
+    ordered = {r: sorted(centres, key=lambda c: c.cluster_id) for r, centres in runs.items()}
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = batch.column(0)
+            if not np.all(features.value_lengths().fill_null(-1).to_numpy(zero_copy_only=False) == dims):
+                raise ValueError(f"point dimension differs from the centres' ({dims})")
+            points = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            labels = {}
+            for run, centres in ordered.items():
+                distances = np.stack([sum((points[:, i] - c.center[i]) ** 2 for i in range(dims)) for c in centres])
+                labels[run] = np.array([c.cluster_id for c in centres])[np.argmin(np.where(np.isnan(distances), np.inf, distances), axis=0)]
+            if len(points):
+                yield pa.RecordBatch.from_pylist(summarise(points, labels))
+
+    return task
+
+
+def _sums(points: np.ndarray, labels: dict) -> list[dict]:
+    """Size and coordinate sums of every run's clusters."""
+    rows = []
+    for run, label in labels.items():
+        for cluster in np.unique(label).tolist():
+            own = points[label == cluster]
+            rows.append({"run": run, "cluster_id": cluster, "n": len(own), "sums": own.sum(axis=0).tolist()})
+    return rows
+
+
 def kmeans_many(points: DataFrame, inits: dict, iterations: int, features: str = "features") -> dict:
     """Run several independent k-means runs (``{run: init}``) side by side.
 
-    Each round is one pass over the points for all runs together: every point
-    gets its nearest centre under each run in one projection, the (run,
-    cluster) rows are exploded and averaged in one partial aggregate, and the
-    driver receives the sum of the runs' k centres.  Returns ``{run: centres}``.
+    Each round is one pass over the points for all runs together: tasks sum up
+    their points per run and nearest centre, batch by batch, and the driver
+    receives the sum of the runs' k centres.  Returns ``{run: centres}``.
     """
     runs = sorted(inits)
     dims = _dims([c for r in runs for c in inits[r]])
@@ -231,13 +266,9 @@ def kmeans_many(points: DataFrame, inits: dict, iterations: int, features: str =
     centres = {r: list(inits[r]) for r in runs}
     try:
         for _ in range(iterations):
-            labels = F.array(
-                *[F.struct(F.lit(r).alias("run"), nearest(F.col(features), centres[r]).c.alias("cluster_id")) for r in runs]
-            )
-            exploded = cached.select(features, F.explode(labels).alias("a"))
-            stats = exploded.groupBy(F.col("a.run").alias("run"), F.col("a.cluster_id").alias("cluster_id")).agg(
-                F.count(F.lit(1)).alias("n_points"),
-                F.array(*[F.avg(F.get(F.col(features), i)) for i in range(dims)]).alias("center"),
+            sums = cached.select(features).mapInArrow(_labelled(centres, _sums), "run long, cluster_id long, n long, sums array<double>")
+            stats = sums.groupBy("run", "cluster_id").agg(
+                F.sum("n").alias("n_points"), F.array(*[F.sum(F.get("sums", i)) / F.sum("n") for i in range(dims)]).alias("center")
             )
             fresh = {r: [] for r in runs}
             for row in stats.orderBy("run", "cluster_id").collect():
@@ -252,26 +283,18 @@ def kmeans_many(points: DataFrame, inits: dict, iterations: int, features: str =
 def rand_indices(points: DataFrame, finals: dict, pairs: list[tuple], features: str = "features") -> DataFrame:
     """Rand index of every (run_a, run_b) in ``pairs`` from one contingency aggregate.
 
-    Each point contributes one (run_a, run_b, cluster under a, cluster under b)
-    row per pair; counts per cell then give every index without materialising
-    point pairs.
+    Tasks count their points per pair and cluster under both runs, batch by
+    batch; these counts give every index without materialising point pairs.
     """
-    cells_per_point = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("run_a"),
-                F.lit(b).alias("run_b"),
-                nearest(F.col(features), finals[a]).c.alias("ca"),
-                nearest(F.col(features), finals[b]).c.alias("cb"),
-            )
-            for a, b in pairs
-        ]
-    )
-    cells = (
-        points.select(F.explode(cells_per_point).alias("x"))
-        .groupBy("x.run_a", "x.run_b", "x.ca", "x.cb")
-        .agg(F.count(F.lit(1)).cast("double").alias("nij"))
-    )
+    def counts(_: np.ndarray, labels: dict) -> list[dict]:
+        rows = []
+        for a, b in pairs:
+            cells, n = np.unique(np.stack([labels[a], labels[b]]), axis=1, return_counts=True)
+            rows += [{"run_a": a, "run_b": b, "ca": ca, "cb": cb, "n": m} for ca, cb, m in zip(*cells.tolist(), n.tolist())]
+        return rows
+
+    found = points.select(features).mapInArrow(_labelled(finals, counts), "run_a long, run_b long, ca long, cb long, n long")
+    cells = stored(found.groupBy("run_a", "run_b", "ca", "cb").agg(F.sum("n").cast("double").alias("nij")), "cluster_overlaps")
     return _rand_from_cells(cells, ["run_a", "run_b"])
 
 

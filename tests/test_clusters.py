@@ -144,3 +144,10 @@ def test_seeding_many_matches_one_at_a_time(spark, sf_small):
         one = [tuple(r.center) for r in K.seed_centroids(points, 3, seed).orderBy("cluster_id").collect()]
         assert [c.center for c in many[seed]] == one
         assert [c.cluster_id for c in many[seed]] == [0, 1, 2]
+
+
+def test_rand_indices_read_the_points_once(spark):
+    points = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [9.0, 9.0])], "point_id long, features array<double>")
+    near, far, other = K.Centre(0, (0.0, 0.0)), K.Centre(1, (9.0, 9.0)), K.Centre(1, (1.0, 0.0))
+    found = K.rand_indices(points, {0: [near, far], 1: [near, other]}, [(0, 1)])
+    assert found.inputFiles() and found.first().rand_index == pytest.approx(1 / 3)
