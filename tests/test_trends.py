@@ -148,3 +148,11 @@ def test_density_clusters_match_brute_force(spark):
 def test_density_job_keeps_every_point(spark, sf_small):
     found = clusters.density_clusters(spark, sf_small)
     assert found.count() == clusters.parse_points(spark, sf_small).count() == found.select("point_id").distinct().count()
+
+
+def test_influence_is_not_broadcast_in_every_round(spark, monkeypatch):
+    plans, store = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, job: plans.append((job, df._jdf.queryExecution().executedPlan().toString())) or store(df, job))
+    graph.influence(spark.createDataFrame([("a", ["b"]), ("b", ["a"])], "person string, friends array<string>"))
+    rounds = [plan for job, plan in plans if job == "influence"]
+    assert rounds and not any("BroadcastHashJoin" in plan for plan in rounds)
