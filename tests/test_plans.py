@@ -169,3 +169,13 @@ def test_seeding_many_runs_limits_each_seed_before_the_shuffle(spark, sf_small):
     order = Window.partitionBy("x.seed").orderBy(F.col("x.h"), F.col("point_id"))
     text = plan(keyed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 3))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def _parts(df) -> int:
+    """Partitions of the exchange by key that feeds the result."""
+    return max(int(n) for n in re.findall(r"hashpartitioning\([^)]*?, (\d+)\), REPARTITION_BY_NUM", plan(df)))
+
+
+def test_more_pairs_are_counted_in_more_parts(spark):
+    log = spark.range(1_200_000).selectExpr("id AS user_id", "1L AS merchant_id", "2L AS cat_id", "0 AS action_type")
+    assert _parts(features.pair_categories(log)) == 3
