@@ -179,3 +179,12 @@ def _parts(df) -> int:
 def test_more_pairs_are_counted_in_more_parts(spark):
     log = spark.range(1_200_000).selectExpr("id AS user_id", "1L AS merchant_id", "2L AS cat_id", "0 AS action_type")
     assert _parts(features.pair_categories(log)) == 3
+
+
+def _meeting(spark):
+    """1,500 persons who all list one friend: 1.1 million pairs."""
+    return spark.range(1500).selectExpr("cast(id AS string) AS person", "'star' AS friend")
+
+
+def test_more_common_friends_are_gathered_in_more_parts(spark):
+    assert _parts(graph.common_friends(_meeting(spark))) == 3

@@ -74,3 +74,10 @@ def test_friend_list_lengths_hand_case(spark):
 def test_friend_list_lengths_foretell_the_pairs(spark, sf_mid):
     sizes = FR.friend_list_lengths(spark, sf_mid).collect()
     assert sum(r.n_matches for r in sizes) == 2 * FR.friend_pairs(spark, sf_mid).count()
+
+
+def test_matches_over_a_split_friend_are_whole(spark):
+    edges = spark.createDataFrame([(f"p{i:02d}", "hot") for i in range(40)] + [("p00", "cold"), ("p01", "cold")], "person string, friend string")
+    split, plain = (sorted(tuple(r) for r in graph.common_friends(edges, bucket=b).collect()) for b in (7, 10_000))
+    assert split == plain and len(split) == 40 * 39 // 2
+    assert split[0] == ("p00", "p01", ["cold", "hot"])
