@@ -188,3 +188,9 @@ def _meeting(spark):
 
 def test_more_common_friends_are_gathered_in_more_parts(spark):
     assert _parts(graph.common_friends(_meeting(spark))) == 3
+
+
+def test_suggestions_exchange_matches_once(spark):
+    found = graph.suggest_friends(_meeting(spark))
+    assert _parts(found) == 5
+    assert found.where("suggested = person").isEmpty() and found.count() == 15000
