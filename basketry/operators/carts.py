@@ -1,7 +1,9 @@
 """Carts that were filled and then left.
 
 The log is summed up per user, merchant and day.  Such sums can be merged in any order,
-so they serve a log that arrives bit by bit.
+so they serve a log that arrives bit by bit.  Rows are dealt by user and merchant before
+they are summed up: most sums have one row or two, and would fill the memory of a task
+that reads a large part of the log.
 """
 
 from __future__ import annotations
@@ -10,22 +12,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import CART, PURCHASE, day_date
+from .parts import dealt
 
 _KEYS = ["user_id", "merchant_id", "time_stamp"]
 
 
+def _together(rows: DataFrame) -> DataFrame:
+    return dealt(rows, rows.count(), "user_id", "merchant_id")
+
+
 def cart_days(log: DataFrame) -> DataFrame:
     """Days with a cart addition or a purchase, per user and merchant, and the newest day of all, which has neither."""
     acted = log.where(F.col("action_type").isin(CART, PURCHASE))
     flags = [F.bool_or(F.col("action_type") == kind).alias(name) for name, kind in (("carted", CART), ("bought", PURCHASE))]
     no_id, no = F.lit(None).cast("long"), F.lit(False)
     newest = log.agg(F.max("time_stamp").alias("time_stamp")).select(no_id.alias("user_id"), no_id.alias("merchant_id"), "time_stamp", no.alias("carted"), no.alias("bought"))
-    return acted.groupBy(*_KEYS).agg(*flags).unionByName(newest)
+    return _together(acted.select(*_KEYS, "action_type")).groupBy(*_KEYS).agg(*flags).unionByName(newest)
 
 
 def merge_cart_days(days: DataFrame) -> DataFrame:
     """One row per user, merchant and day from several parts of a log."""
-    return days.groupBy(*_KEYS).agg(F.bool_or("carted").alias("carted"), F.bool_or("bought").alias("bought"))
+    return _together(days).groupBy(*_KEYS).agg(F.bool_or("carted").alias("carted"), F.bool_or("bought").alias("bought"))
 
 
 def left_carts(days: DataFrame, within: int = 7) -> DataFrame:
@@ -33,8 +40,8 @@ def left_carts(days: DataFrame, within: int = 7) -> DataFrame:
 
     Only carts whose last day for it lies before the newest day are judged.
     """
-    dated = days.withColumn("day", day_date("time_stamp"))
-    newest = dated.select(F.max("day")).scalar()
+    newest = days.select(F.max(day_date("time_stamp"))).scalar()
+    dated = _together(days).withColumn("day", day_date("time_stamp"))
     from_here = Window.partitionBy("user_id", "merchant_id").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
     next_bought = F.min(F.when(F.col("bought"), F.col("day"))).over(from_here)
     judged = dated.withColumn("next_bought", next_bought).where(F.col("carted") & (F.date_add("day", within) < newest))

@@ -67,7 +67,7 @@ def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def cart_recovery_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many carts left for a week still lead to a purchase at the merchant, and after how many days."""
-    return carts.cart_recovery(carts.cart_days(read_table(spark, data_dir, "user_log")))
+    return carts.cart_recovery(stored(carts.cart_days(read_table(spark, data_dir, "user_log")), "cart_days"))
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import components, features, graph
+from basketry.operators import carts, components, features, graph
 from basketry.operators.profiles import enrich_log
 from basketry.plans import activity, feed, friends, purchases, repeat_buyers, students, words
 
@@ -181,6 +181,11 @@ def test_more_pairs_are_counted_in_more_parts(spark):
     assert _parts(features.pair_categories(log)) == 3
 
 
+def test_more_cart_days_are_summed_up_in_more_parts(spark):
+    log = spark.range(1_200_000).selectExpr("id AS user_id", "1L AS merchant_id", "101 AS time_stamp", "1 AS action_type")
+    assert _parts(carts.cart_days(log)) == 3
+
+
 def _meeting(spark):
     """1,500 persons who all list one friend: 1.1 million pairs."""
     return spark.range(1500).selectExpr("cast(id AS string) AS person", "'star' AS friend")
