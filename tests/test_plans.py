@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import carts, components, features, graph
+from basketry.operators import carts, components, features, graph, search
 from basketry.operators.profiles import enrich_log
 from basketry.plans import activity, feed, friends, purchases, repeat_buyers, students, words
 
@@ -186,6 +186,11 @@ def test_more_cart_days_are_summed_up_in_more_parts(spark):
     assert _parts(carts.cart_days(log)) == 3
 
 
+def test_long_texts_are_indexed_in_more_parts(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('amber birch ', 50000) AS text")
+    assert _parts(search.word_index(docs)) == 3
+
+
 def _meeting(spark):
     """1,500 persons who all list one friend: 1.1 million pairs."""
     return spark.range(1500).selectExpr("cast(id AS string) AS person", "'star' AS friend")
