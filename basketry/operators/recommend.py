@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,9 +30,72 @@ def fit_interests(rows: DataFrame, seed: int, rank: int = 8) -> ALSModel:
     return als.fit(rows.select("user", "merchant", F.col("n").cast("float").alias("n")))
 
 
-def recommend_new(model: ALSModel, known: DataFrame, k: int = 10) -> DataFrame:
+def best_of_leading(ids: np.ndarray, factors: np.ndarray, longest_left: float, k: int):
+    """A function of Arrow batches of users that finds each one's ``k`` best new merchants among ``ids``, best first.
+
+    ``ids`` ascend, and ``longest_left`` is the length of the longest factors of all
+    other merchants.  No interest exceeds the product of both lengths, so a user is
+    ``settled`` when the k-th best interest does.
+    """
+
+    def search(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                users = part["features"].flatten().to_numpy().reshape(part.num_rows, -1)
+                interest = np.zeros((len(users), len(ids)), "float32")
+                for of_users, of_merchants in zip(users.T, factors.T):  # added up in the model's own order, so scores equal its own
+                    interest += np.outer(of_users, of_merchants)
+                bought = part["bought"].flatten().to_numpy()
+                place = np.minimum(np.searchsorted(ids, bought), len(ids) - 1)
+                owner = np.repeat(np.arange(part.num_rows), part["bought"].value_lengths().to_numpy())
+                listed = ids[place] == bought
+                interest[owner[listed], place[listed]] = -np.inf
+                best = np.sort(np.argpartition(-interest, min(k, len(ids)) - 1, axis=1)[:, :k], axis=1)
+                best = np.take_along_axis(best, np.argsort(-np.take_along_axis(interest, best, axis=1), axis=1, kind="stable"), axis=1)
+                score = np.take_along_axis(interest, best, axis=1)
+                new = score > -np.inf
+                # a little more than the product, as interests are rounded
+                bound = np.linalg.norm(users, axis=1) * longest_left * (1 + 1e-5)
+                settled = (new.sum(axis=1) == k) & (score[:, -1] > bound) | (longest_left < 0)
+                ends = pa.array(np.concatenate([[0], new.sum(axis=1).cumsum()]).astype("int32"))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(v[new])) for v in (ids[best], score.astype("float64"))]
+                yield pa.RecordBatch.from_arrays([part["user"], *lists, pa.array(settled)], ["user", "merchant", "score", "settled"])
+
+    return search
+
+
+def search_leading(model: ALSModel, known: DataFrame, k: int, leading: int) -> DataFrame:
+    """Per ``user`` of ``known``, the ``k`` best new merchants among the ``leading`` ones with the longest factors.
+
+    ``merchant`` and ``score`` are arrays, best first; ``settled`` tells that no other merchant can be among the best.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    longest = model.itemFactors.select("id", "features", length.alias("length")).orderBy(F.desc("length"), "id").limit(leading + 1).collect()
+    longest_left = longest[leading].length if len(longest) > leading else -1.0
+    chosen = sorted(longest[:leading], key=lambda m: m.id)
+    ids, factors = np.array([m.id for m in chosen], "int32"), np.array([m.features for m in chosen], "float32")
+    users = known.groupBy("user").agg(F.collect_list("merchant").alias("bought")).join(model.userFactors.withColumnRenamed("id", "user"), "user")
+    search = best_of_leading(ids, factors, longest_left, k)
+    return users.select("user", "features", "bought").mapInArrow(search, "user int, merchant array<int>, score array<double>, settled boolean")
+
+
+def recommend_new(model: ALSModel, known: DataFrame, k: int = 10, leading: int = 4096) -> DataFrame:
     """For every ``user`` of ``known``, the ``k`` merchants of highest predicted interest that ``known`` doesn't pair it with.
 
+    Few merchants have long factors, and only those can interest anybody much.  Every
+    user is compared with the ``leading`` ones, and with all merchants only where
+    another one could still be among the best.
+    """
+    found = stored(search_leading(model, known, k, leading), "leading_merchants")
+    listed = found.where("settled").select("user", F.posexplode(F.arrays_zip("merchant", "score")).alias("place", "m"))
+    best = listed.select("user", (F.col("place") + 1).alias("rank"), "m.merchant", "m.score")
+    return best.unionByName(recommend_from_all(model, known.join(found.where("NOT settled"), "user", "left_semi"), k))
+
+
+def recommend_from_all(model: ALSModel, known: DataFrame, k: int) -> DataFrame:
+    """:func:`recommend_new` by comparing every user of ``known`` with every merchant.
+
     A user with n known merchants needs the best n + k to be left with k.  Users are
     asked for in classes of n up to 1, 2, 4..., so that a user with very many
     merchants lengthens no other user's list.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,29 @@ def test_no_purchases_give_no_recommendations(spark, tmp_path_factory, scratch_d
     data_dir = str(tmp_path_factory.mktemp("log"))
     spark.createDataFrame([(1, 1, 1, 1, None, 601, 0)], LOG).write.parquet(f"{data_dir}/user_log.parquet")
     assert buying.recommend_merchants(spark, data_dir, out_dir=scratch_dir).isEmpty()
+
+
+def test_merchants_with_long_factors_settle_the_recommendations(spark):
+    # merchant m has a factor of 1 / (m + 1): user 1 likes long ones, user 2 dislikes them, user 3 bought at the ten longest
+    merchants = spark.createDataFrame([(m, [1.0 / (m + 1), 0.0]) for m in range(100)], "id int, features array<float>")
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [1.0, 0.0])], "id int, features array<float>")
+    known = spark.createDataFrame([(1, 1), (1, 70), (2, 5)] + [(3, m) for m in range(10)], "user int, merchant int")
+    model = SimpleNamespace(userFactors=users, itemFactors=merchants)
+    found = {r.user: r for r in recommend.search_leading(model, known, 3, 10).collect()}
+    assert {u: r.settled for u, r in found.items()} == {1: True, 2: False, 3: False}
+    assert found[1].merchant == [0, 2, 3] and found[1].score == pytest.approx([1, 1 / 3, 1 / 4])
+    assert found[3].merchant == []
+    everywhere = {r.user: r for r in recommend.search_leading(model, known, 3, 100).collect()}
+    assert all(r.settled for r in everywhere.values())
+    assert everywhere[2].merchant == [99, 98, 97] and everywhere[3].merchant == [10, 11, 12]
+
+
+def test_unsettled_users_are_compared_with_every_merchant(spark):
+    rows = [(u, m, 1 + (u + m) % 3) for m in range(30) for u in range(1, 90) if (u * 7 + m * 11) % 90 < 90 // (m + 1)]
+    known = spark.createDataFrame(rows + [(0, m, 1) for m in range(27)], "user int, merchant int, n long").cache()
+    model = recommend.fit_interests(known, seed=1)
+    complete, pruned = (
+        {(r.user, r["rank"]): (r.merchant, pytest.approx(r.score, abs=1e-6)) for r in found.collect()}
+        for found in (recommend.recommend_from_all(model, known, 3), recommend.recommend_new(model, known, 3, leading=10))
+    )
+    assert pruned == complete and sum(user == 0 for user, _ in complete) == 3
