@@ -96,3 +96,17 @@ def test_features_derive_from_the_stored_summaries(spark, sf_small):
     summary = RB.summarise_log(spark, sf_small)
     for frame in (RB.feature_table(spark, sf_small, summary), RB.scoring_feature_table(spark, sf_small, summary)):
         assert not any("user_log.parquet" in f for f in frame.inputFiles())
+
+
+def test_summary_merges_what_no_pair_needs(spark, tmp_path):
+    # user 1 is paired with merchants 10 and 20 and clicks at 48 others too; users 2-50 have no pair and buy at 10
+    rows = [(1, m, m, m, 1, 511, 0) for m in range(10, 60)] + [(1, 10, 10, 10, 1, 511, 2)]
+    rows += [(u, 10, 10, 10, 1, 511, a) for u in range(2, 51) for a in (0, 2)]
+    _log(spark, rows).write.parquet(f"{tmp_path}/user_log.parquet")
+    spark.range(1, 51).selectExpr("id AS user_id", "IF(id = 1, 8, 1) AS age_range", "1 AS gender").write.parquet(f"{tmp_path}/user_info.parquet")
+    spark.createDataFrame([(1, 10, 1), (1, 20, 0)], "user_id long, merchant_id long, label int").write.parquet(f"{tmp_path}/train_pairs.parquet")
+    spark.createDataFrame([], "user_id long, merchant_id long, label int").write.parquet(f"{tmp_path}/test_pairs.parquet")
+    summary = RB.summarise_log(spark, str(tmp_path))
+    kept = {(r.user_id, r.merchant_id, r.clicks) for r in summary.activity.collect()}
+    assert kept == {(1, 10, 1), (1, 20, 1), (1, None, 48)}
+    assert_matches_sql(RB.build_pair_features_frame(spark, str(tmp_path), summary), RB.BUILD_PAIR_FEATURES_SQL, str(tmp_path))
