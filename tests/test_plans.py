@@ -204,3 +204,7 @@ def test_suggestions_exchange_matches_once(spark):
     found = graph.suggest_friends(_meeting(spark))
     assert _parts(found) == 5
     assert found.where("suggested = person").isEmpty() and found.count() == 15000
+
+
+def test_shared_friends_are_gathered_without_an_aggregate_per_pair(spark):
+    assert "partial_collect_list(friend" not in plan(graph.common_friends(_meeting(spark)))

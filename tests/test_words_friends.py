@@ -81,3 +81,10 @@ def test_matches_over_a_split_friend_are_whole(spark):
     split, plain = (sorted(tuple(r) for r in graph.common_friends(edges, bucket=b).collect()) for b in (7, 10_000))
     assert split == plain and len(split) == 40 * 39 // 2
     assert split[0] == ("p00", "p01", ["cold", "hot"])
+
+
+def test_unknown_persons_and_friends_match_nobody(spark):
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "x"), (None, "x"), ("a", None), ("b", None)], "person string, friend string")
+    for bucket in (2, 10_000):
+        got = sorted(tuple(r) for r in graph.common_friends(edges, bucket=bucket).collect())
+        assert got == [("a", "b", ["x"]), ("a", "c", ["x"]), ("b", "c", ["x"])]
