@@ -208,3 +208,10 @@ def test_suggestions_exchange_matches_once(spark):
 
 def test_shared_friends_are_gathered_without_an_aggregate_per_pair(spark):
     assert "partial_collect_list(friend" not in plan(graph.common_friends(_meeting(spark)))
+
+
+def test_pieces_of_a_popular_friend_meet_in_several_tasks(spark):
+    edges = spark.range(4500).selectExpr("cast(id AS string) AS person", "'star' AS friend")
+    found, n = graph.matches(edges)
+    assert n == 4500**2 and _parts(found) >= 6
+    assert found.selectExpr("sum(size(others))").first()[0] == n
